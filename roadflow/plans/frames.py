@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import detections as det
+from roadflow.operators import tracking
 from roadflow.sources.tables import read_table
 
 
@@ -54,3 +55,8 @@ def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_unique_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return det.approx_unique_vehicles(_boxes(spark, tables_dir), _frames(spark, tables_dir))
+
+
+def track_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track ids assigned by our tracker to the traffic-class boxes (the stored ids are ignored)."""
+    return tracking.track_objects(_boxes(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import cameras as cam
-from roadflow.operators import counters, density, periods, reports
+from roadflow.operators import counters, density, per_camera, periods, reports
 from roadflow.sources.tables import read_table
 
 # The reporting instant for the recorded dataset (five weeks from Monday
@@ -169,3 +169,8 @@ def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_density_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return density.density_quantiles(_logs(spark, tables_dir))
+
+
+def per_camera_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A per-camera profile computed by a pandas function run once per camera."""
+    return per_camera.per_camera_apply(_logs(spark, tables_dir), per_camera.camera_profile, per_camera.PROFILE_SCHEMA)
