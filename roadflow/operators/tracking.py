@@ -115,6 +115,20 @@ class SessionTracker:
         self.tracks = [t for t in self.tracks if t.lost <= self.s.max_lost]
         return ids
 
+    def to_state(self) -> dict:
+        """Plain values for a state store: live tracks and the next id."""
+        return {
+            "next_id": self.next_id,
+            "tracks": [[t.track_id, t.box.tolist(), t.velocity.tolist(), t.lost] for t in self.tracks],
+        }
+
+    @classmethod
+    def from_state(cls, settings: TrackerSettings, state: dict) -> "SessionTracker":
+        tracker = cls(settings)
+        tracker.next_id = int(state["next_id"])
+        tracker.tracks = [_Track(int(i), np.array(b, dtype=float), np.array(v, dtype=float), int(lost)) for i, b, v, lost in state["tracks"]]
+        return tracker
+
     def _update(self, i: int, box: np.ndarray) -> None:
         t = self.tracks[i]
         t.velocity = (box - t.box) / (t.lost + 1)
