@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import epoch_micros, seconds_between
-from roadflow.operators.scans import previous_non_null, running_sum
+from roadflow.operators.scans import carry_into_blocks, previous_non_null
 from roadflow.schemas import LOG_FIELDS
 
 # Rows of one camera are scanned in blocks of this many seconds of time.
@@ -52,29 +52,47 @@ def dedupe_log_rows(logs: DataFrame) -> DataFrame:
 
 def session_segments(logs: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
     """Rebuild logger runs: a camera's rows split where ``total`` falls or time gaps exceed
-    ``max_gap_seconds``. Exact nine-column copies count once."""
-    rows = dedupe_log_rows(
-        logs.filter(F.col("timestamp").isNotNull() & F.col("camera_id").isNotNull() & F.col("total").isNotNull())
+    ``max_gap_seconds``. Exact nine-column copies count once.
+
+    One ordered pass over (camera, hour block) marks run starts, drops copies (they
+    are adjacent in the full order) and numbers runs within the block; the much
+    smaller per-block segments are then chained into runs across blocks.
+    """
+    rows = logs.filter(F.col("timestamp").isNotNull() & F.col("camera_id").isNotNull() & F.col("total").isNotNull())
+    order_cols = ["timestamp", "total", "car", "motorcycle", "bus", "truck", "person", "fps"]
+    point = F.struct(*[F.col(c) for c in order_cols])
+    rows = rows.withColumn("_blk", _time_block())
+    tails = rows.groupBy("camera_id", "_blk").agg(F.max(point).alias("_point"))
+    carry = carry_into_blocks(tails, ["camera_id"], ["_point"])
+    w = Window.partitionBy("camera_id", "_blk").orderBy(*order_cols)
+    prev = F.coalesce(F.lag(point).over(w), F.col("_carry__point"))
+    marked = rows.join(carry, ["camera_id", "_blk"], "left").select(
+        "camera_id", "_blk", *order_cols, point.alias("_point"), prev.alias("_prev"),
+        F.lag(point).over(w).eqNullSafe(point).alias("_copy"),
     )
-    # A total order inside a camera (rows are distinct), so both scans agree on ties.
-    order_key = [F.col(c) for c in ("timestamp", "total", "car", "motorcycle", "bus", "truck", "person", "fps")]
-    block = _time_block()
-    d = rows.withColumn("_point", F.struct("timestamp", "total"))
-    d = previous_non_null(d, ["camera_id"], order_key, "_point", block, "_prev")
     start = (
         F.col("_prev").isNull()
         | (F.col("total") < F.col("_prev.total"))
         | (seconds_between(F.col("_prev.timestamp"), F.col("timestamp")) > max_gap_seconds)
     )
-    d = d.withColumn("_start", start.cast("int"))
-    d = running_sum(d, ["camera_id"], order_key, "_start", block, "run_no")
-    point = F.struct("timestamp", "total")
-    return d.groupBy("camera_id", F.col("run_no").cast("int").alias("run_no")).agg(
-        F.min("timestamp").alias("run_start"),
-        F.max("timestamp").alias("run_end"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min(point).getField("total").alias("first_total"),
-        F.max(point).getField("total").alias("last_total"),
+    distinct = marked.filter(~F.col("_copy")).withColumn("_start", start.cast("int"))
+    local = distinct.withColumn("_seg", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = local.groupBy("camera_id", "_blk", "_seg").agg(
+        F.min("timestamp").alias("_first_ts"),
+        F.max("timestamp").alias("_last_ts"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("_point").getField("total").alias("_first_total"),
+        F.max("_point").getField("total").alias("_last_total"),
+    )
+    chain = Window.partitionBy("camera_id").orderBy("_blk", "_seg").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = segments.withColumn("run_no", F.sum((F.col("_seg") > 0).cast("int")).over(chain).cast("int"))
+    order = F.struct("_blk", "_seg")
+    return numbered.groupBy("camera_id", "run_no").agg(
+        F.min("_first_ts").alias("run_start"),
+        F.max("_last_ts").alias("run_end"),
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.min(F.struct(order.alias("o"), F.col("_first_total").alias("t"))).getField("t").alias("first_total"),
+        F.max(F.struct(order.alias("o"), F.col("_last_total").alias("t"))).getField("t").alias("last_total"),
     )
 
 

@@ -8,7 +8,7 @@ per-session scans run in blocks of frame numbers (see ``scans``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import (
@@ -19,7 +19,7 @@ from roadflow.functions.columns import (
     round1,
     seconds_between,
 )
-from roadflow.operators.scans import previous_non_null, running_sum
+from roadflow.operators.scans import carry_into_blocks
 
 # Per-session scans run over blocks of this many frame numbers.
 FRAME_BLOCK = 65_536
@@ -107,27 +107,51 @@ def first_vehicle_frames(detections: DataFrame) -> DataFrame:
     return firsts.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).alias("counted"))
 
 
+def _scan_frames(frames: DataFrame, events: DataFrame | None) -> DataFrame:
+    """One ordered pass per session over frame rows (and vehicle-count events):
+    ``prev_ts``, the time of the previous distinct frame, and ``running``, the
+    tracks counted at or before the frame. Listed-twice frames are dropped inside
+    the pass. Rows are partitioned by (session, frame block); what flows across
+    block boundaries comes from small per-block aggregates of the inputs."""
+    blk = _frame_block()
+    f = frames.select("camera_id", *FRAME_KEY, "ts", F.lit(0).cast("bigint").alias("counted"), F.lit(1).alias("_kind"))
+    f = f.withColumn("_blk", blk)
+    tails = frames.groupBy("session_id", blk.alias("_blk")).agg(F.max_by("ts", "frame_no").alias("ts"))
+    rows = f
+    sum_cols = []
+    if events is not None:
+        ev = events.select(
+            F.lit(None).cast("string").alias("camera_id"), *FRAME_KEY, F.lit(None).cast("timestamp_ntz").alias("ts"),
+            "counted", F.lit(0).alias("_kind"),
+        ).withColumn("_blk", blk)
+        rows = f.unionByName(ev)
+        ev_tails = ev.groupBy("session_id", "_blk").agg(F.sum("counted").alias("counted"))
+        tails = tails.join(ev_tails, ["session_id", "_blk"], "full")
+        sum_cols = ["counted"]
+    carry = carry_into_blocks(tails, ["session_id"], ["ts"], sum_cols)
+    order = Window.partitionBy("session_id", "_blk").orderBy("frame_no")
+    earlier = order.rangeBetween(Window.unboundedPreceding, -1)
+    upto = order.rangeBetween(Window.unboundedPreceding, 0)
+    j = rows.join(carry, ["session_id", "_blk"], "left")
+    cols = [F.coalesce(F.last("ts", ignorenulls=True).over(earlier), F.col("_carry_ts")).alias("prev_ts")]
+    if events is not None:
+        cols.append((F.sum("counted").over(upto) + F.coalesce("_carry_counted", F.lit(0))).alias("running"))
+    scanned = j.select("camera_id", *FRAME_KEY, "ts", "_kind", "_blk", *cols).filter(F.col("_kind") == 1)
+    # Copies share (session, block, frame), so this needs no further shuffle.
+    return scanned.dropDuplicates(["session_id", "_blk", "frame_no"]).drop("_kind", "_blk")
+
+
 def running_vehicle_count(frames: DataFrame, detections: DataFrame) -> DataFrame:
     """For every frame, the distinct vehicle tracks counted so far in its session."""
-    f = distinct_frames(frames).select(
-        "camera_id", *FRAME_KEY, F.lit(0).cast("bigint").alias("counted"), F.lit(1).alias("_kind")
-    )
-    events = first_vehicle_frames(detections).select(
-        F.lit(None).cast("string").alias("camera_id"), *FRAME_KEY, "counted", F.lit(0).alias("_kind")
-    )
-    # Count events sort before the frame at the same frame number.
-    r = running_sum(
-        f.unionByName(events), ["session_id"], [F.col("frame_no"), F.col("_kind")], "counted", _frame_block(), "running"
-    )
-    return r.filter(F.col("_kind") == 1).select("camera_id", *FRAME_KEY, F.col("running").cast("bigint"))
+    s = _scan_frames(frames, first_vehicle_frames(detections))
+    return s.select("camera_id", *FRAME_KEY, F.col("running").cast("bigint"))
 
 
 def frame_gaps(frames: DataFrame) -> DataFrame:
     """Distinct frames with ``gap_s``: seconds since the previous frame of the session
     in frame-number order (null on the first)."""
-    f = distinct_frames(frames).select("camera_id", *FRAME_KEY, "ts")
-    p = previous_non_null(f, ["session_id"], [F.col("frame_no")], "ts", _frame_block(), "_prev_ts")
-    return p.withColumn("gap_s", seconds_between(F.col("_prev_ts"), F.col("ts"))).drop("_prev_ts")
+    s = _scan_frames(frames, None)
+    return s.select("camera_id", *FRAME_KEY, "ts", seconds_between(F.col("prev_ts"), F.col("ts")).alias("gap_s"))
 
 
 def frame_rate(frames: DataFrame) -> DataFrame:
@@ -180,8 +204,6 @@ def approx_unique_vehicles(detections: DataFrame, frames: DataFrame, rsd: float
     dated = distinct_frames(frames).select(*FRAME_KEY, F.to_date("ts").alias("date"))
     boxes = detections.join(dated, FRAME_KEY)
     per = boxes.groupBy("camera_id", "session_id", "track_id", "date").agg(F.max(is_vehicle()).alias("_v"))
-    from pyspark.sql import Window
-
     ever = F.max("_v").over(Window.partitionBy("session_id", "track_id"))
     per = per.withColumn("_vehicle_track", F.col("track_id").isNotNull() & ever)
     return per.groupBy("camera_id", "date").agg(
@@ -194,10 +216,17 @@ def approx_unique_vehicles(detections: DataFrame, frames: DataFrame, rsd: float
 def frame_timeline(frames: DataFrame, detections: DataFrame) -> DataFrame:
     """Every distinct frame with its time, gap to the previous frame, per-class box
     counts and the running vehicle count of its session."""
-    gaps = frame_gaps(frames)
-    counts = frame_class_counts(frames, detections).drop("camera_id")
-    running = running_vehicle_count(frames, detections).drop("camera_id")
-    return gaps.join(counts, FRAME_KEY).join(running, FRAME_KEY)
+    s = _scan_frames(frames, first_vehicle_frames(detections))
+    counts = detections.groupBy(*FRAME_KEY).agg(*[F.count_if(F.col("class_id") == k).alias(n) for n, k in _CLASS_BY_ID])
+    j = s.join(counts, FRAME_KEY, "left")
+    return j.select(
+        "camera_id",
+        *FRAME_KEY,
+        "ts",
+        seconds_between(F.col("prev_ts"), F.col("ts")).alias("gap_s"),
+        *[F.coalesce(n, F.lit(0)).cast("int").alias(n) for n, _ in _CLASS_BY_ID],
+        "running",
+    )
 
 
 def snapshots(timeline: DataFrame, window_seconds: int = 10) -> DataFrame:

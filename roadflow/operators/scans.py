@@ -66,3 +66,19 @@ def running_sum(
         .withColumn(out, F.sum(value).over(within) + F.col("_offset"))
         .drop("_offset", "_blk", *names)
     )
+
+
+def carry_into_blocks(
+    tails: DataFrame, keys: Sequence[str], last_cols: Sequence[str] = (), sum_cols: Sequence[str] = ()
+) -> DataFrame:
+    """From one row per ``(keys, _blk)`` holding, for each of ``last_cols``, the value
+    at the block's last row (null if it has none) and, for each of ``sum_cols``, the
+    block's sum, compute what flows into each block from the blocks before it:
+    ``_carry_<c>`` is the last non-null value, or the sum (0 when there is none)."""
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    return tails.select(
+        *keys,
+        "_blk",
+        *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in last_cols],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_carry_{c}") for c in sum_cols],
+    )
