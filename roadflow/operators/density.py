@@ -226,3 +226,30 @@ def density_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .agg(q.alias("_q"), F.count(F.lit(1)).alias("rows"))
         .select("camera_id", "hour", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"), "rows")
     )
+
+
+def density_profile(logs: DataFrame) -> DataFrame:
+    """Typical density by camera, day type and hour of day: the mean vehicles per
+    snapshot over all rows of that hour, with the rows and dates behind it."""
+    located = _located(logs)
+    return located.groupBy(
+        "camera_id", day_type("timestamp").alias("day_type"), F.hour("timestamp").cast("int").alias("hour")
+    ).agg(
+        F.avg(vehicles()).alias("density"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.to_date("timestamp")).alias("dates"),
+    ).withColumn("level", congestion_level("density"))
+
+
+def daily_coverage(logs: DataFrame, slot_minutes: int = 30) -> DataFrame:
+    """Per camera and date: rows, first and last snapshot, the slots of
+    ``slot_minutes`` holding at least one row, and the share of the day they cover."""
+    slots_per_day = 24 * 60 // slot_minutes
+    located = _located(logs)
+    slot = floor_time("timestamp", slot_minutes * 60)
+    return located.groupBy("camera_id", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.count_distinct(slot).alias("active_slots"),
+    ).withColumn("coverage", F.col("active_slots") / F.lit(float(slots_per_day)))

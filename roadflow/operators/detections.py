@@ -180,10 +180,18 @@ def track_summary(detections: DataFrame, frames: DataFrame) -> DataFrame:
         F.max(F.struct("_n", (-F.col("class_id")).alias("_neg"))).alias("_mode"),
         F.max(is_vehicle()).alias("vehicle"),
     )
+    # Both ends of every track are looked up in one join of the frame table.
+    ends = tracks.select(
+        "session_id", "track_id", F.explode(F.array("first_frame", "last_frame")).alias("frame_no")
+    ).distinct()
     times = distinct_frames(frames).select("session_id", "frame_no", "ts")
-    first = times.select("session_id", F.col("frame_no").alias("first_frame"), F.col("ts").alias("_t0"))
-    last = times.select("session_id", F.col("frame_no").alias("last_frame"), F.col("ts").alias("_t1"))
-    j = tracks.join(first, ["session_id", "first_frame"], "left").join(last, ["session_id", "last_frame"], "left")
+    spans = ends.join(times, FRAME_KEY).groupBy("session_id", "track_id").agg(
+        F.min_by("ts", "frame_no").alias("_t0"), F.max_by("ts", "frame_no").alias("_t1"),
+        F.min("frame_no").alias("_f0"), F.max("frame_no").alias("_f1"),
+    )
+    j = tracks.join(spans, ["session_id", "track_id"], "left")
+    t0 = F.when(F.col("_f0") == F.col("first_frame"), F.col("_t0"))
+    t1 = F.when(F.col("_f1") == F.col("last_frame"), F.col("_t1"))
     return j.select(
         "camera_id",
         "session_id",
@@ -193,7 +201,7 @@ def track_summary(detections: DataFrame, frames: DataFrame) -> DataFrame:
         F.col("boxes").cast("bigint"),
         (-F.col("_mode._neg")).cast("int").alias("class_id"),
         "vehicle",
-        seconds_between(F.col("_t0"), F.col("_t1")).alias("seconds"),
+        seconds_between(t0, t1).alias("seconds"),
     )
 
 

@@ -174,3 +174,13 @@ def approx_density_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def per_camera_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A per-camera profile computed by a pandas function run once per camera."""
     return per_camera.per_camera_apply(_logs(spark, tables_dir), per_camera.camera_profile, per_camera.PROFILE_SCHEMA)
+
+
+def density_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical density per camera, day type and hour of day."""
+    return density.density_profile(_logs(spark, tables_dir))
+
+
+def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day every camera was logging."""
+    return density.daily_coverage(_logs(spark, tables_dir))
