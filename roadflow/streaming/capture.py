@@ -58,16 +58,25 @@ def _row(session_id, snap: dict) -> dict:
     }
 
 
-def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms: int):
-    """The per-session function for ``applyInPandasWithState``."""
+def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms: int, cadence: str = "aligned"):
+    """The per-session function for ``applyInPandasWithState``.
+
+    ``cadence="aligned"`` emits one row per window aligned to whole multiples of
+    ``window_seconds`` since midnight. ``cadence="elapsed"`` emits the current frame
+    whenever ``window_seconds`` have passed since the last emission (the first timer
+    starts at the session's first frame); the last partial interval is not written.
+    """
+    if cadence not in ("aligned", "elapsed"):
+        raise ValueError(f"unknown cadence {cadence!r}")
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         camera_id, session_id = key
         if state.hasTimedOut:
             saved = json.loads(state.get[0])
             state.remove()
-            if saved.get("pending"):
-                yield pd.DataFrame([_row(session_id, saved["pending"])])
+            pending = saved.get("pending")
+            if pending and not (cadence == "elapsed"):
+                yield pd.DataFrame([_row(session_id, pending)])
             return
         saved = json.loads(state.get[0]) if state.exists else None
         tracker = SessionTracker.from_state(settings, saved["tracker"]) if saved else SessionTracker(settings)
@@ -94,16 +103,23 @@ def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms
             live = {t.track_id for t in tracker.tracks}
             counted &= live
             gap = (ts - prev_ts).total_seconds() if prev_ts is not None else None
-            start = _window_start(ts, window_seconds)
-            if pending and pd.Timestamp(pending["window_start"]) != start:
-                out.append(_row(session_id, pending))
-                pending = None
+            if cadence == "aligned":
+                start = _window_start(ts, window_seconds)
+                if pending and pd.Timestamp(pending["window_start"]) != start:
+                    out.append(_row(session_id, pending))
+                    pending = None
+            else:
+                start = pd.Timestamp(pending["window_start"]) if pending else ts
             if pending is None:
                 pending = {"window_start": start.isoformat(), "n": 0, "s": 0.0}
             if gap is not None and gap > 0:
                 pending["n"] += 1
                 pending["s"] += gap
             pending.update({"ts": ts.isoformat(), "camera_id": camera_id, "total": total, **counts})
+            if cadence == "elapsed" and (ts - start).total_seconds() >= window_seconds:
+                out.append(_row(session_id, pending))
+                pending = {"window_start": ts.isoformat(), "n": 0, "s": 0.0, "ts": ts.isoformat(),
+                           "camera_id": camera_id, "total": total, **counts}
             prev_ts, last_frame = ts, int(fno)
         state.update((json.dumps({
             "tracker": tracker.to_state(), "counted": sorted(counted), "total": total, "last_frame": last_frame,
@@ -124,11 +140,13 @@ def live_snapshots(
     window_seconds: int = 10,
     lateness: str = "1 minute",
     idle_timeout_ms: int = 60_000,
+    cadence: str = "aligned",
 ) -> DataFrame:
-    """Snapshot rows from a stream of frames with boxes (see ``frames_with_boxes``)."""
+    """Snapshot rows from a stream of frames with boxes (see ``frames_with_boxes``).
+    See ``snapshot_state_fn`` for the two cadences."""
     timed = frame_stream.withColumn("event_time", event_time("ts")).withWatermark("event_time", lateness)
     return timed.groupBy("camera_id", "session_id").applyInPandasWithState(
-        snapshot_state_fn(settings, window_seconds, idle_timeout_ms),
+        snapshot_state_fn(settings, window_seconds, idle_timeout_ms, cadence),
         SNAPSHOT_SCHEMA,
         STATE_SCHEMA,
         "append",

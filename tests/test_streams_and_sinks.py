@@ -111,3 +111,30 @@ def test_retrain_holds_out_the_last_days(spark, sf001, scratch):
     cutoff = last - timedelta(days=7)
     train = rows.filter(F.col("target_hour") <= F.lit(cutoff).cast("timestamp_ntz"))
     assert train.filter(F.col("target_hour") > F.lit(cutoff).cast("timestamp_ntz")).count() == 0
+
+
+def test_snapshot_cadences(spark, scratch):
+    from datetime import timedelta
+
+    from roadflow.operators import detections
+    from roadflow.schemas import DETECTIONS, FRAMES
+    from roadflow.streaming.capture import frames_with_boxes, live_snapshots
+
+    base = datetime(2025, 3, 26, 8, 0, 0)
+    secs = [0, 6, 12, 18, 21, 24]
+    frames = spark.createDataFrame(
+        [("c", 1, i + 1, base + timedelta(seconds=s), "p", 64, 48) for i, s in enumerate(secs)]
+        + [("c", 2, 1, base + timedelta(minutes=10), "p", 64, 48)], FRAMES)
+    dets = spark.createDataFrame([("c", 1, 1, 0, 2, 0.9, [0.0, 0.0, 9.0, 9.0], None)], DETECTIONS)
+    aligned = detections.snapshots(detections.frame_timeline(frames.filter("session_id = 1"), dets)).collect()
+    assert sorted((r.timestamp - base).seconds for r in aligned) == [6, 18, 24]
+    rows = frames_with_boxes(frames, dets)
+    for part in (1, 2):
+        rows.filter(F.col("session_id") == part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    schema = spark.read.parquet(f"{scratch}/in").schema
+    for cadence, want in (("aligned", [6, 18, 24]), ("elapsed", [12, 24])):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        out = f"{scratch}/{cadence}"
+        sinks.run_available(live_snapshots(stream, cadence=cadence), sinks.append_batches(out), f"{out}_cp", "append")
+        got = sinks.read_batches(spark, out, spark.read.parquet(out).schema).filter("session_id = 1").collect()
+        assert sorted((r.timestamp - base).seconds for r in got) == want
