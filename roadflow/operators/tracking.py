@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.operators.detections import class_filter
 from roadflow.schemas import DETECTIONS
@@ -137,8 +138,9 @@ class SessionTracker:
 
 
 def _track_batches(batches: Iterator[pd.DataFrame], settings: TrackerSettings) -> Iterator[pd.DataFrame]:
-    """Rows arrive sorted by (session_id, frame_no, det_no). A frame may be split
-    across Arrow batches, so the last frame of a batch waits for the next one."""
+    """Rows arrive sorted by (session_id, _chunk, frame_no, det_no); each
+    (session, chunk) is tracked from a fresh state. A frame may be split across
+    Arrow batches, so the last frame of a batch waits for the next one."""
     tracker: SessionTracker | None = None
     session = None
     pending = None
@@ -146,7 +148,7 @@ def _track_batches(batches: Iterator[pd.DataFrame], settings: TrackerSettings) -
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         nonlocal tracker, session
         out_ids = np.zeros(len(rows), dtype=np.int64)
-        sess = rows["session_id"].to_numpy()
+        sess = rows["session_id"].to_numpy() * (1 << 24) + rows["_chunk"].to_numpy()
         frames = rows["frame_no"].to_numpy()
         boxes = np.array([np.asarray(b, dtype=float)[:4] for b in rows["bbox"]]).reshape(-1, 4)
         scores = rows["confidence"].to_numpy(dtype=float)
@@ -166,8 +168,8 @@ def _track_batches(batches: Iterator[pd.DataFrame], settings: TrackerSettings) -
             batch = pd.concat([pending, batch], ignore_index=True)
         if batch.empty:
             continue
-        last_s, last_f = batch["session_id"].iloc[-1], batch["frame_no"].iloc[-1]
-        tail = (batch["session_id"] == last_s) & (batch["frame_no"] == last_f)
+        last_s, last_c, last_f = batch["session_id"].iloc[-1], batch["_chunk"].iloc[-1], batch["frame_no"].iloc[-1]
+        tail = (batch["session_id"] == last_s) & (batch["_chunk"] == last_c) & (batch["frame_no"] == last_f)
         pending = batch[tail]
         done = batch[~tail]
         if len(done):
@@ -176,11 +178,94 @@ def _track_batches(batches: Iterator[pd.DataFrame], settings: TrackerSettings) -
         yield run(pending.reset_index(drop=True))
 
 
-def track_objects(detections: DataFrame, settings: TrackerSettings = TrackerSettings(), partitions: int | None = None) -> DataFrame:
+# Long sessions are tracked in chunks of this many frame numbers, in parallel; each
+# chunk first re-tracks the last OVERLAP_FRAMES frames of the chunk before it, and
+# tracks are linked across the boundary through the boxes both passes saw.
+CHUNK_FRAMES = 100_000
+OVERLAP_FRAMES = 300
+_LOCAL_BITS = 24
+
+
+def _local_tracks(boxes: DataFrame, settings: TrackerSettings, chunk_frames: int, overlap: int, n: int) -> DataFrame:
+    chunk = F.floor(F.col("frame_no") / F.lit(chunk_frames))
+    natural = boxes.withColumn("_chunk", chunk).withColumn("_copy", F.lit(False))
+    lead = (
+        boxes.filter(F.pmod(F.col("frame_no"), F.lit(chunk_frames)) >= chunk_frames - overlap)
+        .withColumn("_chunk", chunk + 1)
+        .withColumn("_copy", F.lit(True))
+    )
+    ordered = (
+        natural.unionByName(lead)
+        .repartition(n, "session_id", "_chunk")
+        .sortWithinPartitions("session_id", "_chunk", "frame_no", "det_no")
+    )
+    schema = T.StructType(TRACKED_SCHEMA.fields + [T.StructField("_chunk", T.LongType()), T.StructField("_copy", T.BooleanType())])
+    return ordered.mapInPandas(lambda it: _track_batches(it, settings), schema)
+
+
+def _links(local: DataFrame, chunk_frames: int, overlap: int) -> DataFrame:
+    """Mutual best matches between a chunk's tracks and the previous chunk's, over the
+    warmed-up second half of the overlap: (session_id, key, parent) as track keys."""
+    warm = F.pmod(F.col("frame_no"), F.lit(chunk_frames)) >= chunk_frames - overlap // 2
+    copies = local.filter(F.col("_copy") & F.col("track_id").isNotNull() & warm).select(
+        "session_id", "frame_no", "det_no", "_chunk", F.col("track_id").alias("b")
+    )
+    own = local.filter(~F.col("_copy") & F.col("track_id").isNotNull()).select(
+        "session_id", "frame_no", "det_no", F.col("track_id").alias("a")
+    )
+    counts = copies.join(own, ["session_id", "frame_no", "det_no"]).groupBy("session_id", "_chunk", "b", "a").count()
+    best_a = counts.groupBy("session_id", "_chunk", "b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
+    best_b = counts.groupBy("session_id", "_chunk", "a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b"))
+    mutual = best_a.join(best_b, ["session_id", "_chunk", "a", "b"])
+    return mutual.select(
+        "session_id",
+        (F.col("_chunk") * (1 << _LOCAL_BITS) + F.col("b")).alias("key"),
+        ((F.col("_chunk") - 1) * (1 << _LOCAL_BITS) + F.col("a")).alias("parent"),
+    )
+
+
+def _chain_heads(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Resolve every track key to the first key of its chain of links by pointer
+    jumping; each round halves the remaining distance and is checkpointed."""
+    spark = nodes.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        from roadflow.plans.workspace import shared_dir
+
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/roadflow/rdd-checkpoints")
+    anc = nodes.join(links, ["session_id", "key"], "left").select(
+        "session_id", "key", F.coalesce("parent", "key").alias("anc")
+    ).checkpoint()
+    while True:
+        up = anc.select("session_id", F.col("key").alias("anc"), F.col("anc").alias("_up"))
+        step = anc.join(up, ["session_id", "anc"], "left").select(
+            "session_id", "key", "anc", F.coalesce("_up", "anc").alias("_next")
+        )
+        step = step.checkpoint()
+        if step.filter(F.col("_next") != F.col("anc")).limit(1).count() == 0:
+            return step.select("session_id", "key", F.col("_next").alias("head"))
+        anc = step.select("session_id", "key", F.col("_next").alias("anc"))
+
+
+def track_objects(
+    detections: DataFrame,
+    settings: TrackerSettings = TrackerSettings(),
+    partitions: int | None = None,
+    chunk_frames: int = CHUNK_FRAMES,
+    overlap_frames: int = OVERLAP_FRAMES,
+) -> DataFrame:
     """Traffic-class boxes with ``track_id`` assigned by the tracker (null for boxes
-    left unmatched), every session tracked independently and in parallel."""
-    boxes = class_filter(detections).withColumn("track_id", F.lit(None).cast("bigint"))
+    left unmatched). Sessions, and chunks of long sessions, are tracked in parallel;
+    a session that fits in one chunk gets ids 1, 2, ... in order of appearance, and
+    ids of later chunks continue the chains they link to."""
+    cols = [c for c in TRACKED_SCHEMA.fieldNames() if c != "track_id"]
+    boxes = class_filter(detections).select(*cols, F.lit(None).cast("bigint").alias("track_id"))
     n = partitions or int(detections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = boxes.repartition(n, "session_id").sortWithinPartitions("session_id", "frame_no", "det_no")
-    cols = TRACKED_SCHEMA.fieldNames()
-    return ordered.select(*cols).mapInPandas(lambda it: _track_batches(it, settings), TRACKED_SCHEMA)
+    local = _local_tracks(boxes, settings, chunk_frames, overlap_frames, n).persist()
+    natural = local.filter(~F.col("_copy"))
+    key = F.col("_chunk") * (1 << _LOCAL_BITS) + F.col("track_id")
+    if local.filter(F.col("_copy")).limit(1).count() == 0:
+        return natural.select(*cols, key.alias("track_id")).select(*TRACKED_SCHEMA.fieldNames())
+    nodes = natural.filter(F.col("track_id").isNotNull()).select("session_id", key.alias("key")).distinct()
+    heads = _chain_heads(nodes, _links(local, chunk_frames, overlap_frames))
+    out = natural.withColumn("key", key).join(heads, ["session_id", "key"], "left")
+    return out.select(*cols, F.col("head").alias("track_id")).select(*TRACKED_SCHEMA.fieldNames())

@@ -158,3 +158,16 @@ def test_random_box_order_gives_same_tracks(spark, sf001):
     a = track_objects(dets).select("session_id", "frame_no", "det_no", "track_id")
     b = track_objects(dets.repartition(5, F.rand(random.randint(0, 99)))).select("session_id", "frame_no", "det_no", "track_id")
     assert rows_of(a) == rows_of(b)
+
+
+def test_chunked_tracking_equals_whole_sessions(spark, sf001):
+    from roadflow.operators.tracking import track_objects
+
+    dets = read_table(spark, sf001, "detections")
+    whole = track_objects(dets).select("session_id", "frame_no", "det_no", F.col("track_id").alias("w"))
+    chunked = track_objects(dets, chunk_frames=400, overlap_frames=120).select(
+        "session_id", "frame_no", "det_no", F.col("track_id").alias("c"))
+    j = whole.join(chunked, ["session_id", "frame_no", "det_no"])
+    assert j.filter(F.col("w").isNull() != F.col("c").isNull()).count() == 0
+    pairs = j.filter("w IS NOT NULL").select("session_id", "w", "c").distinct()
+    assert pairs.count() == pairs.select("session_id", "w").distinct().count() == pairs.select("session_id", "c").distinct().count()
