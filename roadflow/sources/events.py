@@ -42,6 +42,21 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def read_topic_stream(spark, bootstrap_servers: str, topic: str = TOPIC, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream from the earliest offset, in the topic-dump layout
+    (needs Spark's Kafka connector on the classpath)."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .option("failOnDataLoss", "false")
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return from_kafka_records(reader.load())
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the nine decoded log fields and ``bad`` to every message.
 

@@ -138,3 +138,14 @@ def test_snapshot_cadences(spark, scratch):
         sinks.run_available(live_snapshots(stream, cadence=cadence), sinks.append_batches(out), f"{out}_cp", "append")
         got = sinks.read_batches(spark, out, spark.read.parquet(out).schema).filter("session_id = 1").collect()
         assert sorted((r.timestamp - base).seconds for r in got) == want
+
+
+def test_stream_dual_store_matches_batch(spark, sf001, scratch):
+    from roadflow.sources import logstore
+
+    db = logstore.derby(f"{scratch}/db")
+    rows = stream_table(spark, sf001, "traffic_logs")
+    logstore.store_log_stream(rows, f"{scratch}/csv", db, f"{scratch}/cp", processing_time=None).awaitTermination()
+    stored = logstore.read_log_csv(spark, f"{scratch}/csv")
+    assert stored.count() == read_table(spark, sf001, "traffic_logs").count()
+    assert logstore.read_log_db(spark, db).count() == stored.count()
