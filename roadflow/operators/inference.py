@@ -52,3 +52,41 @@ def detect_objects(frames: DataFrame, model_factory: Callable[[], Model]) -> Dat
     carrying a decoded ``image`` column; frames are processed where they are read."""
     keyed = frames.select("camera_id", "session_id", "frame_no", "image")
     return keyed.mapInPandas(lambda it: _detect(it, model_factory), DETECTIONS)
+
+
+class OnnxDetector:
+    """A detector backed by an ONNX Runtime session.
+
+    The model takes ``images`` as float32 NCHW RGB in [0, 1] at ``input_size``
+    (height, width) and returns rows of ``x1, y1, x2, y2, score, class`` in input
+    pixels (an end-to-end detector with its suppression built in). Frames are
+    resized by nearest neighbour and boxes are scaled back to frame pixels.
+    """
+
+    def __init__(self, model_path: str, input_size: tuple[int, int] = (640, 640), score_threshold: float = 0.25):
+        import onnxruntime as ort
+
+        self.session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
+        self.input_name = self.session.get_inputs()[0].name
+        self.input_size = input_size
+        self.score_threshold = score_threshold
+
+    def __call__(self, image: np.ndarray) -> Iterable[Box]:
+        h, w = image.shape[:2]
+        in_h, in_w = self.input_size
+        rows = (np.arange(in_h) * h // in_h).clip(0, h - 1)
+        cols = (np.arange(in_w) * w // in_w).clip(0, w - 1)
+        resized = image[rows][:, cols, :3][:, :, ::-1]
+        x = np.ascontiguousarray(resized.transpose(2, 0, 1)[None], dtype=np.float32) / 255.0
+        out = np.asarray(self.session.run(None, {self.input_name: x})[0], dtype=np.float64).reshape(-1, 6)
+        sx, sy = w / in_w, h / in_h
+        for x1, y1, x2, y2, score, cls in out:
+            if score >= self.score_threshold:
+                yield int(cls), float(score), x1 * sx, y1 * sy, x2 * sx, y2 * sy
+
+
+def onnx_detector(model_path: str, **options) -> Callable[[], Model]:
+    """A model factory for ``detect_objects``: each task opens ``model_path`` once.
+    The path must be readable from every executor (shared storage, or a file
+    distributed with ``SparkContext.addFile`` and resolved by ``SparkFiles.get``)."""
+    return lambda: OnnxDetector(model_path, **options)
