@@ -117,3 +117,26 @@ def true_flow_summary(logs: DataFrame) -> DataFrame:
         F.col("p.flow_h").alias("peak_flow"),
         "restarts",
     )
+
+
+def counter_restarts(logs: DataFrame) -> DataFrame:
+    """Every row where a camera's counter fell: id, timestamp, camera_id, the total
+    before and after. Several loggers writing one camera id show up here often."""
+    d = with_counter_deltas(logs).filter(F.col("restart"))
+    return d.select("id", "timestamp", "camera_id", F.col("prev_total").alias("total_before"), F.col("total").alias("total_after"))
+
+
+def daily_camera_ranking(logs: DataFrame, top: int = 3) -> DataFrame:
+    """Per date, the ``top`` cameras by true flow (sum of counter increments), with
+    the flow and its share of the day's flow over all cameras; ties go to the
+    smaller camera id."""
+    d = with_counter_deltas(logs)
+    daily = d.groupBy(F.to_date("timestamp").alias("date"), "camera_id").agg(
+        F.sum(F.coalesce("new_vehicles", F.lit(0))).cast("bigint").alias("flow")
+    )
+    day = Window.partitionBy("date")
+    ranked = daily.withColumn("rank", F.row_number().over(day.orderBy(F.desc("flow"), F.asc("camera_id"))).cast("int"))
+    ranked = ranked.withColumn("day_flow", F.sum("flow").over(day))
+    return ranked.filter(F.col("rank") <= top).select(
+        "date", "rank", "camera_id", "flow", F.when(F.col("day_flow") != 0, F.col("flow") / F.col("day_flow")).alias("share")
+    )

@@ -184,3 +184,13 @@ def density_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each day every camera was logging."""
     return density.daily_coverage(_logs(spark, tables_dir))
+
+
+def counter_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every counter restart of every camera."""
+    return counters.counter_restarts(_logs(spark, tables_dir))
+
+
+def daily_camera_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest cameras of each day by true flow."""
+    return counters.daily_camera_ranking(_logs(spark, tables_dir))
