@@ -43,12 +43,14 @@ def read_dated(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def archive_logs(logs: DataFrame, lake_dir: str) -> str:
+    """Write the log under ``lake_dir/traffic_logs``; the dates written are replaced."""
     path = f"{lake_dir.rstrip('/')}/traffic_logs"
-    write_dated(logs.select(*TRAFFIC_LOGS.fieldNames()), path, "timestamp", ("camera_id", "timestamp"))
+    write_dated(logs.select(*TRAFFIC_LOGS.fieldNames()), path, "timestamp", ("camera_id", "timestamp"), dynamic_overwrite=True)
     return path
 
 
 def archive_frames(frames: DataFrame, lake_dir: str) -> str:
+    """Write frame metadata under ``lake_dir/frames``; the dates written are replaced."""
     path = f"{lake_dir.rstrip('/')}/frames"
-    write_dated(frames.select(*FRAMES.fieldNames()), path, "ts", ("camera_id", "ts"))
+    write_dated(frames.select(*FRAMES.fieldNames()), path, "ts", ("camera_id", "ts"), dynamic_overwrite=True)
     return path

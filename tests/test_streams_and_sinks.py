@@ -149,3 +149,10 @@ def test_stream_dual_store_matches_batch(spark, sf001, scratch):
     stored = logstore.read_log_csv(spark, f"{scratch}/csv")
     assert stored.count() == read_table(spark, sf001, "traffic_logs").count()
     assert logstore.read_log_db(spark, db).count() == stored.count()
+
+
+def test_lake_rerun_is_idempotent(spark, sf001, scratch):
+    logs = read_table(spark, sf001, "traffic_logs")
+    lake.archive_logs(logs, scratch)
+    path = lake.archive_logs(logs, scratch)
+    assert lake.read_dated(spark, path, TRAFFIC_LOGS).count() == logs.count()
