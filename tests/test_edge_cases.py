@@ -206,3 +206,19 @@ def test_tracks_age_only_on_frames_with_boxes(spark, gap):
 def test_unknown_period_returns_input(spark):
     df = logs(spark, [(1, t("2025-03-26 08:00:00"), "a", 1)])
     assert periods.filter_by_period(df, "someday").count() == 1
+
+
+def test_sample_row_parses_from_csv_and_json(spark, scratch):
+    header = ",".join(LOG_RECORD.fieldNames())
+    line = "2025-03-26 14:30:05,cam_01,12,45,2,1,33,93,28.5"
+    with open(f"{scratch}/sample.csv", "w") as f:
+        f.write(header + "\n" + line + "\n")
+    r = logstore.read_log_csv(spark, f"{scratch}/sample.csv").first()
+    assert (r.timestamp, r.camera_id, r.car, r.motorcycle, r.bus, r.truck, r.person, r.total, r.fps) == (
+        t("2025-03-26 14:30:05"), "cam_01", 12, 45, 2, 1, 33, 93, 28.5)
+    payload = '{"timestamp": "2025-03-26 14:30:05", "camera_id": "cam_01", "car": 12, "motorcycle": 45, "bus": 2, "truck": 1, "person": 33, "total": 93, "fps": 28.5}'
+    msgs = spark.createDataFrame([("traffic-events", 0, 0, t("2025-03-26 14:30:06"), None, payload)],
+                                 "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp_ntz, msg_key string, payload string")
+    assert tuple(events.good_rows(msgs).first()) == tuple(r)
+    encoded = events.encode_rows(logstore.read_log_csv(spark, f"{scratch}/sample.csv")).first()
+    assert encoded.key == "cam_01" and '"timestamp":"2025-03-26 14:30:05"' in encoded.value
