@@ -30,5 +30,8 @@ def lookup_join(
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row of ``df``."""
-    return df.join(F.broadcast(one_row), how="cross")
+    """Append the columns of a one-row aggregate (a global ``agg``) to every row of
+    ``df``: a broadcast join on a constant key, one match per row."""
+    key = "_scalar_key"
+    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(right, key).drop(key)

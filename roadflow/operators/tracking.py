@@ -189,8 +189,9 @@ _LOCAL_BITS = 24
 def _local_tracks(boxes: DataFrame, settings: TrackerSettings, chunk_frames: int, overlap: int, n: int) -> DataFrame:
     chunk = F.floor(F.col("frame_no") / F.lit(chunk_frames))
     natural = boxes.withColumn("_chunk", chunk).withColumn("_copy", F.lit(False))
+    chunk_end = (chunk + 1) * chunk_frames
     lead = (
-        boxes.filter(F.pmod(F.col("frame_no"), F.lit(chunk_frames)) >= chunk_frames - overlap)
+        boxes.filter(F.col("frame_no") >= chunk_end - overlap)
         .withColumn("_chunk", chunk + 1)
         .withColumn("_copy", F.lit(True))
     )
@@ -206,7 +207,7 @@ def _local_tracks(boxes: DataFrame, settings: TrackerSettings, chunk_frames: int
 def _links(local: DataFrame, chunk_frames: int, overlap: int) -> DataFrame:
     """Mutual best matches between a chunk's tracks and the previous chunk's, over the
     warmed-up second half of the overlap: (session_id, key, parent) as track keys."""
-    warm = F.pmod(F.col("frame_no"), F.lit(chunk_frames)) >= chunk_frames - overlap // 2
+    warm = F.col("frame_no") >= F.col("_chunk") * chunk_frames - overlap // 2
     copies = local.filter(F.col("_copy") & F.col("track_id").isNotNull() & warm).select(
         "session_id", "frame_no", "det_no", "_chunk", F.col("track_id").alias("b")
     )
