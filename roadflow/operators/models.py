@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -138,44 +138,65 @@ def density_forecast(logs: DataFrame, horizons: int = 6) -> DataFrame:
     return apply_forecasters(fit_forecasters(rows, horizons), rows)
 
 
-def retrain(logs: DataFrame, model_dir: str, holdout_days: int = 7, horizons: int = 6, k: int = 3):
+def forecast_errors(scored: DataFrame, train: DataFrame) -> DataFrame:
+    """MAE and RMSE per horizon of the model and of the same-hour-yesterday baseline
+    (over the rows where the baseline exists), in one aggregation."""
+    err = F.col("forecast") - F.col("actual")
+    base = F.col("baseline") - F.col("actual")
+    test = scored.groupBy("horizon").agg(
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(base)).alias("base_mae"),
+        F.sqrt(F.avg(base * base)).alias("base_rmse"),
+        F.count(F.lit(1)).alias("test_rows"),
+    )
+    fitted = train.filter(F.col("actual").isNotNull()).groupBy("horizon").agg(F.count(F.lit(1)).alias("train_rows"))
+    j = test.join(fitted, "horizon", "left")
+    metric = F.explode(
+        F.array(
+            F.struct(F.lit("mae").alias("metric"), F.col("mae").alias("value"), F.col("base_mae").alias("baseline")),
+            F.struct(F.lit("rmse").alias("metric"), F.col("rmse").alias("value"), F.col("base_rmse").alias("baseline")),
+        )
+    )
+    return j.select(
+        F.lit("density_forecast").alias("model"),
+        F.col("horizon").cast("int"),
+        metric.alias("m"),
+        F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
+        "test_rows",
+    ).select("model", "horizon", "m.metric", "m.value", "m.baseline", "train_rows", "test_rows")
+
+
+def retrain(logs: DataFrame, model_dir: str, holdout_days: int = 7, horizons: int = 6, k: int = 3) -> DataFrame:
     """Refit clusters and forecasters on all but the last ``holdout_days`` days, score
-    them on the held-out days, save the models under ``model_dir`` and return one
-    metrics row per model: silhouette for clusters; MAE and RMSE, beside the
-    baseline's, per forecast horizon. No training target falls in the held-out days."""
+    them on the held-out days, save the models under ``model_dir`` and return the
+    metrics: silhouette for the clusters; MAE and RMSE per forecast horizon beside
+    the baseline's. No training target falls in the held-out days."""
     spark = logs.sparkSession
     hours = hourly_class_means(logs).persist()
     last = hours.agg(F.max("hour_start")).first()[0]
     if last is None:
         return spark.createDataFrame([], METRICS_SCHEMA)
     cutoff: datetime = last - timedelta(days=holdout_days)
-    before, after = hours.filter(F.col("hour_start") <= ntz(cutoff)), hours.filter(F.col("hour_start") > ntz(cutoff))
-    metrics = []
+    before = hours.filter(F.col("hour_start") <= ntz(cutoff))
+    after = hours.filter(F.col("hour_start") > ntz(cutoff))
     clusters = cluster_pipeline(k).fit(before)
     clusters.write().overwrite().save(f"{model_dir}/clusters")
-    held = assign_clusters(clusters, after)
-    sil = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(held) if held.select("cluster").distinct().count() > 1 else None
-    metrics.append(("density_clusters", 0, "silhouette", sil, None, before.count(), after.count()))
+    held = assign_clusters(clusters, after).persist()
+    sizes = held.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("k")).first()
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster")
+    silhouette = evaluator.evaluate(held) if sizes.k > 1 else None
+    cluster_row = spark.createDataFrame(
+        [("density_clusters", 0, "silhouette", silhouette, None, before.count(), sizes.n)], METRICS_SCHEMA
+    )
     rows = horizon_rows(logs, horizons).persist()
     train = rows.filter(F.col("target_hour") <= ntz(cutoff))
     test = rows.filter((F.col("origin") > ntz(cutoff)) & F.col("actual").isNotNull())
     models = fit_forecasters(train, horizons)
     for h, m in models.items():
         m.write().overwrite().save(f"{model_dir}/forecast_h{h}")
-    scored = apply_forecasters(models, test).persist()
-    for h in range(1, horizons + 1):
-        part = scored.filter(F.col("horizon") == h)
-        n_test = part.count()
-        n_train = train.filter((F.col("horizon") == h) & F.col("actual").isNotNull()).count()
-        base = part.filter(F.col("baseline").isNotNull())
-        for metric in ("mae", "rmse"):
-            value = RegressionEvaluator(labelCol="actual", predictionCol="forecast", metricName=metric).evaluate(part) if n_test else None
-            bval = RegressionEvaluator(labelCol="actual", predictionCol="baseline", metricName=metric).evaluate(base) if base.count() else None
-            metrics.append(("density_forecast", h, metric, value, bval, n_train, n_test))
-    scored.unpersist()
-    rows.unpersist()
-    hours.unpersist()
-    return spark.createDataFrame(metrics, METRICS_SCHEMA)
+    errors = forecast_errors(apply_forecasters(models, test), train)
+    return cluster_row.unionByName(errors)
 
 
 METRICS_SCHEMA = (

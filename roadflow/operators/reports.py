@@ -9,11 +9,21 @@ dashboard does, ``new_vehicles`` (see ``counters.counter_deltas``) gives true fl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.columns import class_sums, day_type, round1, zero_if_null
+from roadflow.functions.columns import (
+    class_sums,
+    day_floor,
+    day_type,
+    parse_instant,
+    round1,
+    week_floor,
+    zero_if_null,
+)
+from roadflow.operators.joins import lookup_join
 from roadflow.schemas import CLASS_COLUMNS
 
 
@@ -202,18 +212,15 @@ def weekday_camera_summary(logs: DataFrame, measure: str = "total") -> DataFrame
     return period_summary(weekday, by=["camera_id"], measure=measure)
 
 
-def camera_period_report(logs: DataFrame, cameras: DataFrame, as_of, measure: str = "total") -> DataFrame:
+def camera_period_report(
+    logs: DataFrame, cameras: DataFrame, as_of: str | datetime | None = None, measure: str = "total"
+) -> DataFrame:
     """The period summary for every period and camera at once, with camera names.
 
     Periods depend only on a row's date, so the fact rows are reduced once to
     per-camera, date and hour partial sums; each partial is then tagged with the
     periods its date belongs to and summed again.
     """
-    from datetime import timedelta
-
-    from roadflow.functions.columns import day_floor, parse_instant, week_floor
-    from roadflow.operators.joins import lookup_join
-
     now = parse_instant(as_of)
     today = day_floor(now).date()
     yesterday = today - timedelta(days=1)

@@ -156,3 +156,16 @@ def test_lake_rerun_is_idempotent(spark, sf001, scratch):
     lake.archive_logs(logs, scratch)
     path = lake.archive_logs(logs, scratch)
     assert lake.read_dated(spark, path, TRAFFIC_LOGS).count() == logs.count()
+
+
+def test_forecast_beats_a_zero_forecast_on_held_out_days(spark, sf001, scratch):
+    from datetime import timedelta
+
+    logs = read_table(spark, sf001, "traffic_logs")
+    metrics = {(m.horizon, m.metric): m for m in models.retrain(logs, scratch).collect()}
+    rows = models.horizon_rows(logs)
+    cutoff = rows.agg(F.max("origin")).first()[0] - timedelta(days=7)
+    held = rows.filter((F.col("origin") > F.lit(cutoff).cast("timestamp_ntz")) & F.col("actual").isNotNull())
+    zero_mae = {r.horizon: r.m for r in held.groupBy("horizon").agg(F.avg(F.abs("actual")).alias("m")).collect()}
+    for h in range(1, 7):
+        assert metrics[(h, "mae")].value < zero_mae[h]
