@@ -18,42 +18,52 @@ def _boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def class_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes of the traffic classes."""
     return det.class_filter(_boxes(spark, tables_dir))
 
 
 def vehicle_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle boxes with integer corners."""
     return det.vehicle_boxes(_boxes(spark, tables_dir))
 
 
 def track_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display labels such as 'car #12' per box."""
     return det.track_labels(_boxes(spark, tables_dir))
 
 
 def frame_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes per class in every frame."""
     return det.frame_class_counts(_frames(spark, tables_dir), _boxes(spark, tables_dir))
 
 
 def active_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracked traffic-class boxes in every frame."""
     return det.active_objects(_frames(spark, tables_dir), _boxes(spark, tables_dir))
 
 
 def unique_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vehicle tracks per camera session."""
     return det.unique_vehicles(_boxes(spark, tables_dir))
 
 
 def running_vehicle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle tracks counted so far at every frame."""
     return det.running_vehicle_count(_frames(spark, tables_dir), _boxes(spark, tables_dir))
 
 
 def frame_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames per second per session over aligned seconds."""
     return det.frame_rate(_frames(spark, tables_dir))
 
 
 def track_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracked object: frames, boxes, dominant class and seconds on screen."""
     return det.track_summary(_boxes(spark, tables_dir), _frames(spark, tables_dir))
 
 
 def approx_unique_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated vehicle tracks per camera and date."""
     return det.approx_unique_vehicles(_boxes(spark, tables_dir), _frames(spark, tables_dir))
 
 

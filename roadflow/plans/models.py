@@ -10,10 +10,12 @@ from roadflow.sources.tables import read_table
 
 
 def density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camera-hours in 3 clusters of hourly class means, by rising density."""
     return models.density_clusters(read_table(spark, tables_dir, "traffic_logs"))
 
 
 def density_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regression forecasts of density 1 to 6 hours ahead."""
     return models.density_forecast(read_table(spark, tables_dir, "traffic_logs"))
 
 

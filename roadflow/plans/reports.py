@@ -27,147 +27,183 @@ def weekday_camera_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The as_of day's sum and mean of total, peak hour with its sum, and row count."""
     return reports.period_summary(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
 
 
 def hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class sums by hour of day for the as_of day, all cameras merged."""
     return reports.hourly_trend(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
 
 
 def minute_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class sums by minute of day (HH:mm) for the as_of day."""
     return reports.minute_trend(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
 
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and share of each class for the as_of day."""
     return reports.class_distribution(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
 
 
 def day_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday against weekend over all history: sum, mean and count of total."""
     return reports.day_type_summary(_logs(spark, tables_dir))
 
 
 def day_type_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class sums by day type and hour of day over all history."""
     return reports.day_type_hourly_trend(_logs(spark, tables_dir))
 
 
 def weekend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend against weekday: difference of sums, direction and mean uplift."""
     return reports.weekend_uplift(_logs(spark, tables_dir))
 
 
 def dataset_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and the first and last snapshot time."""
     return reports.dataset_info(_logs(spark, tables_dir))
 
 
 def peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera, the hour of day with the largest sum of total."""
     logs = _logs(spark, tables_dir)
     return reports.peak_hour(logs.filter(logs.camera_id.isNotNull()))
 
 
 def latest_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest log row, whatever its camera."""
     return reports.latest_row(_logs(spark, tables_dir))
 
 
 def weekend_night_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class sums by camera and hour for Friday and Saturday nights."""
     return reports.weekend_night_trend(_logs(spark, tables_dir))
 
 
 def camera_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period summary for every period and camera, with camera names."""
     return reports.camera_period_report(_logs(spark, tables_dir), _cameras(spark, tables_dir), REPORT_AS_OF)
 
 
 def classify_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row with its day name and day type."""
     return periods.classify_day(_logs(spark, tables_dir))
 
 
 def night_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row with Friday- and Saturday-night flags."""
     return periods.night_flags(_logs(spark, tables_dir))
 
 
 def period_today(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows of the as_of day."""
     return periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF)
 
 
 def period_yesterday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows of the day before as_of."""
     return periods.period_yesterday(_logs(spark, tables_dir), REPORT_AS_OF)
 
 
 def period_this_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows from Monday of the as_of week onward."""
     return periods.period_this_week(_logs(spark, tables_dir), REPORT_AS_OF)
 
 
 def period_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend log rows with day and night-flag columns."""
     return periods.period_weekend(_logs(spark, tables_dir))
 
 
 def period_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday log rows with day and night-flag columns."""
     return periods.period_weekday(_logs(spark, tables_dir))
 
 
 def camera_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The camera registry as stored."""
     return cam.camera_list(_cameras(spark, tables_dir))
 
 
 def camera_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every log row with its camera's name, address and position."""
     return cam.camera_enrich(_logs(spark, tables_dir), _cameras(spark, tables_dir))
 
 
 def active_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered cameras with a row in the 30 minutes before as_of."""
     return cam.active_cameras(_cameras(spark, tables_dir), _logs(spark, tables_dir), REPORT_AS_OF)
 
 
 def class_share_by_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each class per camera over all history."""
     return cam.class_share_by_camera(_logs(spark, tables_dir), _cameras(spark, tables_dir))
 
 
 def counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles newly counted per log row, from the cumulative counter."""
     return counters.counter_deltas(_logs(spark, tables_dir))
 
 
 def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct nine-column log records."""
     return counters.dedupe_log_rows(_logs(spark, tables_dir))
 
 
 def session_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logger runs rebuilt from counter restarts and silences."""
     return counters.session_segments(_logs(spark, tables_dir))
 
 
 def true_flow_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera and date: true flow, busiest hour and restarts."""
     return counters.true_flow_summary(_logs(spark, tables_dir))
 
 
 def hourly_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density, level, mean persons and flow per camera and hour."""
     return density.hourly_density(_logs(spark, tables_dir))
 
 
 def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three densest hours per camera and date."""
     return density.peak_hours(_logs(spark, tables_dir))
 
 
 def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density and flow per camera and week, with change from the week before."""
     return density.weekly_trend(_logs(spark, tables_dir))
 
 
 def forecast_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free hourly density per camera with lags and a trailing mean."""
     return density.forecast_features(_logs(spark, tables_dir))
 
 
 def forecast_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-hour-yesterday density forecasts 1 to 6 hours ahead."""
     return density.forecast_baseline(_logs(spark, tables_dir))
 
 
 def density_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camera-hours far from comparable earlier hours."""
     return density.density_anomalies(_logs(spark, tables_dir))
 
 
 def congestion_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest hourly density and level per camera with coordinates."""
     return density.congestion_map(_logs(spark, tables_dir), _cameras(spark, tables_dir))
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows received, longest silence and mean fps per camera and 30-minute slot."""
     return density.feed_health(_logs(spark, tables_dir))
 
 
 def approx_density_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of vehicles per camera and hour."""
     return density.density_quantiles(_logs(spark, tables_dir))
 
 

@@ -128,12 +128,15 @@ def _live_report(spark, tables_dir, job, build):
 
 
 def stream_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class sums by hour of day, kept current over the log stream."""
     return _live_report(spark, tables_dir, "stream_hourly_trend", live.hourly_trend)
 
 
 def stream_minute_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class sums by minute of day, kept current over the log stream."""
     return _live_report(spark, tables_dir, "stream_minute_trend", live.minute_trend)
 
 
 def stream_day_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday against weekend totals, kept current over the log stream."""
     return _live_report(spark, tables_dir, "stream_day_type_summary", live.day_type_summary)

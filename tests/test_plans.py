@@ -37,3 +37,12 @@ def test_run_detection_needs_no_dedupe_shuffle(spark, sf001):
 def test_frame_scan_is_one_pass(spark, sf001):
     plan = plan_of(frames.frame_rate(spark, sf001))
     assert plan.count("FileScan") == 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, scratch, capsys):
+    from roadflow.__main__ import jobs, main
+
+    names = set(jobs())
+    assert {"period_summary", "stream_counts", "daily_density", "track_objects", "model_retrain"} <= names
+    assert main(["hourly_trend", sf001, "--out", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
