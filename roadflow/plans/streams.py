@@ -10,6 +10,8 @@ open under the watermark are closed and written once.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from roadflow.streaming import relay, sinks, traffic
 from roadflow.streaming import reports as live
 
 
-def _replay_windows(spark, tables_dir, job, build, finish=None, topic=None, lateness=traffic.LATENESS):
+def _replay_windows(spark, tables_dir, job, build, window_seconds, finish=None, topic=None, lateness=traffic.LATENESS):
     out = run_dir(spark, job)
     finish = finish or (lambda df: df)
 
@@ -37,12 +39,14 @@ def _replay_windows(spark, tables_dir, job, build, finish=None, topic=None, late
 
     stream = build(traffic.decoded_stream(stream_table(spark, tables_dir, "traffic_events"), lateness))
     q = sinks.run_available(stream, emit, f"{out}/checkpoint", "append")
-    # End of input: every window still open closes now, computed once in batch.
+    # End of input: every window still open closes now, computed once in batch. Only
+    # rows newer than the watermark minus the window length can fall in such windows;
+    # copies of a row share its time, so deduplicating after the cut stays exact.
     watermark = sinks.final_watermark(q)
-    rows = ev.consume(read_table(spark, tables_dir, "traffic_events")).withColumn(
-        "event_time", ev.event_time("timestamp")
-    )
-    tail = build(rows)
+    rows = ev.good_rows(read_table(spark, tables_dir, "traffic_events"))
+    if watermark is not None:
+        rows = rows.filter(F.col("timestamp") >= ntz(watermark - timedelta(seconds=window_seconds)))
+    tail = build(ev.distinct_rows(rows).withColumn("event_time", ev.event_time("timestamp")))
     if watermark is not None:
         tail = tail.filter(F.col("window_end") > ntz(watermark))
     emit(tail, "end")
@@ -52,12 +56,12 @@ def _replay_windows(spark, tables_dir, job, build, finish=None, topic=None, late
 
 def stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class sums and samples per camera and minute, each window emitted once when closed."""
-    return _replay_windows(spark, tables_dir, "stream_counts", traffic.minute_counts)
+    return _replay_windows(spark, tables_dir, "stream_counts", traffic.minute_counts, 60)
 
 
 def stream_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density and level per camera over 5-minute windows sliding by 1 minute."""
-    return _replay_windows(spark, tables_dir, "stream_density", traffic.sliding_density)
+    return _replay_windows(spark, tables_dir, "stream_density", traffic.sliding_density, 300)
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +72,14 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return traffic.sliding_density(rows).filter(F.col("level") == "high")
 
     return _replay_windows(
-        spark, tables_dir, "stream_alerts", high, lambda df: traffic.congestion_alerts(df, cameras), ev.ALERTS_TOPIC
+        spark, tables_dir, "stream_alerts", high, 300, lambda df: traffic.congestion_alerts(df, cameras), ev.ALERTS_TOPIC
     )
 
 
 def stream_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly per-camera aggregates, each closed hour published to traffic-aggregated."""
     return _replay_windows(
-        spark, tables_dir, "stream_aggregates", traffic.hourly_aggregates, topic=ev.AGGREGATES_TOPIC
+        spark, tables_dir, "stream_aggregates", traffic.hourly_aggregates, 3600, topic=ev.AGGREGATES_TOPIC
     )
 
 
