@@ -14,7 +14,7 @@ through ``mapInPandas`` batch by batch; memory holds only the live tracks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,17 +36,6 @@ class TrackerSettings:
     max_lost: int = 30
 
 
-@dataclass
-class _Track:
-    track_id: int
-    box: np.ndarray
-    velocity: np.ndarray = field(default_factory=lambda: np.zeros(4))
-    lost: int = 0
-
-    def predicted(self) -> np.ndarray:
-        return self.box + self.velocity * (self.lost + 1)
-
-
 def iou_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """IoU of every box in ``a`` (n x 4) with every box in ``b`` (m x 4)."""
     if len(a) == 0 or len(b) == 0:
@@ -55,87 +44,103 @@ def iou_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     y1 = np.maximum(a[:, None, 1], b[None, :, 1])
     x2 = np.minimum(a[:, None, 2], b[None, :, 2])
     y2 = np.minimum(a[:, None, 3], b[None, :, 3])
-    inter = np.clip(x2 - x1, 0, None) * np.clip(y2 - y1, 0, None)
+    inter = np.maximum(x2 - x1, 0.0) * np.maximum(y2 - y1, 0.0)
     area_a = (a[:, 2] - a[:, 0]) * (a[:, 3] - a[:, 1])
     area_b = (b[:, 2] - b[:, 0]) * (b[:, 3] - b[:, 1])
     union = area_a[:, None] + area_b[None, :] - inter
-    return np.where(union > 0, inter / np.where(union > 0, union, 1), 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(union > 0, inter / union, 0.0)
 
 
 def greedy_match(iou: np.ndarray, min_iou: float) -> list[tuple[int, int]]:
-    """Pairs (row, col) taken in order of falling IoU, each row and column once."""
-    pairs = []
+    """Pairs (row, col) taken in order of falling IoU (ties by row, then column),
+    each row and column at most once, IoU at least ``min_iou``."""
+    pairs: list[tuple[int, int]] = []
     if iou.size == 0:
         return pairs
-    order = np.dstack(np.unravel_index(np.argsort(-iou, axis=None, kind="stable"), iou.shape))[0]
-    used_r, used_c = set(), set()
-    for r, c in order:
-        if iou[r, c] < min_iou:
+    work = iou.copy()
+    cols = work.shape[1]
+    for _ in range(min(work.shape)):
+        r, c = divmod(int(work.argmax()), cols)
+        if work[r, c] < min_iou:
             break
-        if r in used_r or c in used_c:
-            continue
-        used_r.add(r)
-        used_c.add(c)
-        pairs.append((int(r), int(c)))
+        pairs.append((r, c))
+        work[r, :] = -1.0
+        work[:, c] = -1.0
     return pairs
 
 
 class SessionTracker:
-    """Tracker state of one camera session; ``step`` takes one frame's boxes."""
+    """Tracker state of one camera session (live tracks only, as arrays);
+    ``step`` takes one frame's boxes."""
 
     def __init__(self, settings: TrackerSettings):
         self.s = settings
-        self.tracks: list[_Track] = []
+        self.ids = np.zeros(0, dtype=np.int64)
+        self.boxes = np.zeros((0, 4))
+        self.velocity = np.zeros((0, 4))
+        self.lost = np.zeros(0, dtype=np.int64)
         self.next_id = 1
 
     def step(self, boxes: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Track ids for the boxes of one frame (0 where a box stays untracked)."""
-        ids = np.zeros(len(boxes), dtype=np.int64)
-        high = np.where(scores >= self.s.high_score)[0]
-        low = np.where((scores >= self.s.low_score) & (scores < self.s.high_score))[0]
-        preds = np.array([t.predicted() for t in self.tracks]).reshape(-1, 4)
-        matched_tracks: set[int] = set()
-        for r, c in greedy_match(iou_matrix(preds, boxes[high]), self.s.min_iou):
-            self._update(r, boxes[high[c]])
-            ids[high[c]] = self.tracks[r].track_id
-            matched_tracks.add(r)
-        rest = [i for i in range(len(self.tracks)) if i not in matched_tracks]
-        if rest and len(low):
-            for r, c in greedy_match(iou_matrix(preds[rest], boxes[low]), self.s.min_iou):
-                self._update(rest[r], boxes[low[c]])
-                ids[low[c]] = self.tracks[rest[r]].track_id
-                matched_tracks.add(rest[r])
-        for i, t in enumerate(self.tracks):
-            if i not in matched_tracks:
-                t.lost += 1
-        for j in high:
-            if ids[j] == 0:
-                self.tracks.append(_Track(self.next_id, boxes[j].astype(float)))
-                ids[j] = self.next_id
-                self.next_id += 1
-        self.tracks = [t for t in self.tracks if t.lost <= self.s.max_lost]
-        return ids
+        out = np.zeros(len(boxes), dtype=np.int64)
+        high = np.flatnonzero(scores >= self.s.high_score)
+        low = np.flatnonzero((scores >= self.s.low_score) & (scores < self.s.high_score))
+        preds = self.boxes + self.velocity * (self.lost + 1)[:, None]
+        iou = iou_matrix(preds, boxes)
+        track_of = np.full(len(boxes), -1)
+        matched = np.zeros(len(self.ids), dtype=bool)
+        for r, c in greedy_match(iou[:, high], self.s.min_iou):
+            track_of[high[c]] = r
+            matched[r] = True
+        rest = np.flatnonzero(~matched)
+        if len(rest) and len(low):
+            for r, c in greedy_match(iou[np.ix_(rest, low)], self.s.min_iou):
+                track_of[low[c]] = rest[r]
+                matched[rest[r]] = True
+        dets = np.flatnonzero(track_of >= 0)
+        rows = track_of[dets]
+        if len(rows):
+            self.velocity[rows] = (boxes[dets] - self.boxes[rows]) / (self.lost[rows] + 1)[:, None]
+            self.boxes[rows] = boxes[dets]
+            out[dets] = self.ids[rows]
+        self.lost = np.where(matched, 0, self.lost + 1)
+        new = high[track_of[high] < 0]
+        if len(new):
+            new_ids = np.arange(self.next_id, self.next_id + len(new), dtype=np.int64)
+            self.next_id += len(new)
+            out[new] = new_ids
+            self.ids = np.concatenate([self.ids, new_ids])
+            self.boxes = np.vstack([self.boxes, boxes[new].astype(float)])
+            self.velocity = np.vstack([self.velocity, np.zeros((len(new), 4))])
+            self.lost = np.concatenate([self.lost, np.zeros(len(new), dtype=np.int64)])
+        keep = self.lost <= self.s.max_lost
+        if not keep.all():
+            self.ids, self.boxes = self.ids[keep], self.boxes[keep]
+            self.velocity, self.lost = self.velocity[keep], self.lost[keep]
+        return out
+
+    def live_ids(self) -> set[int]:
+        return set(self.ids.tolist())
 
     def to_state(self) -> dict:
         """Plain values for a state store: live tracks and the next id."""
-        return {
-            "next_id": self.next_id,
-            "tracks": [[t.track_id, t.box.tolist(), t.velocity.tolist(), t.lost] for t in self.tracks],
-        }
+        tracks = [[int(i), b.tolist(), v.tolist(), int(n)] for i, b, v, n in zip(self.ids, self.boxes, self.velocity, self.lost)]
+        return {"next_id": self.next_id, "tracks": tracks}
 
     @classmethod
     def from_state(cls, settings: TrackerSettings, state: dict) -> "SessionTracker":
         tracker = cls(settings)
         tracker.next_id = int(state["next_id"])
-        tracker.tracks = [_Track(int(i), np.array(b, dtype=float), np.array(v, dtype=float), int(lost)) for i, b, v, lost in state["tracks"]]
+        tracks = state["tracks"]
+        if tracks:
+            tracker.ids = np.array([t[0] for t in tracks], dtype=np.int64)
+            tracker.boxes = np.array([t[1] for t in tracks], dtype=float)
+            tracker.velocity = np.array([t[2] for t in tracks], dtype=float)
+            tracker.lost = np.array([t[3] for t in tracks], dtype=np.int64)
         return tracker
 
-    def _update(self, i: int, box: np.ndarray) -> None:
-        t = self.tracks[i]
-        t.velocity = (box - t.box) / (t.lost + 1)
-        t.box = box.astype(float)
-        t.lost = 0
-
 
 def _track_batches(batches: Iterator[pd.DataFrame], settings: TrackerSettings) -> Iterator[pd.DataFrame]:
     """Rows arrive sorted by (session_id, _chunk, frame_no, det_no); each

@@ -100,7 +100,7 @@ def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms
                     if tid and int(b["class_id"]) in VEHICLE_CLASS_IDS and int(tid) not in counted:
                         counted.add(int(tid))
                         total += 1
-            live = {t.track_id for t in tracker.tracks}
+            live = tracker.live_ids()
             counted &= live
             gap = (ts - prev_ts).total_seconds() if prev_ts is not None else None
             if cadence == "aligned":
