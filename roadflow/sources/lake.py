@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadflow.functions.columns import ntz, parse_instant
 from roadflow.schemas import FRAMES, TRAFFIC_LOGS
 
 
@@ -54,3 +55,17 @@ def archive_frames(frames: DataFrame, lake_dir: str) -> str:
     path = f"{lake_dir.rstrip('/')}/frames"
     write_dated(frames.select(*FRAMES.fieldNames()), path, "ts", ("camera_id", "ts"), dynamic_overwrite=True)
     return path
+
+
+def read_logs_between(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Archived log rows with ``start <= timestamp < end`` (either bound open). The
+    range also constrains the ``date`` partition column, so only the folders of the
+    dates involved are listed and read."""
+    df = read_dated(spark, path, TRAFFIC_LOGS)
+    if start is not None:
+        s = parse_instant(start)
+        df = df.filter((F.col("date") >= F.lit(s.date())) & (F.col("timestamp") >= ntz(s)))
+    if end is not None:
+        e = parse_instant(end)
+        df = df.filter((F.col("date") <= F.lit(e.date())) & (F.col("timestamp") < ntz(e)))
+    return df.drop("date")

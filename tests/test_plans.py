@@ -46,3 +46,17 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, scratch, capsys):
     assert {"period_summary", "stream_counts", "daily_density", "track_objects", "model_retrain"} <= names
     assert main(["hourly_trend", sf001, "--out", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_lake_period_reads_prune_date_partitions(spark, sf001, scratch):
+    from roadflow.operators import reports as ops
+    from roadflow.sources import lake
+    from roadflow.sources.tables import read_table
+
+    logs = read_table(spark, sf001, "traffic_logs")
+    path = lake.archive_logs(logs, scratch)
+    day = lake.read_logs_between(spark, path, "2025-03-26 00:00:00", "2025-03-27 00:00:00")
+    plan = plan_of(ops.period_summary(day))
+    assert re.search(r"PartitionFilters: \[[^\]]*date", plan)
+    direct = ops.period_summary(logs.filter("timestamp >= '2025-03-26' AND timestamp < '2025-03-27'")).collect()
+    assert ops.period_summary(day).collect() == direct
