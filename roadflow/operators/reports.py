@@ -107,6 +107,22 @@ def day_type_hourly_trend(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _uplift_columns(agg: DataFrame) -> DataFrame:
+    """From weekday/weekend totals and means, the difference, direction and uplift."""
+    delta = F.col("weekend_total") - F.col("weekday_total")
+    wd = F.coalesce(F.nullif(F.col("wd_mean"), F.lit(0.0)), F.lit(1.0))
+    we = F.coalesce(F.col("we_mean"), F.lit(0.0))
+    pct = (we / wd - 1.0) * 100.0
+    return agg.select(
+        "weekday_total",
+        "weekend_total",
+        F.abs(delta).cast("bigint").alias("difference"),
+        F.when(delta > 0, F.lit("↑")).otherwise(F.lit("↓")).alias("direction"),
+        pct.alias("uplift_pct"),
+        F.format_string("%+.0f%%", F.rint(pct)).alias("uplift_label"),
+    )
+
+
 def weekend_uplift(logs: DataFrame, measure: str = "total") -> DataFrame:
     """Weekend against weekday: difference of sums, its direction and the mean uplift.
 
@@ -121,23 +137,52 @@ def weekend_uplift(logs: DataFrame, measure: str = "total") -> DataFrame:
         F.avg(F.when(dt == "weekday", m)).alias("wd_mean"),
         F.avg(F.when(dt == "weekend", m)).alias("we_mean"),
     )
-    delta = F.col("weekend_total") - F.col("weekday_total")
-    wd = F.coalesce(F.nullif(F.col("wd_mean"), F.lit(0.0)), F.lit(1.0))
-    we = F.coalesce(F.col("we_mean"), F.lit(0.0))
-    pct = (we / wd - 1.0) * 100.0
-    return agg.select(
-        "weekday_total",
-        "weekend_total",
-        F.abs(delta).cast("bigint").alias("difference"),
-        F.when(delta > 0, F.lit("↑")).otherwise(F.lit("↓")).alias("direction"),
-        pct.alias("uplift_pct"),
-        F.format_string("%+.0f%%", F.rint(pct)).alias("uplift_label"),
+    return _uplift_columns(agg)
+
+
+def dashboard_partials(logs: DataFrame, measure: str = "total") -> DataFrame:
+    """Per date and hour (null for rows without a time): sums and counts from which
+    the period summary, weekend uplift and class distribution can be finished. At
+    most 24 keys per day, so it suits a complete-mode stream."""
+    m = F.col(measure)
+    return logs.groupBy(F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour")).agg(
+        F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias("hour_sum"),
+        F.sum(m).cast("bigint").alias("m_sum"),
+        F.count(m).alias("m_n"),
+        F.count(F.lit(1)).alias("n"),
+        *class_sums(),
     )
 
 
-def class_distribution(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Total and share of each class, persons included; no rows for empty input."""
-    sums = logs.groupBy(*by).agg(*class_sums(), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 0)
+def summary_from_partials(partials: DataFrame, day) -> DataFrame:
+    """The period summary of one date from ``dashboard_partials``."""
+    return summarize_hour_partials(partials.filter(F.col("date") == F.lit(day)))
+
+
+def uplift_from_partials(partials: DataFrame) -> DataFrame:
+    """The weekend uplift from ``dashboard_partials`` (a null date counts as weekday)."""
+    weekend = F.weekday("date") >= 5
+    wd = ~F.coalesce(weekend, F.lit(False))
+    we = F.coalesce(weekend, F.lit(False))
+    agg = partials.agg(
+        F.coalesce(F.sum(F.when(wd, F.col("hour_sum"))), F.lit(0)).cast("bigint").alias("weekday_total"),
+        F.coalesce(F.sum(F.when(we, F.col("hour_sum"))), F.lit(0)).cast("bigint").alias("weekend_total"),
+        F.try_divide(F.sum(F.when(wd, F.col("m_sum"))).cast("double"), F.sum(F.when(wd, F.col("m_n")))).alias("wd_mean"),
+        F.try_divide(F.sum(F.when(we, F.col("m_sum"))).cast("double"), F.sum(F.when(we, F.col("m_n")))).alias("we_mean"),
+    )
+    return _uplift_columns(agg)
+
+
+def distribution_from_partials(partials: DataFrame, day) -> DataFrame:
+    """The class distribution of one date from ``dashboard_partials``."""
+    sums = partials.filter(F.col("date") == F.lit(day)).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in CLASS_COLUMNS], F.sum("n").alias("_n")
+    )
+    return _class_shares(sums.filter(F.col("_n") > 0), ())
+
+
+def _class_shares(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows of per-class sums stacked into class_name, count and share."""
     grand = sum((F.col(c) for c in CLASS_COLUMNS[1:]), F.col(CLASS_COLUMNS[0]))
     stacked = sums.withColumn("_grand", grand).select(
         *by,
@@ -154,6 +199,12 @@ def class_distribution(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def class_distribution(logs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total and share of each class, persons included; no rows for empty input."""
+    sums = logs.groupBy(*by).agg(*class_sums(), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 0)
+    return _class_shares(sums, by)
+
+
 def dataset_info(logs: DataFrame) -> DataFrame:
     """Row count (nulls included) and the first and last non-null snapshot time."""
     return logs.agg(

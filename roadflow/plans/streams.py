@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.functions.columns import ntz
+from roadflow.functions.columns import ntz, parse_instant
+from roadflow.operators import reports
+from roadflow.plans.reports import REPORT_AS_OF
 from roadflow.plans.workspace import run_dir
 from roadflow.sources import events as ev
 from roadflow.sources.tables import read_table, stream_table
@@ -144,3 +146,34 @@ def stream_minute_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_day_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekday against weekend totals, kept current over the log stream."""
     return _live_report(spark, tables_dir, "stream_day_type_summary", live.day_type_summary)
+
+
+def _live_dashboard(spark, tables_dir, job, finish):
+    """Keep the date-hour partials current over the log stream and finish one report
+    from them in every micro-batch."""
+    out = run_dir(spark, job)
+    partials = live.dashboard_partials(stream_table(spark, tables_dir, "traffic_logs"))
+
+    def emit(df: DataFrame, batch_id) -> None:
+        sinks.write_batch(finish(df), f"{out}/reports", batch_id)
+
+    sinks.run_available(partials, emit, f"{out}/checkpoint", "complete")
+    schema = finish(spark.createDataFrame([], partials.schema)).schema
+    return sinks.read_newest_batch(spark, f"{out}/reports", schema)
+
+
+def stream_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The as_of day's period summary, kept current over the log stream."""
+    day = parse_instant(REPORT_AS_OF).date()
+    return _live_dashboard(spark, tables_dir, "stream_period_summary", lambda p: reports.summary_from_partials(p, day))
+
+
+def stream_weekend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend against weekday uplift, kept current over the log stream."""
+    return _live_dashboard(spark, tables_dir, "stream_weekend_uplift", reports.uplift_from_partials)
+
+
+def stream_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The as_of day's class distribution, kept current over the log stream."""
+    day = parse_instant(REPORT_AS_OF).date()
+    return _live_dashboard(spark, tables_dir, "stream_class_distribution", lambda p: reports.distribution_from_partials(p, day))

@@ -26,3 +26,8 @@ def minute_trend(logs: DataFrame) -> DataFrame:
 
 def day_type_summary(logs: DataFrame) -> DataFrame:
     return reports.day_type_summary(_timed(logs))
+
+
+def dashboard_partials(logs: DataFrame) -> DataFrame:
+    """Per date and hour sums over the log stream (see ``reports.dashboard_partials``)."""
+    return reports.dashboard_partials(logs)
