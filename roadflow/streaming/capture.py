@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadflow.functions.columns import TRAFFIC_CLASS_IDS, VEHICLE_CLASS_IDS
@@ -46,7 +47,7 @@ def _window_start(ts: pd.Timestamp, seconds: int) -> pd.Timestamp:
 
 
 def _row(session_id, snap: dict) -> dict:
-    fps = round(snap["n"] / snap["s"], 1) if snap["s"] > 0 else 0.0
+    fps = float(np.rint(snap["n"] / snap["s"] * 10.0) / 10.0) if snap["s"] > 0 else 0.0
     return {
         "session_id": session_id,
         "window_start": pd.Timestamp(snap["window_start"]),
@@ -153,3 +154,44 @@ def live_snapshots(
         GroupStateTimeout.EventTimeTimeout,
     )
 
+
+
+_PENDING = T.StructType(
+    [
+        T.StructField(
+            "pending",
+            T.StructType(
+                [
+                    T.StructField("window_start", T.StringType()),
+                    T.StructField("ts", T.StringType()),
+                    T.StructField("camera_id", T.StringType()),
+                    T.StructField("n", T.LongType()),
+                    T.StructField("s", T.DoubleType()),
+                    T.StructField("total", T.IntegerType()),
+                ]
+                + [T.StructField(c, T.IntegerType()) for c, _ in _CLASS_COLUMNS]
+            ),
+        )
+    ]
+)
+
+
+def close_open_windows(spark, checkpoint: str, cadence: str = "aligned") -> DataFrame:
+    """At the end of a bounded replay, the snapshot rows of the windows still open in
+    the stream's state (read from its checkpoint). With ``cadence="elapsed"`` the
+    last partial interval is not written, so there are none."""
+    state = spark.read.format("statestore").load(checkpoint)
+    p = F.from_json(F.col("value.groupState.state"), _PENDING).getField("pending")
+    open_rows = state.select(F.col("key.session_id").alias("session_id"), p.alias("p")).filter(F.col("p").isNotNull())
+    if cadence == "elapsed":
+        open_rows = open_rows.filter(F.lit(False))
+    fps = F.when(F.col("p.s") > 0, F.rint(F.col("p.n") / F.col("p.s") * 10.0) / 10.0).otherwise(F.lit(0.0))
+    return open_rows.select(
+        "session_id",
+        F.col("p.window_start").try_cast("timestamp_ntz").alias("window_start"),
+        F.col("p.ts").try_cast("timestamp_ntz").alias("timestamp"),
+        F.col("p.camera_id").alias("camera_id"),
+        *[F.col(f"p.{c}").alias(c) for c in ("car", "motorcycle", "bus", "truck", "person")],
+        F.col("p.total").alias("total"),
+        fps.alias("fps"),
+    )
