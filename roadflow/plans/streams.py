@@ -1,11 +1,12 @@
 """Streaming jobs over a table folder, run as bounded replays.
 
 Each job streams its input table (new files are new rows), keeps its own
-checkpoint, writes micro-batches idempotently, and returns the final result read
-back from its output. ``processing_time=None`` (the default here) processes all
-available input and stops; pass ``"5 seconds"`` and manage the query to keep it
-running. When a windowed replay reaches the end of its input, the windows still
-open under the watermark are closed and written once.
+checkpoint, writes micro-batches idempotently, processes all available input,
+stops, and returns the final result read back from its output. To keep a query
+running, build it from ``roadflow.streaming`` and start it with
+``streaming.sinks.start(..., processing_time="5 seconds")``. When a windowed replay
+reaches the end of its input, the windows still open under the watermark are
+closed and written once.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from roadflow.streaming import reports as live
 
 
 def _replay_windows(spark, tables_dir, job, build, window_seconds, finish=None, topic=None, lateness=traffic.LATENESS):
+    """Run ``build`` (decoded rows to windowed results, ``window_seconds`` long at
+    most) over the topic in append mode; ``finish`` post-processes each batch and
+    ``topic`` names where its rows are also published."""
     out = run_dir(spark, job)
     finish = finish or (lambda df: df)
 
