@@ -8,6 +8,8 @@ per-session scans run in blocks of frame numbers (see ``scans``).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -260,3 +262,37 @@ def snapshots(timeline: DataFrame, window_seconds: int = 10) -> DataFrame:
         F.col("_f.total").cast("int").alias("total"),
         fps.alias("fps"),
     )
+
+
+def _elapsed_rows(batches, window_seconds: int):
+    cols = ["session_id", "window_start", "timestamp", "camera_id", "car", "motorcycle", "bus", "truck", "person", "total", "fps"]
+    session = start = None
+    n, s = 0, 0.0
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            if row.session_id != session:
+                session, start, n, s = row.session_id, row.ts, 0, 0.0
+            if row.gap_s is not None and not pd.isna(row.gap_s) and row.gap_s > 0:
+                n, s = n + 1, s + float(row.gap_s)
+            if (row.ts - start).total_seconds() >= window_seconds:
+                fps = float(np.rint(n / s * 10.0) / 10.0) if s > 0 else 0.0
+                out.append((row.session_id, start, row.ts, row.camera_id, row.car, row.motorcycle, row.bus, row.truck,
+                            row.person, int(row.running), fps))
+                start, n, s = row.ts, 0, 0.0
+        if out:
+            yield pd.DataFrame(out, columns=cols)
+
+
+def snapshots_elapsed(timeline: DataFrame, window_seconds: int = 10) -> DataFrame:
+    """Snapshot rows on an elapsed-time cadence: a session's timer starts at its first
+    frame, and the current frame is written whenever ``window_seconds`` have passed
+    since the last write; the last partial interval is not written. Each session is
+    one sequential pass (every write depends on the one before)."""
+    schema = (
+        "session_id bigint, window_start timestamp_ntz, timestamp timestamp_ntz, camera_id string, car int, "
+        "motorcycle int, bus int, truck int, person int, total int, fps double"
+    )
+    n = int(timeline.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = timeline.repartition(n, "session_id").sortWithinPartitions("session_id", "frame_no")
+    return ordered.mapInPandas(lambda it: _elapsed_rows(it, window_seconds), schema)

@@ -126,8 +126,11 @@ def test_snapshot_cadences(spark, scratch):
         [("c", 1, i + 1, base + timedelta(seconds=s), "p", 64, 48) for i, s in enumerate(secs)]
         + [("c", 2, 1, base + timedelta(minutes=10), "p", 64, 48)], FRAMES)
     dets = spark.createDataFrame([("c", 1, 1, 0, 2, 0.9, [0.0, 0.0, 9.0, 9.0], None)], DETECTIONS)
-    aligned = detections.snapshots(detections.frame_timeline(frames.filter("session_id = 1"), dets)).collect()
+    timeline = detections.frame_timeline(frames.filter("session_id = 1"), dets)
+    aligned = detections.snapshots(timeline).collect()
     assert sorted((r.timestamp - base).seconds for r in aligned) == [6, 18, 24]
+    elapsed = detections.snapshots_elapsed(timeline).collect()
+    assert sorted((r.timestamp - base).seconds for r in elapsed) == [12, 24]
     rows = frames_with_boxes(frames, dets)
     for part in (1, 2):
         rows.filter(F.col("session_id") == part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
