@@ -172,3 +172,18 @@ def test_forecast_beats_a_zero_forecast_on_held_out_days(spark, sf001, scratch):
     zero_mae = {r.horizon: r.m for r in held.groupBy("horizon").agg(F.avg(F.abs("actual")).alias("m")).collect()}
     for h in range(1, 7):
         assert metrics[(h, "mae")].value < zero_mae[h]
+
+
+def test_elapsed_cadence_batch_equals_stream(spark, sf001, scratch):
+    from roadflow.operators import detections
+    from roadflow.streaming.capture import frames_with_boxes, live_snapshots
+
+    frames, dets = read_table(spark, sf001, "frames"), read_table(spark, sf001, "detections")
+    batch = detections.snapshots_elapsed(detections.frame_timeline(frames, dets))
+    frames_with_boxes(frames, dets).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(spark.read.parquet(f"{scratch}/in").schema).parquet(f"{scratch}/in")
+    sinks.run_available(live_snapshots(stream, cadence="elapsed"), sinks.append_batches(f"{scratch}/out"), f"{scratch}/cp", "append")
+    live = sinks.read_batches(spark, f"{scratch}/out", batch.schema)
+    keys = ["session_id", "window_start", "timestamp", "car", "person", "fps"]
+    assert batch.count() == live.count() > 0
+    assert batch.select(keys).exceptAll(live.select(keys)).count() == 0
