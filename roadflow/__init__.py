@@ -13,7 +13,8 @@ Modules:
 - ``functions``: column expressions shared by the operators.
 - ``operators``: DataFrame-in, DataFrame-out building blocks.
 - ``streaming``: Structured Streaming jobs.
-- ``plans``: jobs that bind a folder of tables to the operators.
+- ``plans``: jobs that bind a folder of tables to the operators; run any of them
+  with ``python -m roadflow <job> <tables_dir>``.
 """
 
 __version__ = "0.1.0"
