@@ -21,6 +21,7 @@ from roadflow.functions.columns import ntz, parse_instant
 from roadflow.operators import reports
 from roadflow.plans.reports import REPORT_AS_OF
 from roadflow.plans.workspace import run_dir
+from roadflow.schemas import LOG_FIELDS
 from roadflow.sources import events as ev
 from roadflow.sources.tables import read_table, stream_table
 from roadflow.streaming import relay, sinks, traffic
@@ -97,16 +98,23 @@ def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{out}/rows", rows.schema)
 
 
-def event_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the topic from the earliest offset; bad messages go to quarantine and
-    replayed rows are dropped."""
-    out = run_dir(spark, "event_consume")
-    messages = stream_table(spark, tables_dir, "traffic_events")
-    bad = ev.quarantine(messages)
-    sinks.run_available(bad, sinks.append_batches(f"{out}/quarantine"), f"{out}/checkpoint_quarantine", "append")
-    rows = traffic.decoded_stream(messages).drop("event_time")
-    sinks.run_available(rows, sinks.append_batches(f"{out}/rows"), f"{out}/checkpoint_rows", "append")
-    return sinks.read_batches(spark, f"{out}/rows", rows.schema)
+def event_consume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the topic from the earliest offset in one pass: bad messages go to
+    ``quarantine`` and replayed rows are dropped; returns the stored ``rows``."""
+    out = run_dir(spark, "event_consume", out_dir)
+    decoded = traffic.decoded_messages_stream(stream_table(spark, tables_dir, "traffic_events"))
+    quarantine_cols = ["kafka_partition", "kafka_offset", "kafka_ts", "payload"]
+
+    def emit(df: DataFrame, batch_id) -> None:
+        df = df.persist()
+        try:
+            sinks.write_batch(df.filter(~F.col("bad")).select(*LOG_FIELDS), f"{out}/rows", batch_id)
+            sinks.write_batch(df.filter(F.col("bad")).select(*quarantine_cols), f"{out}/quarantine", batch_id)
+        finally:
+            df.unpersist()
+
+    sinks.run_available(decoded, emit, f"{out}/checkpoint", "append")
+    return sinks.read_batches(spark, f"{out}/rows", decoded.select(*LOG_FIELDS).schema)
 
 
 def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.columns import class_sums, congestion_level, vehicles, zero_if_null
 from roadflow.operators.joins import lookup_join
 from roadflow.schemas import LOG_FIELDS
-from roadflow.sources.events import event_time, good_rows, wall_clock
+from roadflow.sources.events import decode_messages, event_time, good_rows, wall_clock
 
 LATENESS = "6 hours"
 
@@ -25,6 +25,21 @@ def decoded_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return rows.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(list(LOG_FIELDS))
 
 
+def decoded_messages_stream(messages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Every message once, decoded, for a single pass that writes both the good rows
+    and the quarantine: good messages are deduplicated on their nine fields within
+    ``lateness`` (event time is the payload time), bad ones are all kept (event time is
+    the broker time)."""
+    d = decode_messages(messages)
+    nine = F.to_json(F.struct(*[F.col(c) for c in LOG_FIELDS]), {"ignoreNullFields": "false"})
+    key = F.when(
+        F.col("bad"), F.concat(F.lit("bad:"), F.col("kafka_partition").cast("string"), F.lit(":"), F.col("kafka_offset").cast("string"))
+    ).otherwise(nine)
+    when = F.when(F.col("bad"), F.col("kafka_ts")).otherwise(F.col("timestamp"))
+    keyed = d.withColumn("_dkey", key).withColumn("event_time", event_time(when))
+    return keyed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["_dkey"]).drop("_dkey")
+
+
 def _windowed(rows: DataFrame, duration: str, slide: str | None, aggs) -> DataFrame:
     w = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
     g = rows.filter(F.col("camera_id").isNotNull()).groupBy("camera_id", w.alias("w")).agg(*aggs)

@@ -187,3 +187,14 @@ def test_elapsed_cadence_batch_equals_stream(spark, sf001, scratch):
     keys = ["session_id", "window_start", "timestamp", "car", "person", "fps"]
     assert batch.count() == live.count() > 0
     assert batch.select(keys).exceptAll(live.select(keys)).count() == 0
+
+
+def test_consumer_quarantines_every_bad_message_once(spark, odd, scratch):
+    from roadflow.plans import streams
+
+    rows = streams.event_consume(spark, odd, scratch)
+    messages = read_table(spark, odd, "traffic_events")
+    bad = spark.read.parquet(f"{scratch}/quarantine").select("kafka_partition", "kafka_offset")
+    want = events.quarantine(messages).select("kafka_partition", "kafka_offset")
+    assert rows_of_spark(bad) == rows_of_spark(want) and bad.count() > 0
+    assert rows_of_spark(rows) == rows_of_spark(events.consume(messages))
