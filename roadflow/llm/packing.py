@@ -194,8 +194,8 @@ def pack_documents(
 
         names = [c.split()[0] for c in PIECE_SCHEMA.split(", ")]
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 prompts = part.column(2).to_pylist() if loss_from else [None] * part.num_rows
                 for doc, ids, prompt in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), prompts, strict=True):
                     ids += end
