@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import block_names, packing
+from roadflow.llm import block_names, factorization, nb_svm, packing, page_templates, pair_tree_bpe
 from roadflow.llm.storage import read_corpus
 
 
@@ -28,3 +28,25 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of at most 4096, one row per piece."""
     docs = read_corpus(spark, tables_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).drop("ids")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality; from 0.3 on it counts as good."""
+    docs, labels = (read_corpus(spark, tables_dir, t) for t in ("documents", "labels"))
+    return nb_svm.score_quality(docs, labels).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; from 0.5 on it counts as toxic."""
+    docs, labels = (read_corpus(spark, tables_dir, t) for t in ("documents", "labels"))
+    return factorization.score_toxicity(docs, labels).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def subword_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text decoded from them."""
+    return pair_tree_bpe.round_trip_digests(read_corpus(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_templates.extract_articles(read_corpus(spark, tables_dir, "pages"))
