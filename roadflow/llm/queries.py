@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import block_names, factorization, nb_svm, packing, page_templates, pair_tree_bpe
+from roadflow.llm import block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe
 from roadflow.llm.storage import read_corpus
 
 
@@ -50,3 +50,8 @@ def subword_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_templates.extract_articles(read_corpus(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    return kmeans_tree.search(read_corpus(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
