@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe
+from roadflow.llm import block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases
 from roadflow.llm.storage import read_corpus
 
 
@@ -55,3 +55,9 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all others."""
     return kmeans_tree.search(read_corpus(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_phrases.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
