@@ -27,6 +27,8 @@ from roadflow.llm.word_hashes import Runs, WordHashes
 PHRASE = 8
 #: A block ends at this many characters of text (a longer document has one of its own).
 BLOCK_CHARS = 6_000_000
+#: Characters that stand for a word in an automaton.
+_LETTERS = 5
 _LAST = np.iinfo(np.int64).max
 
 
@@ -116,6 +118,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     start with an underscore are reserved.
     """
     blocks = document_blocks(docs, key, text)
+    # A block means seconds of work, so few of them should meet in one task.
+    spread = blocks.repartition(max(1, blocks.count()), "block")
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, runs = WordHashes(), Runs(PHRASE)
@@ -149,7 +153,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
             yield _batch(first=values.view(np.int64), second=again.view(np.int64), block=np.full(len(values), block), low=low, high=high)
 
     windows = written(
-        blocks.join(confirmed, "block").select("block", "payload", "phrases").mapInArrow(locate, "first bigint, second bigint, block bigint, low bigint, high bigint"),
+        spread.join(confirmed, "block").select("block", "payload", "phrases").mapInArrow(locate, "first bigint, second bigint, block bigint, low bigint, high bigint"),
         "windows",
     )
     earliest = windows.groupBy("first", "second").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").drop("most")
@@ -188,7 +192,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 table = table.append_column(name, column)
             yield from table.to_batches(max_chunksize=2000)
 
-    out = blocks.join(repeats, "block", "left").select("block", "payload", "windows", "least").mapInArrow(remove, schema)
+    out = spread.join(repeats, "block", "left").select("block", "payload", "windows", "least").mapInArrow(remove, schema)
     return out.select(*docs.columns, "n_words", "n_removed")
 
 
@@ -202,17 +206,25 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns.values()], list(columns))
 
 
+def _letters(words: np.ndarray) -> str:
+    """Each word as ``_LETTERS`` characters of 4 bits. Every place has an alphabet of its
+    own, so that phrases match at whole words only and no node has many children."""
+    shifts = np.arange(44, 44 + 4 * _LETTERS, 4, dtype=np.uint64)
+    digits = (words[:, None] >> shifts) & np.uint64(15)
+    return (digits + np.arange(_LETTERS, dtype=np.uint64) * np.uint64(16) + np.uint64(256)).astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _automaton(documents: list, confirmed: np.ndarray, runs: Runs, window: int) -> ahocorasick.Automaton:
-    """Compiled from the confirmed phrases, spelt as they stand in this block. Its letters
-    are 32-bit word codes, so a hit may be a chance one; windows are compared in full."""
-    automaton, missing = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE), set(confirmed.tolist())
+    """Compiled from the confirmed phrases, spelt as they stand in this block. Words may
+    share a letter, so a hit may be a chance one; windows are compared in full later."""
+    automaton, missing = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), set(confirmed.tolist())
     for _, _, words in documents:
         grams = runs.of(words)
         places = chosen_phrases(grams, window - PHRASE + 1)
         for at, phrase in zip(places.tolist(), grams[places].tolist(), strict=True):
             if phrase in missing:
                 missing.discard(phrase)
-                automaton.add_word(tuple((words[at : at + PHRASE] >> np.uint64(32)).tolist()))
+                automaton.add_word(_letters(words[at : at + PHRASE]))
     automaton.make_automaton()
     return automaton
 
@@ -221,7 +233,8 @@ def _window_starts(automaton: ahocorasick.Automaton, words: np.ndarray, window:
     """Starts of the windows that hold a confirmed phrase."""
     if not len(words) or not len(automaton):
         return np.empty(0, np.int64)
-    ends = np.array([end for end, _ in automaton.iter(tuple((words >> np.uint64(32)).tolist()))], np.int64)
+    ends = np.array([end for end, _ in automaton.iter(_letters(words))], np.int64)
+    ends //= _LETTERS
     change = np.zeros(len(words) + 2, np.int64)
     np.add.at(change, np.maximum(ends - window + 1, 0), 1)
     np.add.at(change, ends - PHRASE + 2, -1)
