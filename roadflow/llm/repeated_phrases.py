@@ -13,6 +13,7 @@ costs one phrase in each block.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -22,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.llm.storage import written
-from roadflow.llm.word_hashes import Runs, WordHashes
+from roadflow.llm.word_hashes import Spans, WordHashes
 
 PHRASE = 8
 #: A block ends at this many characters of text (a longer document has one of its own).
 BLOCK_CHARS = 6_000_000
 #: Characters that stand for a word in an automaton.
-_LETTERS = 5
+_LETTERS = 8
 _LAST = np.iinfo(np.int64).max
 
 
@@ -41,6 +42,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
+def phrase_hashes(words: np.ndarray, spans: Spans) -> np.ndarray:
+    """A hash for each phrase of the text; its two lowest bits are free."""
+    return spans.runs(words, PHRASE) & ~np.uint64(3)
+
+
 def chosen_phrases(phrases: np.ndarray, width: int) -> np.ndarray:
     """Positions of the smallest hash among every ``width`` neighbours, ties included."""
     if len(phrases) < width:
@@ -53,27 +59,27 @@ def chosen_phrases(phrases: np.ndarray, width: int) -> np.ndarray:
 class _Block:
     """Documents of one block, their words hashed."""
 
-    def __init__(self, payload: bytes, window: int, hashes: WordHashes):
+    def __init__(self, payload: bytes, hashes: WordHashes):
         self.table = pa.ipc.open_stream(payload).read_all()
         self.keys = [_LAST if k is None else k for k in self.table.column("_key").to_pylist()]
-        self.window, self._hashes = window, hashes
+        self._hashes = hashes
 
-    def documents(self) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    def documents(self) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """Key, text and hashed words of each document."""
         for key, text in zip(self.keys, self.table.column("_text").to_pylist(), strict=True):
-            words = self._hashes.words(text)
-            yield key, words, self._hashes.of(words) if len(words) >= self.window else np.empty(0, np.uint64)
+            raw = (text or "").encode()
+            yield key, raw, self._hashes.of(raw)
 
 
-def _spans(found: list[np.ndarray], keys: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct values with a place where each occurs, its smallest and its largest key."""
-    values = np.concatenate(found) if found else np.empty(0, np.uint64)
-    owner = np.repeat(np.array(keys, np.int64), [len(f) for f in found]) if found else np.empty(0, np.int64)
-    order = np.argsort(values, kind="stable")
+def _ranges(found: list[np.ndarray], keys: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values, each with the smallest and largest key of the documents that have it."""
+    if not any(map(len, found)):
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    values, owner = np.concatenate(found), np.repeat(np.array(keys, np.int64), [len(f) for f in found])
+    order = np.argsort(values)
     values, owner = values[order], owner[order]
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
-    if not len(values):
-        return values, first, owner, owner
-    return values[first], order[first], np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
 
 
 def document_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -122,70 +128,75 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     spread = blocks.repartition(max(1, blocks.count()), "block")
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, runs = WordHashes(), Runs(PHRASE)
+        hashes, spans = WordHashes(), Spans()
         for block, payload in _rows(batches):
             found, keys = [], []
-            for k, _, words in _Block(payload, window, hashes).documents():
-                grams = runs.of(words)
+            for k, _, words in _Block(payload, hashes).documents():
+                grams = phrase_hashes(words, spans)
                 found.append(np.unique(grams[chosen_phrases(grams, window - PHRASE + 1)]))
                 keys.append(k)
-            values, _, low, high = _spans(found, keys)
+            values, low, high = _ranges(found, keys)
             yield _batch(phrase=values.view(np.int64), block=np.full(len(values), block), low=low, high=high)
 
     postings = written(blocks.mapInArrow(phrases, "phrase bigint, block bigint, low bigint, high bigint"), "phrases")
     shared = postings.groupBy("phrase").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
-    confirmed = postings.join(shared, "phrase").groupBy("block").agg(F.collect_list("phrase").alias("phrases"))
+    confirmed = postings.join(shared, "phrase").groupBy("block").agg(*(F.collect_list(c).alias(c) for c in ("phrase", "least", "most")))
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, short, long, check = WordHashes(), Runs(PHRASE), Runs(window), Runs(window, 0xD6E8FEB86659FD93)
-        for block, payload, listed in _rows(batches):
-            documents = list(_Block(payload, window, hashes).documents())
-            automaton = _automaton(documents, np.sort(np.array(listed, np.int64).view(np.uint64)), short, window)
-            found, second, keys = [], [], []
-            for k, _, words in documents:
-                starts = _window_starts(automaton, words, window)
-                if len(starts):
-                    found.append(long.of(words)[starts])
-                    second.append(check.of(words)[starts])
+        hashes, spans = WordHashes(), Spans()
+        for block, payload, listed, least, most in _rows(batches):
+            documents = [(k, words) for k, _, words in _Block(payload, hashes).documents() if len(words) >= window]
+            automaton = _automaton(documents, dict(zip(listed.view(np.uint64).tolist(), zip(least.tolist(), most.tolist(), strict=True), strict=True)), spans, window)
+            earlier, later, keys = [], [], []
+            for k, words in documents:
+                as_source, as_copy = _window_starts(automaton, k, words, spans, window)
+                if len(as_source) or len(as_copy):
+                    runs = spans.runs(words, window)
+                    earlier.append(runs[as_source])
+                    later.append(runs[as_copy])
                     keys.append(k)
-            values, place, low, high = _spans(found, keys)
-            again = np.concatenate(second)[place] if second else values
-            yield _batch(first=values.view(np.int64), second=again.view(np.int64), block=np.full(len(values), block), low=low, high=high)
+            for role, found in enumerate((earlier, later)):
+                values, low, high = _ranges(found, keys)
+                yield _batch(window=values.view(np.int64), block=np.full(len(values), block), role=np.full(len(values), role), key=high if role else low)
 
     windows = written(
-        spread.join(confirmed, "block").select("block", "payload", "phrases").mapInArrow(locate, "first bigint, second bigint, block bigint, low bigint, high bigint"),
+        spread.join(confirmed, "block").select("block", "payload", "phrase", "least", "most").mapInArrow(locate, "window bigint, block bigint, role bigint, key bigint"),
         "windows",
     )
-    earliest = windows.groupBy("first", "second").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").drop("most")
+    earliest = windows.where("role = 0").groupBy("window").agg(F.min("key").alias("least"))
     repeats = (
-        windows.join(earliest, ["first", "second"])
-        .where("least < high")
+        windows.where("role = 1")
+        .select("window", "block", "key")
+        .join(earliest, "window")
+        .where("least < key")
         .groupBy("block")
-        .agg(F.collect_list("first").alias("windows"), F.collect_list("least").alias("least"))
+        .agg(F.collect_list("window").alias("windows"), F.collect_list("least").alias("least"))
     )
     fields = [f for f in docs.schema.fields if f.name != text]
     schema = StructType(fields).add(text, "string").add("n_words", "long").add("n_removed", "long")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, long = WordHashes(), Runs(window)
+        hashes, spans = WordHashes(), Spans()
         for _, payload, listed, least in _rows(batches):
             none = np.empty(0, np.int64)
             values, earlier = (none if x is None else np.array(x, np.int64) for x in (listed, least))
             values = values.view(np.uint64)
             order = np.argsort(values)
             values, earlier = values[order], earlier[order]
-            block = _Block(payload, window, hashes)
+            block = _Block(payload, hashes)
             texts, counts, gone = [], [], []
-            for (k, words, codes), original in zip(block.documents(), block.table.column("_text").to_pylist(), strict=True):
-                drop = np.zeros(0, bool)
-                if len(values) and len(codes):
-                    own = long.of(codes)
+            for (k, raw, codes), original in zip(block.documents(), block.table.column("_text").to_pylist(), strict=True):
+                removed = 0
+                if len(values) and len(codes) >= window:
+                    own = spans.runs(codes, window)
                     at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-                    drop = _covered(np.flatnonzero((values[at] == own) & (earlier[at] < k)), window, len(words))
-                removed = int(drop.sum())
-                kept = [w for w, d in zip(words, drop.tolist(), strict=True) if not d] if removed else words
-                texts.append(original if keep_layout and not removed else b" ".join(kept).decode("utf-8", "surrogatepass"))
-                counts.append(len(words))
+                    drop = _covered(np.flatnonzero((values[at] == own) & (earlier[at] < k)), window, len(codes))
+                    removed = int(drop.sum())
+                kept = raw.split()
+                if removed:
+                    kept = list(compress(kept, (~drop).tolist()))
+                texts.append(original if keep_layout and not removed else b" ".join(kept).decode())
+                counts.append(len(codes))
                 gone.append(removed)
             table = block.table.drop_columns(["_key", "_text", "_chars"])
             for name, column in ((text, pa.array(texts, pa.string())), ("n_words", pa.array(counts, pa.int64())), ("n_removed", pa.array(gone, pa.int64()))):
@@ -209,36 +220,39 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 def _letters(words: np.ndarray) -> str:
     """Each word as ``_LETTERS`` characters of 4 bits. Every place has an alphabet of its
     own, so that phrases match at whole words only and no node has many children."""
-    shifts = np.arange(44, 44 + 4 * _LETTERS, 4, dtype=np.uint64)
+    shifts = np.arange(0, 4 * _LETTERS, 4, dtype=np.uint64)
     digits = (words[:, None] >> shifts) & np.uint64(15)
     return (digits + np.arange(_LETTERS, dtype=np.uint64) * np.uint64(16) + np.uint64(256)).astype("<u4").tobytes().decode("utf-32-le")
 
 
-def _automaton(documents: list, confirmed: np.ndarray, runs: Runs, window: int) -> ahocorasick.Automaton:
-    """Compiled from the confirmed phrases, spelt as they stand in this block. Words may
-    share a letter, so a hit may be a chance one; windows are compared in full later."""
-    automaton, missing = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), set(confirmed.tolist())
-    for _, _, words in documents:
-        grams = runs.of(words)
+def _automaton(documents: list[tuple[int, np.ndarray]], confirmed: dict[int, tuple[int, int]], spans: Spans, window: int) -> ahocorasick.Automaton:
+    """Compiled from the confirmed phrases, spelt as they stand in this block; a hit gives
+    the smallest and largest key that have the phrase. Words are
+    spelt with 32 bits of their hashes."""
+    automaton = ahocorasick.Automaton()
+    for _, words in documents:
+        grams = phrase_hashes(words, spans)
         places = chosen_phrases(grams, window - PHRASE + 1)
         for at, phrase in zip(places.tolist(), grams[places].tolist(), strict=True):
-            if phrase in missing:
-                missing.discard(phrase)
-                automaton.add_word(_letters(words[at : at + PHRASE]))
+            if found := confirmed.pop(phrase, None):
+                automaton.add_word(_letters(words[at : at + PHRASE]), found)
     automaton.make_automaton()
     return automaton
 
 
-def _window_starts(automaton: ahocorasick.Automaton, words: np.ndarray, window: int) -> np.ndarray:
-    """Starts of the windows that hold a confirmed phrase."""
-    if not len(words) or not len(automaton):
-        return np.empty(0, np.int64)
-    ends = np.array([end for end, _ in automaton.iter(_letters(words))], np.int64)
-    ends //= _LETTERS
-    change = np.zeros(len(words) + 2, np.int64)
-    np.add.at(change, np.maximum(ends - window + 1, 0), 1)
-    np.add.at(change, ends - PHRASE + 2, -1)
-    return np.flatnonzero(np.cumsum(change)[: len(words) - window + 1] > 0)
+def _window_starts(automaton: ahocorasick.Automaton, key: int, words: np.ndarray, spans: Spans, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the windows that a larger key may repeat, and of those that may repeat a
+    smaller one. Equal windows choose the same phrase, so the phrase that a window chooses
+    has to be confirmed for a key on that side."""
+    hits = list(automaton.iter(_letters(words))) if len(automaton) else []
+    if not hits:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    starts = np.array([end for end, _ in hits]) // _LETTERS - PHRASE + 1
+    least, most = np.array([found for _, found in hits]).T
+    marks = np.full(len(words) - PHRASE + 1, 3, np.uint64)  # 1: no larger key has it, 2: no smaller one
+    marks[starts] = (most <= key) + 2 * (least >= key)
+    chosen = _sliding(phrase_hashes(words, spans) | marks, window - PHRASE + 1, np.minimum)
+    return np.flatnonzero(chosen & np.uint64(1) == 0), np.flatnonzero(chosen & np.uint64(2) == 0)
 
 
 def _covered(starts: np.ndarray, window: int, words: int) -> np.ndarray:

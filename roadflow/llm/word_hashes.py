@@ -1,13 +1,12 @@
-"""Words of a text as 64-bit hashes, and hashes of runs of words."""
+"""64-bit hashes of the words of a text and of runs of words, without a loop over words."""
 
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
-from roadflow.llm.labelled import WordCodes
-
-_ODD = 0x9E3779B97F4A7C15
+_BASE = 0x9E3779B97F4A7C15
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -17,41 +16,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes:
-    """Words are what stands between ASCII white space (space, tab, line feed and the three
-    after it). ``fold`` lower-cases A to Z first."""
-
-    def __init__(self, fold: bool = False):
-        self._fold = fold
-        self._codes = WordCodes(lambda w: xxhash.xxh3_64_intdigest(w) - (1 << 63))
+class Spans:
+    """Hashes of stretches of a sequence of numbers, each from its sum of powers."""
 
-    def words(self, text: str | None) -> list[bytes]:
-        raw = (text or "").encode("utf-8", "surrogatepass")
-        return (raw.lower() if self._fold else raw).split()
+    def __init__(self, base: int = _BASE):
+        self._bases = (base, pow(base, -1, 1 << 64))
+        self._powers = [np.ones(1, np.uint64)] * 2
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return self._codes.of(words).view(np.uint64)
+    def of(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if len(values) >= len(self._powers[0]):
+            for i, base in enumerate(self._bases):
+                powers = np.full(2 * len(values) + 4096, base, np.uint64)
+                powers[0] = 1
+                self._powers[i] = np.multiply.accumulate(powers)
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self._powers[0][: len(values)], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * self._powers[1][starts])
 
+    def runs(self, values: np.ndarray, length: int) -> np.ndarray:
+        """Every ``length`` consecutive values."""
+        starts = np.arange(max(0, len(values) - length + 1))
+        return self.of(values, starts, starts + length)
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
 
+class WordHashes:
+    """Words are what stands between ASCII white space (space, tab, line feed and the three
+    after it); ``bytes.split`` separates the same ones."""
 
-class Runs:
-    """Hashes of every run of ``length`` consecutive words."""
-
-    def __init__(self, length: int, base: int = _ODD):
-        self.length, self._base, self._back = length, base, pow(base, -1, 1 << 64)
-        self._ready = (_powers(base, 4096), _powers(self._back, 4096))
+    def __init__(self):
+        self._spans = Spans()
 
-    def of(self, words: np.ndarray) -> np.ndarray:
-        n = len(words) - self.length + 1
-        if n <= 0:
-            return np.empty(0, np.uint64)
-        if len(words) > len(self._ready[0]):
-            self._ready = tuple(_powers(b, 2 * len(words)) for b in (self._base, self._back))
-        sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words * self._ready[0][: len(words)], out=sums[1:])
-        return mix((sums[self.length :] - sums[:n]) * self._ready[1][:n])
+    def of(self, text: bytes) -> np.ndarray:
+        raw = np.frombuffer(text, np.uint8)
+        edge = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
+        return self._spans.of(raw + np.uint64(1), edge[::2], edge[1::2])
