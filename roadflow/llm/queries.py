@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases
+from roadflow.llm import block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, signature_trees
 from roadflow.llm.storage import read_corpus
 
 
@@ -61,3 +61,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without passages of 50 words that an earlier one has."""
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_phrases.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents joined by 85 % equal shingles of four words, directly or through others."""
+    return signature_trees.similar_documents(read_corpus(spark, tables_dir, "documents"))
