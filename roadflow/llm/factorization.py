@@ -117,12 +117,14 @@ def score_toxicity(
     folds: int = 5,
     held_out: int = 0,
     max_training_rows: int = 20_000,
+    keep_columns: bool = False,
 ) -> DataFrame:
     """``key``, ``held_out`` and ``score`` (probability of label 1) for each row of ``docs``.
 
     The machine is fitted on at most ``max_training_rows`` labelled documents outside the
     held-out fold and scores every text whole, from its words alone. A null text counts as
-    empty. Repeated rows get equal scores; an empty table gives no rows.
+    empty. Repeated rows get equal scores; an empty table gives no rows. ``keep_columns``
+    returns all other columns too.
     """
 
     def extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,11 +137,11 @@ def score_toxicity(
     model = fit([np.frombuffer(t, np.int32) for t in found.terms], found.label.to_numpy(int))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = Terms()
-        for frame in frames:
-            frame["score"] = [shared.value.probability(terms.of(t)) for t in frame.pop("text")]
-            yield frame
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        found = Terms()
+        for batch in texts:
+            yield pd.Series([shared.value.probability(found.of(t)) for t in batch], dtype="float64")
 
-    rows = docs.select(docs[key].cast("long").alias("key"), (fold(key, folds) == held_out).alias("held_out"), docs[text].alias("text"))
-    return rows.mapInPandas(score, "key bigint, held_out boolean, score double").withColumnRenamed("key", key)
+    kept = docs.columns if keep_columns else [key]
+    return docs.select(*kept, (fold(key, folds) == held_out).alias("held_out"), score(text).alias("score"))

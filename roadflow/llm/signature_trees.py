@@ -29,7 +29,7 @@ MAX_FREQUENT = 100_000
 _FREQUENT = 64
 #: Larger families are compared part by part.
 FAMILY_PART = 1500
-_WORDS64, _LEAF = 16, 16
+_WORDS64, _LEAF, _FAN_OUT = 8, 64, 4
 
 
 class NgramSets:
@@ -58,74 +58,111 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list, list,
 
 
 def _batch(**columns: Iterable) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns.values()], list(columns))
-
-
-class Family:
-    """Finds links in a family of sets: enough of them to connect all that belong together."""
-
-    def __init__(self, sets: list[np.ndarray], share: int):
-        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-        self._order, self._share = order, share
-        self._size = np.array([len(sets[i]) for i in order])
-        flat = np.concatenate([sets[i] for i in order])
-        self._ids = np.unique(flat, return_inverse=True)[1]
-        self._start = np.concatenate([[0], np.cumsum(self._size)])
-        self._mark = np.zeros(int(self._ids.max()) + 1, np.int64)
-        bit = flat % np.uint64(64 * _WORDS64)
-        self._bits = np.zeros((len(sets), _WORDS64), np.uint64)
-        np.bitwise_or.at(self._bits, (np.repeat(np.arange(len(sets)), self._size), (bit >> np.uint64(6)).astype(int)), np.uint64(1) << (bit & np.uint64(63)))
-        self._root = np.arange(len(sets))
-
-    def _possible(self, a: tuple, b: tuple) -> np.ndarray:
-        """Whether sets under two nodes can overlap enough. Each node: bitmap, smallest and
-        largest size, fewest bits of a set. A bit that the other side lacks costs an n-gram."""
-        common = np.bitwise_count(a[0] & b[0]).sum(-1).astype(int)
-        overlap = np.minimum(a[2] - np.maximum(0, a[3] - common), b[2] - np.maximum(0, b[3] - common))
-        union = np.maximum(a[1] + b[1] - overlap, np.maximum(a[1], b[1]))
-        return 100 * overlap >= self._share * union
-
-    def links(self) -> list[tuple[int, int]]:
-        """Pairs of positions in the given list."""
-        count = np.bitwise_count(self._bits).sum(1).astype(int)
-        levels = [(self._bits, self._size, self._size, count)]
-        width = _LEAF
-        while len(levels[-1][0]) > 1:
-            bits, low, high, few = levels[-1]
-            at = np.arange(0, len(bits), width)
-            levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.minimum.reduceat(few, at)))
-            width = 4
-        found: list[tuple[int, int]] = []
-        todo = [(len(levels) - 1, 0, 0)]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == "bits" else pa.int64()) for k, c in columns.items()], list(columns))
+
+
+def bitmap(found: np.ndarray, words: int = _WORDS64) -> np.ndarray:
+    """A bit for each n-gram, chosen by its hash; several may share one."""
+    bits = np.zeros(64 * words, np.uint8)
+    bits[(found % np.uint64(64 * words)).astype(int)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
+def possible(a: tuple, b: tuple, share: int) -> np.ndarray:
+    """Whether sets under two nodes can overlap enough. Each node: bitmap, smallest and
+    largest size, fewest bits of a set. A bit that the other side lacks costs an n-gram."""
+    common = np.bitwise_count(a[0] & b[0]).sum(-1).astype(int)
+    overlap = np.minimum(a[2] - np.maximum(0, a[3] - common), b[2] - np.maximum(0, b[3] - common))
+    union = np.maximum(a[1] + b[1] - overlap, np.maximum(a[1], b[1]))
+    return 100 * overlap >= share * union
+
+
+class SignatureTree:
+    """Finds pairs of sets that may link, until all that can be connected are."""
+
+    def __init__(self, bits: np.ndarray, sizes: np.ndarray, share: int):
+        self.order, self.share = np.argsort(sizes, kind="stable"), share
+        bits, sizes = bits[self.order], sizes[self.order]
+        self._levels = [(bits, sizes, sizes, np.bitwise_count(bits).sum(1).astype(int))]
+        while len(self._levels) == 1 or len(self._levels[-1][0]) > 1:
+            bits, low, high, few = self._levels[-1]
+            at = np.arange(0, len(bits), _FAN_OUT if len(self._levels) > 1 else _LEAF)
+            self._levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.minimum.reduceat(few, at)))
+
+    def links(self, linked=lambda x, y: True) -> list[tuple[int, int]]:
+        """Positions of pairs that ``linked`` confirms, without those that others connect."""
+        levels, root = self._levels, np.arange(len(self.order))
+        found, todo = [], [(len(levels) - 1, 0, 0)]
         while todo:
             level, i, j = todo.pop()
-            width = _LEAF if level == 1 else 4
-            if level <= 1:
-                last = len(self._size) if level else 1
-                for x in range(i * width, min((i + 1) * width, last)):
-                    self._compare(x, np.arange(max(x + 1, j * width), min((j + 1) * width, last)), levels[0], found)
-                continue
-            below = levels[level - 1]
+            below, width = levels[level - 1], _FAN_OUT if level > 1 else _LEAF
             left, right = (np.arange(k * width, min((k + 1) * width, len(below[0]))) for k in (i, j))
             a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
-            good = (a <= b) & self._possible(tuple(v[a] for v in below), tuple(v[b] for v in below))
-            todo += [(level - 1, int(x), int(y)) for x, y in zip(a[good], b[good], strict=True)]
+            useful = a <= b if level > 1 else (a < b) & (root[a] != root[b])
+            low, high = below[1], below[2]
+            useful &= 100 * np.minimum(high[a], high[b]) >= self.share * np.maximum(low[a], low[b])
+            a, b = a[useful], b[useful]
+            good = possible(tuple(v[a] for v in below), tuple(v[b] for v in below), self.share)
+            for x, y in zip(a[good].tolist(), b[good].tolist(), strict=True):
+                if level > 1:
+                    todo.append((level - 1, x, y))
+                elif root[x] != root[y] and linked(p := int(self.order[x]), q := int(self.order[y])):
+                    found.append((p, q))
+                    root[root == root[y]] = root[x]
         return found
 
-    def _compare(self, x: int, others: np.ndarray, sets: tuple, found: list[tuple[int, int]]) -> None:
-        others = others[self._root[others] != self._root[x]]
-        if len(others):
-            others = others[self._possible(tuple(v[x] for v in sets), tuple(v[others] for v in sets))]
-        if not len(others):
-            return
-        own = self._ids[self._start[x] : self._start[x + 1]]
-        self._mark[own] = 1
-        for y in others.tolist():
-            overlap = int(self._mark[self._ids[self._start[y] : self._start[y + 1]]].sum())
-            if 100 * overlap >= self._share * (self._size[x] + self._size[y] - overlap) and self._root[y] != self._root[x]:
-                found.append((self._order[x], self._order[y]))
-                self._root[self._root == self._root[y]] = self._root[x]
-        self._mark[own] = 0
+
+def exact_links(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
+    """Links that connect all sets that belong together, each compared in full."""
+    ids = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum([len(x) for x in sets])[:-1])
+    mark, marked = np.zeros(1 + max(int(x.max()) for x in ids), np.int64), [0]
+    mark[ids[0]] = 1
+
+    def linked(x: int, y: int) -> bool:
+        if marked[0] != x:
+            mark[ids[marked[0]]] = 0
+            mark[ids[x]] = 1
+            marked[0] = x
+        overlap = int(mark[ids[y]].sum())
+        return 100 * overlap >= share * (len(ids[x]) + len(ids[y]) - overlap)
+
+    words = max(_WORDS64, 1 << (max(map(len, sets)) // 16).bit_length())
+    return SignatureTree(np.stack([bitmap(x, words) for x in sets]), np.array(list(map(len, sets))), share).links(linked)
+
+
+def possible_links(frame: pd.DataFrame, share: int) -> pd.DataFrame:
+    """Pairs of rows with the same n-gram (and part) that may link, enough to connect them."""
+    frame = frame.sort_values(["gram", "i", "j"], kind="stable")
+    bits = np.frombuffer(b"".join(frame.bits), np.uint64).reshape(-1, _WORDS64)
+    sizes, nodes, count = frame["size"].to_numpy(), frame.node.to_numpy(), np.bitwise_count(bits).sum(1).astype(int)
+    key = frame[["gram", "i", "j"]].to_numpy()
+    edge = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(1)))
+    length = np.diff(np.append(edge, len(frame)))
+    small, found = np.repeat(length <= 8, length), []
+    group = np.repeat(np.arange(len(edge)), length)
+    for step in range(1, 8):
+        a = np.flatnonzero((group[step:] == group[:-step]) & small[step:])
+        sides = [(bits[x], sizes[x], sizes[x], count[x]) for x in (a, a + step)]
+        a = a[possible(*sides, share)]
+        found.append(np.stack([nodes[a], nodes[a + step]], axis=1))
+    for at, n in zip(edge[length > 8].tolist(), length[length > 8].tolist(), strict=True):
+        pairs = SignatureTree(bits[at : at + n], sizes[at : at + n], share).links()
+        found.append(nodes[at + np.array(pairs, int).reshape(-1, 2)])
+    pairs = np.sort(np.concatenate(found), axis=1)
+    return pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
+
+
+def _in_parts(rows: DataFrame, most: int) -> DataFrame:
+    """Groups of more than ``most`` rows in parts, so that each two parts meet once: adds
+    ``i`` and ``j``. Takes the group's size from ``total`` and its members from ``node``."""
+    parts = F.ceil(F.col("total") / most)
+    own = F.pmod(F.xxhash64("node"), parts)
+    return (
+        rows.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+        .drop("own", "other", "total")
+    )
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 4, share: int = 85) -> DataFrame:
@@ -144,15 +181,15 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for block, keys, texts, _ in _texts(batches):
             found = [sets.of(t) for t in texts]
             names = [sets.name(x) if len(x) else None for x in found]
-            yield _batch(kind=[0] * len(keys), value=keys, node=names, size=list(map(len, found)), block=[block] * len(keys))
+            yield _batch(kind=[0] * len(keys), value=keys, node=names, size=list(map(len, found)), block=[block] * len(keys), bits=[bitmap(x).tobytes() for x in found])
             distinct = {name: x for name, x in zip(names, found, strict=True) if name is not None}
             grams = np.sort(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]))
             first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
             times = np.diff(np.append(first, len(grams)))
             often = first[times >= 4]
-            yield _batch(kind=np.ones(len(often)), value=grams[often].view(np.int64), node=times[times >= 4], size=np.zeros(len(often)), block=np.full(len(often), block))
+            yield _batch(kind=np.ones(len(often)), value=grams[often].view(np.int64), node=times[times >= 4], size=np.zeros(len(often)), block=np.full(len(often), block), bits=[None] * len(often))
 
-    facts = written(blocks.mapInArrow(describe, "kind bigint, value bigint, node bigint, size bigint, block bigint"), "ngram-sets")
+    facts = written(blocks.mapInArrow(describe, "kind bigint, value bigint, node bigint, size bigint, block bigint, bits binary"), "ngram-sets")
     often = facts.where("kind = 1").groupBy("value").agg(F.sum("node").alias("times")).where(F.col("times") >= _FREQUENT)
     frequent = np.sort(np.array([r.value for r in often.orderBy(F.desc("times"), "value").limit(MAX_FREQUENT).collect()], np.int64).view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -172,46 +209,44 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 yield _batch(gram=np.concatenate(list(firsts.values())).view(np.int64), node=np.repeat(list(firsts), list(map(len, firsts.values()))))
 
     postings = written(blocks.mapInArrow(prefixes, "gram bigint, node bigint"), "ngram-prefixes")
-    meeting = postings.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("gram", "a")
-    families = connected_components(postings.join(meeting, "gram").select("a", F.col("node").alias("b")))
-
+    meeting = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("total"), F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
     documents = facts.where("kind = 0").drop("kind").withColumnRenamed("value", "key")
-    place = documents.where("node is not null").groupBy("node").agg(F.min("block").alias("block"))
-    sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / FAMILY_PART).alias("parts"))
-    wanted = place.join(families.join(sizes, "root"), "node").groupBy("block").agg(F.collect_list(F.struct("node", "root", "parts")).alias("wanted"))
+    sets = documents.where("node is not null").groupBy("node").agg(F.min("block").alias("block"), F.first("size").alias("size"), F.first("bits").alias("bits"))
+    near = written(_in_parts(postings.join(meeting.select("gram", "total"), "gram"), 4 * FAMILY_PART), "ngram-meetings")
+    buckets = near.count() // 30_000 + 1
+    near = near.join(sets.drop("block"), "node").withColumn("bucket", F.pmod(F.xxhash64("gram", "i", "j"), F.lit(buckets)))
+    maybe = near.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(lambda rows: possible_links(rows, share), "a bigint, b bigint")
+    families = connected_components(maybe)
+    sizes = families.groupBy("root").agg(F.count(F.lit(1)).alias("total"))
+    wanted = sets.join(families.join(sizes, "root"), "node").groupBy("block").agg(F.collect_list(F.struct("node", "root", "total")).alias("wanted"))
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = NgramSets(n)
         for _, _, texts, listed in _texts(batches):
-            open_ = {w["node"]: (w["root"], w["parts"]) for w in listed}
+            open_ = {w["node"]: (w["root"], w["total"]) for w in listed}
             rows = []
             for text in texts:
                 found = sets.of(text)
                 if len(found) and (to := open_.pop(name := sets.name(found), None)):
                     rows.append((*to, name, found.tobytes()))
             for at in range(0, len(rows), 1000):
-                root, parts, node, grams = zip(*rows[at : at + 1000], strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(root), pa.array(parts), pa.array(node), pa.array(grams, pa.binary())], ["root", "parts", "node", "grams"])
+                root, total, node, grams = zip(*rows[at : at + 1000], strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(root), pa.array(total), pa.array(node), pa.array(grams, pa.binary())], ["root", "total", "node", "grams"])
 
     spread = blocks.repartition(max(1, blocks.count()), "block").join(wanted, "block").select("block", "payload", "wanted")
-    own = F.pmod(F.xxhash64("node"), "parts")
-    members = (
-        spread.mapInArrow(gather, "root bigint, parts bigint, node bigint, grams binary")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "grams")
-    )
+    members = _in_parts(spread.mapInArrow(gather, "root bigint, total bigint, node bigint, grams binary"), FAMILY_PART)
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, rows in frame.groupby(["root", "i", "j"], sort=False):
             nodes = rows.node.to_numpy()
             if len(nodes) > 1:
-                found += [(nodes[a], nodes[b]) for a, b in Family([np.frombuffer(g, np.uint64) for g in rows.grams], share).links()]
+                found += [(nodes[a], nodes[b]) for a, b in exact_links([np.frombuffer(g, np.uint64) for g in rows.grams], share)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    buckets = max(1, families.count() // FAMILY_PART)
-    links = members.groupBy(F.pmod(F.xxhash64("root", "i", "j"), F.lit(buckets)).alias("bucket")).applyInPandas(link, "a bigint, b bigint")
+    buckets = families.count() // 500 + 1
+    members = members.withColumn("bucket", F.pmod(F.xxhash64("root", "i", "j"), F.lit(buckets))).repartition(buckets, "bucket")
+    links = members.groupBy("bucket").applyInPandas(link, "a bigint, b bigint")
     joined = connected_components(links)
     roots = documents.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = roots.where("root is not null").groupBy("root").agg(F.min("key").alias("component_id"))
