@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, signature_trees
+from roadflow.llm import attention_lm, block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, signature_trees
 from roadflow.llm.storage import read_corpus
 
 
@@ -66,3 +66,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents joined by 85 % equal shingles of four words, directly or through others."""
     return signature_trees.similar_documents(read_corpus(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is, by word frequencies and by an attention model."""
+    return attention_lm.score_documents(read_corpus(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))

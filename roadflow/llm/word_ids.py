@@ -54,6 +54,7 @@ class WordIds:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.size = self._tokenizer.get_vocab_size()
         self._max_words = max_words
         self._known: dict[str, bytes] = {"": b""}
         (self._break_id,) = self._ids(_BREAK)
