@@ -49,9 +49,11 @@ class Model:
         share /= share.sum(-1, keepdims=True)
         mixed = share @ v
         hidden = x[:, half:] + mixed @ w["o"]
-        out = hidden @ w["out"] + w["bias"]
-        out -= out.max(-1, keepdims=True)
+        out = hidden.reshape(-1, hidden.shape[2]) @ w["out"]
+        out += w["bias"]
+        np.clip(out, -60, 60, out=out)  # so that exponentials stay finite without a maximum
         out -= np.log(np.exp(out).sum(-1, keepdims=True))
+        out = out.reshape(*hidden.shape[:2], -1)
         return out, {"x": x, "q": q, "k": k, "v": v, "share": share, "mixed": mixed, "hidden": hidden}
 
     def gradients(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
@@ -91,7 +93,7 @@ def windows(ids: np.ndarray, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([halves[:-1], halves[1:]], axis=1), after
 
 
-def token_classes(texts: list[np.ndarray], vocabulary: int, single: int = 48, clusters: int = 48, seed: int = 7) -> np.ndarray:
+def token_classes(texts: list[np.ndarray], vocabulary: int, single: int = 32, clusters: int = 31, seed: int = 7) -> np.ndarray:
     """The most frequent tokens are classes of their own; others are grouped by the tokens
     that stand before them. Tokens that the sample lacks share the last class."""
     ids = np.concatenate(texts) if texts else np.zeros(1, np.int64)
@@ -108,7 +110,7 @@ def token_classes(texts: list[np.ndarray], vocabulary: int, single: int = 48, cl
     return group
 
 
-def fit(texts: list[np.ndarray], vocabulary: int, width: int = 24, steps: int = 400, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Model:
+def fit(texts: list[np.ndarray], vocabulary: int, width: int = 16, steps: int = 400, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Model:
     """Fit on token ids of whole texts by Adam."""
     rng, group = np.random.default_rng(seed), token_classes(texts, vocabulary)
     classes = int(group.max()) + 1
@@ -204,7 +206,7 @@ def score_documents(
     return spread.mapInArrow(score, schema).withColumnRenamed("key", key)
 
 
-def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 2048) -> np.ndarray:
+def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 256) -> np.ndarray:
     """The model's log10 probability of each text, many windows at a time."""
     rows = [windows(np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64)) for x in coded]
     owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
