@@ -68,6 +68,16 @@ def bitmap(found: np.ndarray, words: int = _WORDS64) -> np.ndarray:
     return np.packbits(bits).view(np.uint64)
 
 
+def signature(found: np.ndarray) -> bytes:
+    """A bitmap with at least as many bits as n-grams, so that long texts differ in it too."""
+    return bitmap(found, max(_WORDS64, 1 << (len(found) // 64).bit_length())).tobytes()
+
+
+def folded(bits: bytes, size: int) -> np.ndarray:
+    """The bitmap that ``size`` bytes would have held."""
+    return np.bitwise_or.reduce(np.frombuffer(bits, np.uint64).reshape(-1, size // 8))
+
+
 def possible(a: tuple, b: tuple, share: int) -> np.ndarray:
     """Whether sets under two nodes can overlap enough. Each node: bitmap, smallest and
     largest size, fewest bits of a set. A bit that the other side lacks costs an n-gram."""
@@ -131,25 +141,33 @@ def exact_links(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
 
 
 def possible_links(frame: pd.DataFrame, share: int) -> pd.DataFrame:
-    """Pairs of rows with the same n-gram (and part) that may link, enough to connect them."""
+    """Pairs of rows with the same n-gram (and part) that may link, enough to connect them.
+
+    Sets that link have bitmaps of the same width or of neighbouring ones."""
     frame = frame.sort_values(["gram", "i", "j"], kind="stable")
-    bits = np.frombuffer(b"".join(frame.bits), np.uint64).reshape(-1, _WORDS64)
+    width, found = frame.bits.str.len(), [np.empty((0, 2), np.int64)]
+    for size in width.unique():
+        part = frame[(width == size) | (width == 2 * size)]
+        found += _possible_pairs(part, np.stack([folded(b, size) for b in part.bits]), share)
+    return pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
+
+
+def _possible_pairs(frame: pd.DataFrame, bits: np.ndarray, share: int) -> Iterator[np.ndarray]:
     sizes, nodes, count = frame["size"].to_numpy(), frame.node.to_numpy(), np.bitwise_count(bits).sum(1).astype(int)
     key = frame[["gram", "i", "j"]].to_numpy()
     edge = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(1)))
     length = np.diff(np.append(edge, len(frame)))
-    small, found = np.repeat(length <= 8, length), []
+    small = np.repeat(length <= 8, length)
     group = np.repeat(np.arange(len(edge)), length)
     for step in range(1, 8):
         a = np.flatnonzero((group[step:] == group[:-step]) & small[step:])
+        a = a[100 * np.minimum(sizes[a], sizes[a + step]) >= share * np.maximum(sizes[a], sizes[a + step])]
         sides = [(bits[x], sizes[x], sizes[x], count[x]) for x in (a, a + step)]
         a = a[possible(*sides, share)]
-        found.append(np.stack([nodes[a], nodes[a + step]], axis=1))
+        yield np.stack([nodes[a], nodes[a + step]], axis=1)
     for at, n in zip(edge[length > 8].tolist(), length[length > 8].tolist(), strict=True):
         pairs = SignatureTree(bits[at : at + n], sizes[at : at + n], share).links()
-        found.append(nodes[at + np.array(pairs, int).reshape(-1, 2)])
-    pairs = np.sort(np.concatenate(found), axis=1)
-    return pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
+        yield nodes[at + np.array(pairs, int).reshape(-1, 2)]
 
 
 def _in_parts(rows: DataFrame, most: int) -> DataFrame:
@@ -181,7 +199,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for block, keys, texts, _ in _texts(batches):
             found = [sets.of(t) for t in texts]
             names = [sets.name(x) if len(x) else None for x in found]
-            yield _batch(kind=[0] * len(keys), value=keys, node=names, size=list(map(len, found)), block=[block] * len(keys), bits=[bitmap(x).tobytes() for x in found])
+            yield _batch(kind=[0] * len(keys), value=keys, node=names, size=list(map(len, found)), block=[block] * len(keys), bits=[signature(x) for x in found])
             distinct = {name: x for name, x in zip(names, found, strict=True) if name is not None}
             grams = np.sort(np.concatenate([*distinct.values(), np.empty(0, np.uint64)]))
             first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
@@ -209,7 +227,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 yield _batch(gram=np.concatenate(list(firsts.values())).view(np.int64), node=np.repeat(list(firsts), list(map(len, firsts.values()))))
 
     postings = written(blocks.mapInArrow(prefixes, "gram bigint, node bigint"), "ngram-prefixes")
-    meeting = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("total"), F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
+    # N-grams of one passage occur in the same texts: one of them stands for all. Such
+    # groups of texts are told apart by size, extremes and two sums.
+    half = F.xxhash64("node").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(F.xxhash64("node"), 32)
+    groups = postings.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("total"), F.min("node").alias("a"), F.max("node").alias("b"), F.sum(half[0]).alias("c"), F.sum(half[1]).alias("d")
+    )
+    meeting = groups.where("a <> b").groupBy("total", "a", "b", "c", "d").agg(F.min("gram").alias("gram"))
     documents = facts.where("kind = 0").drop("kind").withColumnRenamed("value", "key")
     sets = documents.where("node is not null").groupBy("node").agg(F.min("block").alias("block"), F.first("size").alias("size"), F.first("bits").alias("bits"))
     near = written(_in_parts(postings.join(meeting.select("gram", "total"), "gram"), 4 * FAMILY_PART), "ngram-meetings")
