@@ -93,7 +93,7 @@ def windows(ids: np.ndarray, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([halves[:-1], halves[1:]], axis=1), after
 
 
-def token_classes(texts: list[np.ndarray], vocabulary: int, single: int = 32, clusters: int = 31, seed: int = 7) -> np.ndarray:
+def token_classes(texts: list[np.ndarray], vocabulary: int, single: int = 128, clusters: int = 127, seed: int = 7) -> np.ndarray:
     """The most frequent tokens are classes of their own; others are grouped by the tokens
     that stand before them. Tokens that the sample lacks share the last class."""
     ids = np.concatenate(texts) if texts else np.zeros(1, np.int64)
@@ -110,7 +110,7 @@ def token_classes(texts: list[np.ndarray], vocabulary: int, single: int = 32, cl
     return group
 
 
-def fit(texts: list[np.ndarray], vocabulary: int, width: int = 16, steps: int = 400, batch: int = 128, rate: float = 0.01, seed: int = 7) -> Model:
+def fit(texts: list[np.ndarray], vocabulary: int, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7) -> Model:
     """Fit on token ids of whole texts by Adam."""
     rng, group = np.random.default_rng(seed), token_classes(texts, vocabulary)
     classes = int(group.max()) + 1
@@ -150,24 +150,33 @@ def score_documents(
     blocks = document_blocks(docs.select(key, text, learning.alias("_learn")), key, text)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Word counts (kind 0), subword counts (1) and the coded texts (2) of each block."""
         hashes, encoder = WordHashes(), word_ids(tokenizer_path)
         for block, table in _tables(batches):
             texts, learn = table.column("_text").to_pylist(), np.array(table.column("_learn").to_pylist(), bool)
             words = [np.append(hashes.of((t or "").encode().lower()), _END_WORD) for t in texts]
+            lengths = list(map(len, words))
             names, at = np.unique(np.concatenate(words), return_inverse=True)
-            times = np.bincount(at, np.repeat(learn, list(map(len, words))), len(names)).astype(np.int64)
-            yield _batch(kind=np.zeros(len(names)), value=names.view(np.int64), times=times, block=np.full(len(names), block))
-            taught = [t for t, l in zip(texts, learn, strict=True) if l]
-            ids = np.frombuffer(b"".join(encoder.encode(taught)), "<u4")
-            tokens, times = np.unique(np.append(ids, [end_id] * len(taught)), return_counts=True)
-            yield _batch(kind=np.ones(len(tokens)), value=tokens, times=times, block=np.full(len(tokens), block))
-
-    counts = written(blocks.mapInArrow(count, "kind bigint, value bigint, times bigint, block bigint"), "word-counts")
+            times = np.bincount(at, np.repeat(learn, lengths), len(names)).astype(np.int64)
+            yield _batch(kind=np.zeros(len(names)), value=names.view(np.int64), times=times, block=np.full(len(names), block), place=np.arange(len(names)))
+            ids = encoder.encode(texts)
+            taught = np.frombuffer(b"".join(x for x, l in zip(ids, learn, strict=True) if l), "<u4")
+            tokens, times = np.unique(np.append(taught, [end_id] * int(learn.sum())), return_counts=True)
+            yield _batch(kind=np.ones(len(tokens)), value=tokens, times=times, block=np.full(len(tokens), block), place=np.zeros(len(tokens)))
+            parts = np.split(at.astype("<i4"), np.cumsum(lengths)[:-1])
+            coded = pa.table({"_key": table.column("_key"), "_learn": learn, "words": [x.tobytes() for x in parts], "ids": ids})
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, coded.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(coded)
+            yield _batch([sink.getvalue().to_pybytes()], kind=[2], value=[len(names)], times=[0], block=[block], place=[0])
+
+    counts = written(blocks.mapInArrow(count, "kind bigint, value bigint, times bigint, block bigint, place bigint, payload binary"), "word-counts")
     words = written(counts.where("kind = 0").groupBy("value").agg(F.sum("times").alias("total")).where("total > 0"), "word-totals")
     distinct, trained = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("total"), F.lit(0))).first()
     listed = (
-        counts.where("kind = 0").select("value", "block").join(words, "value")
-        .groupBy("block").agg(F.collect_list("value").alias("words"), F.collect_list("total").alias("totals"))
+        counts.where("kind = 0").select("value", "block", "place").join(words, "value")
+        .groupBy("block").agg(F.collect_list(F.struct("place", "total")).alias("known"))
+        .select("block", F.col("known.place").alias("places"), F.col("known.total").alias("totals"))
     )
     tokens = counts.where("kind = 1").groupBy("value").agg(F.sum("times").alias("total")).toPandas()  # at most the vocabulary
     encoder = word_ids(tokenizer_path)
@@ -180,20 +189,17 @@ def score_documents(
     shared = spark.sparkContext.broadcast((model, within))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, encoder, (model, within) = WordHashes(), word_ids(tokenizer_path), shared.value
-        for _, table, known, totals in _tables(batches):
-            known, totals = (np.array([] if x is None else x, np.int64) for x in (known, totals))
-            order = np.argsort(known.view(np.uint64))
-            known, totals = np.append(known.view(np.uint64)[order], np.uint64(0)), np.append(totals[order], 0)
-            texts, rows = table.column("_text").to_pylist(), []
-            for at in range(0, len(texts), 200):
-                part = texts[at : at + 200]
-                for t, scored in zip(part, _log10(model, within, encoder.encode(part), end_id), strict=True):
-                    words = np.append(hashes.of((t or "").encode().lower()), _END_WORD)
-                    place = np.searchsorted(known[:-1], words)
-                    times = np.where(known[place] == words, totals[place], 0)
-                    base = float(np.log10((times + 1) / (trained + distinct + 1)).sum())
-                    rows.append((len(words), int((times > 0).sum()), base, scored))
+        model, within = shared.value
+        for _, table, places, totals in _tables(batches):
+            times = np.zeros(1 + max(int(np.frombuffer(w, "<i4").max()) for w in table.column("words").to_pylist()), np.int64)
+            if places is not None:
+                times[places] = totals
+            share, rows = np.log10((times + 1) / (trained + distinct + 1)), []
+            for part in table.to_batches(200):
+                ids, words = part.column("ids").to_pylist(), part.column("words").to_pylist()
+                for own, scored in zip(words, _log10(model, within, ids, end_id), strict=True):
+                    at = np.frombuffer(own, "<i4")
+                    rows.append((len(at), int((times[at] > 0).sum()), float(share[at].sum()), scored))
             n, n_known, base, scored = zip(*rows, strict=True)
             away = [not l for l in table.column("_learn").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -201,12 +207,13 @@ def score_documents(
                 ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    spread = blocks.repartition(max(1, blocks.count()), "block").join(listed, "block", "left").select("block", "payload", "words", "totals")
+    coded = counts.where("kind = 2").select("block", "payload")
+    spread = coded.repartition(max(1, coded.count()), "block").join(listed, "block", "left").select("block", "payload", "places", "totals")
     schema = "key bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return spread.mapInArrow(score, schema).withColumnRenamed("key", key)
 
 
-def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 256) -> np.ndarray:
+def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 64) -> np.ndarray:
     """The model's log10 probability of each text, many windows at a time."""
     rows = [windows(np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64)) for x in coded]
     owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
@@ -226,5 +233,6 @@ def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield batch.column(0)[i].as_py(), pa.ipc.open_stream(batch.column(1)[i].as_py()).read_all(), *more
 
 
-def _batch(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.asarray(c).astype(np.int64)) for c in columns.values()], list(columns))
+def _batch(payload: list[bytes] | None = None, **columns: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(np.asarray(c).astype(np.int64)) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([*arrays, pa.array(payload or [None] * len(arrays[0]), pa.binary())], [*columns, "payload"])
