@@ -98,18 +98,23 @@ def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{out}/rows", rows.schema)
 
 
-def event_consume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def event_consume(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int = 100) -> DataFrame:
     """Decode the topic from the earliest offset in one pass: bad messages go to
-    ``quarantine`` and replayed rows are dropped; returns the stored ``rows``."""
+    ``quarantine`` and replayed rows are dropped; returns the stored ``rows``.
+
+    No row is too late, and files may come in any order, ``max_files`` to a micro-batch.
+    Another run with the same ``out_dir`` goes on where the last one stopped.
+    """
     out = run_dir(spark, "event_consume", out_dir)
-    decoded = traffic.decoded_messages_stream(stream_table(spark, tables_dir, "traffic_events"))
-    quarantine_cols = ["kafka_partition", "kafka_offset", "kafka_ts", "payload"]
+    decoded = ev.decode_messages(stream_table(spark, tables_dir, "traffic_events", max_files))
+    offset = ["kafka_partition", "kafka_offset"]
 
-    def emit(df: DataFrame, batch_id) -> None:
+    def emit(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            sinks.write_batch(df.filter(~F.col("bad")).select(*LOG_FIELDS), f"{out}/rows", batch_id)
-            sinks.write_batch(df.filter(F.col("bad")).select(*quarantine_cols), f"{out}/quarantine", batch_id)
+            good, bad = df.filter(~F.col("bad")), df.filter(F.col("bad"))
+            sinks.write_new_rows(good.select(*LOG_FIELDS), f"{out}/rows", batch_id, list(LOG_FIELDS), "timestamp")
+            sinks.write_new_rows(bad.select(*offset, "kafka_ts", "payload"), f"{out}/quarantine", batch_id, offset, "kafka_ts")
         finally:
             df.unpersist()
 

@@ -11,6 +11,8 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.sources.tables import path_exists
@@ -24,6 +26,28 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int | str) -> None:
     df.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
 
+def write_new_rows(df: DataFrame, out_dir: str, batch_id: int, keys: list[str], when: str) -> None:
+    """Write the rows of a micro-batch whose ``keys`` (nulls equal) no earlier batch stored.
+
+    The stored rows are the only state, so repeats are found however late they come. Rows
+    are stored by the date of ``when``, a function of the keys, and only the batch's range
+    of dates is read again. A repeated attempt ignores what the first one wrote.
+    """
+    spark = df.sparkSession
+    new = df.dropDuplicates(keys).withColumn("date", F.to_date(when))
+    if path_exists(spark, out_dir):
+        first, last = new.agg(F.min("date"), F.max("date")).first()
+        schema = T.StructType([*new.schema.fields, T.StructField("batch", T.LongType())])
+        stored = spark.read.schema(schema).parquet(out_dir).where(F.col("batch") < batch_id)
+        stored = stored.where(F.col("date").between(F.lit(first), F.lit(last)) | F.col("date").isNull())
+        stored = stored.select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = F.lit(True)
+        for k in keys:
+            same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        new = new.join(stored, same, "left_anti")
+    new.write.mode("overwrite").partitionBy("date").parquet(batch_folder(out_dir, batch_id))
+
+
 def append_batches(out_dir: str, extra: Callable[[DataFrame, int], None] | None = None):
     """A ``foreachBatch`` function writing each batch to its own folder, then calling
     ``extra(batch_df, batch_id)`` (for example to publish to a topic)."""

@@ -198,3 +198,21 @@ def test_consumer_quarantines_every_bad_message_once(spark, odd, scratch):
     want = events.quarantine(messages).select("kafka_partition", "kafka_offset")
     assert rows_of_spark(bad) == rows_of_spark(want) and bad.count() > 0
     assert rows_of_spark(rows) == rows_of_spark(events.consume(messages))
+
+
+def test_consumer_keeps_late_rows_and_resumes(spark, sf001, scratch):
+    from roadflow.plans import streams
+
+    messages = read_table(spark, sf001, "traffic_events")
+    days = [r.d for r in messages.selectExpr("to_date(kafka_ts) d").distinct().orderBy("d").collect()]
+    cut = days[len(days) // 3], days[2 * len(days) // 3]
+    day = F.to_date("kafka_ts")
+    newest_first = [messages.where(day >= cut[1]), messages.where((day >= cut[0]) & (day < cut[1])), messages.where((day < cut[0]) | day.isNull())]
+    topic = f"{scratch}/tables/traffic_events.parquet"
+    for part in newest_first[:2]:
+        part.coalesce(1).write.mode("append").parquet(topic)
+    streams.event_consume(spark, f"{scratch}/tables", f"{scratch}/out", max_files=1)
+    for part in (newest_first[2], newest_first[0]):  # the last one is a replay
+        part.coalesce(1).write.mode("append").parquet(topic)
+    rows = streams.event_consume(spark, f"{scratch}/tables", f"{scratch}/out", max_files=1)
+    assert rows_of_spark(rows) == rows_of_spark(events.consume(messages))
