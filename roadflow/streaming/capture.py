@@ -41,11 +41,19 @@ def frames_with_boxes(frames: DataFrame, detections: DataFrame) -> DataFrame:
     return f.join(boxes, ["session_id", "frame_no"], "left").withColumn("boxes", F.coalesce("boxes", F.array()))
 
 
+#: How long a session without frames keeps its total and tracks: a day.
+SESSION_MS = 24 * 3600 * 1000
+
+
 def _window_start(ts: pd.Timestamp, seconds: int) -> pd.Timestamp:
     day = ts.normalize()
     return day + pd.Timedelta(seconds=((ts - day).total_seconds() // seconds) * seconds)
 
 
+def _epoch_ms(ts: pd.Timestamp) -> int:
+    return int((ts - pd.Timestamp("1970-01-01")).total_seconds() * 1000)
+
+
 def _row(session_id, snap: dict) -> dict:
     fps = float(np.rint(snap["n"] / snap["s"] * 10.0) / 10.0) if snap["s"] > 0 else 0.0
     return {
@@ -59,13 +67,16 @@ def _row(session_id, snap: dict) -> dict:
     }
 
 
-def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms: int, cadence: str = "aligned"):
+def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms: int, cadence: str = "aligned", session_ms: int = SESSION_MS):
     """The per-session function for ``applyInPandasWithState``.
 
     ``cadence="aligned"`` emits one row per window aligned to whole multiples of
     ``window_seconds`` since midnight. ``cadence="elapsed"`` emits the current frame
     whenever ``window_seconds`` have passed since the last emission (the first timer
     starts at the session's first frame); the last partial interval is not written.
+
+    After ``timeout_ms`` without frames the open window is written; the session's total
+    and tracks stay for ``session_ms``, so counting goes on after a pause.
     """
     if cadence not in ("aligned", "elapsed"):
         raise ValueError(f"unknown cadence {cadence!r}")
@@ -74,9 +85,16 @@ def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms
         camera_id, session_id = key
         if state.hasTimedOut:
             saved = json.loads(state.get[0])
-            state.remove()
-            pending = saved.get("pending")
-            if pending and not (cadence == "elapsed"):
+            pending = saved["pending"]
+            if cadence == "aligned":
+                saved["pending"] = None
+            expiry = _epoch_ms(pd.Timestamp(saved["prev_ts"])) + session_ms
+            if expiry > state.getCurrentWatermarkMs():
+                state.update((json.dumps(saved),))
+                state.setTimeoutTimestamp(expiry)
+            else:
+                state.remove()
+            if pending and cadence == "aligned":
                 yield pd.DataFrame([_row(session_id, pending)])
             return
         saved = json.loads(state.get[0]) if state.exists else None
@@ -127,8 +145,8 @@ def snapshot_state_fn(settings: TrackerSettings, window_seconds: int, timeout_ms
             "prev_ts": prev_ts.isoformat() if prev_ts is not None else None, "pending": pending,
         }),))
         if prev_ts is not None:
-            epoch_ms = int((prev_ts - pd.Timestamp("1970-01-01")).total_seconds() * 1000)
-            state.setTimeoutTimestamp(epoch_ms + timeout_ms)
+            # Once a whole window has passed, no later frame can belong to the open one.
+            state.setTimeoutTimestamp(_epoch_ms(prev_ts) + max(timeout_ms, 1000 * window_seconds))
         if out:
             yield pd.DataFrame(out)
 

@@ -216,3 +216,50 @@ def test_consumer_keeps_late_rows_and_resumes(spark, sf001, scratch):
         part.coalesce(1).write.mode("append").parquet(topic)
     rows = streams.event_consume(spark, f"{scratch}/tables", f"{scratch}/out", max_files=1)
     assert rows_of_spark(rows) == rows_of_spark(events.consume(messages))
+
+
+class SessionState:
+    """Stands in for the state that Spark keeps for one session."""
+
+    def __init__(self):
+        self.value, self.hasTimedOut, self.watermark, self.timeout = None, False, 0, None
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, ms):
+        assert ms > self.watermark
+        self.timeout = ms
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+
+def test_live_total_survives_a_pause():
+    import pandas as pd
+
+    from roadflow.operators.tracking import TrackerSettings
+    from roadflow.streaming.capture import snapshot_state_fn
+
+    def frames(first, start, cars):  # made-up boxes, each car standing still
+        boxes = [{"class_id": 2, "confidence": 0.9, "bbox": [100.0 * c, 0.0, 100.0 * c + 50, 50.0]} for c in cars]
+        times = pd.date_range(start, periods=20, freq="100ms")
+        return pd.DataFrame({"frame_no": range(first, first + 20), "ts": times, "boxes": [boxes] * 20})
+
+    step, state = snapshot_state_fn(TrackerSettings(), 10, 60_000), SessionState()
+    rows = list(step(("cam", "s"), iter([frames(1, "2025-03-26 08:00:00", [0, 1, 2])]), state))
+    state.hasTimedOut, state.watermark = True, state.timeout + 1
+    rows += step(("cam", "s"), iter([]), state)
+    state.hasTimedOut = False
+    rows += step(("cam", "s"), iter([frames(21, "2025-03-26 08:05:00", [7])]), state)
+    state.hasTimedOut, state.watermark = True, state.timeout + 1
+    rows += step(("cam", "s"), iter([]), state)
+    assert pd.concat(rows).total.tolist() == [3, 4]
+    state.watermark = state.timeout + 1
+    assert not list(step(("cam", "s"), iter([]), state)) and not state.exists
