@@ -14,14 +14,16 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A comment, a whole script or the like, or a tag; an attribute may hold ">" in quotes.
+#: A comment, a whole script or the like, or a tag; an attribute may hold ">" in quotes. What
+#: is never closed ends with the head or where the body starts or ends.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?[A-Za-z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select)\b(?:[^>"']|"[^"]*"|'[^']*')*>(?:.*?</\1\s*>|.*?(?=</?(?:head|body)\b|\Z))|<(/?[A-Za-z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -43,23 +45,36 @@ def _parts(page: str) -> Iterator[tuple[str, str | None, str]]:
     yield page[at:], None, ""
 
 
+@dataclass
+class _Container:
+    """``outside``: never part of an article; ``suspect``: only its name or tag says so."""
+
+    name: str
+    path: str
+    parent: int
+    outside: bool = False
+    suspect: bool = False
+    chars: int = 0
+
+
 def page_text(page: str | None) -> list[tuple[str, list[str]]]:
     """Each container on the page as ``(path, its own blocks of text)``, in page order of
     the blocks; containers that stand outside an article are left out with all they hold.
 
-    A path names the containers from the root on. Text counts for the innermost one.
+    A path names the containers from the root on. Text counts for the innermost one. A form
+    or a name such as "sidebar" puts a container outside only if it holds at most half of
+    the page's text, and never the page's root or body.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    found: list[tuple[str, list[str]]] = []
+    containers, stack = [_Container("", "", 0)], [0]
+    parts: list[tuple[int, str]] = []  # a container's start (no text) or a block in it
     block: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(block)).split())
         block.clear()
-        if text and not stack[-1][2]:
-            if not found or found[-1][0] != stack[-1][1]:
-                found.append((stack[-1][1], []))
-            found[-1][1].append(text)
+        if text:
+            parts.append((stack[-1], text))
+            containers[stack[-1]].chars += len(text)
 
     for text, tag, attributes in _parts(page or ""):
         block.append(text)
@@ -74,16 +89,28 @@ def page_text(page: str | None) -> list[tuple[str, list[str]]]:
         if name not in CONTAINERS and name not in OUTSIDE:
             continue
         if tag[0] == "/":
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if containers[stack[i]].name == name), 0)
             if depth:
                 del stack[depth:]
         elif not attributes.rstrip().endswith("/"):
             names = sorted({w for m in _NAMED.findall(attributes) for w in m.strip("\"'").lower().split()})
-            outside = stack[-1][2] or name in OUTSIDE or any(w in OUTSIDE_NAMES or w.split("-")[0] in OUTSIDE_NAMES for w in names)
-            stack.append((name, f"{stack[-1][1]}/{'.'.join([name, *names])}", outside))
-            if not outside:
-                found.append((stack[-1][1], []))
+            suspect = name == "form" or any(w in OUTSIDE_NAMES or w.split("-")[0] in OUTSIDE_NAMES for w in names)
+            path = f"{containers[stack[-1]].path}/{'.'.join([name, *names])}"
+            containers.append(_Container(name, path, stack[-1], name in OUTSIDE and name != "form", suspect and name not in ("html", "body")))
+            stack.append(len(containers) - 1)
+            parts.append((stack[-1], ""))
     end_block()
+    for c in reversed(containers[1:]):
+        containers[c.parent].chars += c.chars
+    for c in containers[1:]:
+        c.outside |= containers[c.parent].outside or (c.suspect and 2 * c.chars <= containers[0].chars)
+    found: list[tuple[str, list[str]]] = []
+    for i, text in parts:
+        if not containers[i].outside:
+            if not text or not found or found[-1][0] != containers[i].path:
+                found.append((containers[i].path, []))
+            if text:
+                found[-1][1].append(text)
     return found
 
 

@@ -135,6 +135,18 @@ def test_articles_are_taken_from_the_template(spark):
     assert found[5].text == found[6].text == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title></head><body class='sidebar-first'>{}</body></html>",
+    "<html class='no-js social'><body><form action='/'>{}</form></body></html>",
+    "<html><body><div class='banner-page'>{}</div></body></html>",
+    "<html><head><title>t</title><script>var t = '<p>';</script><body>{}</body></html>",
+    "<html><head><title>t</title><meta charset='utf-8'>{}",
+])
+def test_no_name_or_open_head_empties_a_page(page):
+    body = "<nav>Home</nav><div class='ad'>Buy</div><div id='x'><p>Some text of the page</p><p>and more</p></div>"
+    assert page_templates.article_text(page.format(body), None) == "Some text of the page\n\nand more"
+
+
 @pytest.mark.parametrize("score", [nb_svm.score_quality, factorization.score_toxicity])
 def test_classifiers_on_held_out_rows(spark, score):
     # Made-up texts: label 1 goes with the words "good sign" among random ones.
