@@ -1,20 +1,25 @@
 """Main text of web pages by deducing each host's template.
 
-Pages of one host are made from one template, so the template's elements occur equally
-often on each of them. An element is known by its path of containers. Its occurrence
-vector (how often it occurs on each page) is kept as a sum of page hashes, which combines
-before a shuffle, so a host may hold any share of all pages. Elements with equal vectors
-form a class; classes that most pages have, inside containers that do too, nest into the
-template. Of its slots, the article is the one with most text of its own, and everything
-else on the page is left out.
+Pages of one host are made from one template, so what belongs to the template stands on the
+same pages. Its elements (known by their path of containers) and its blocks of text each
+have an occurrence vector, kept as a sum of page hashes, which combines before a shuffle, so
+a host may hold any share of all pages. Elements and blocks with equal vectors form a class.
+A class is valid if at least half of the host's pages have it and they differ in their text;
+its blocks are template if they nest inside one of its elements. All other text is specific
+to its page and is returned from every slot of the article or main element, or of the whole
+page on hosts without one. Navigation, advertisements and the like also differ from page to
+page, so they are told by their tags and names.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,6 +32,8 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: Texts that a host's pages must show at least, of 63 told apart, before any block is template.
+_LEAST_TEXTS = 8
 #: Elements that can hold other parts of a page.
 CONTAINERS = set("html body article main section div nav aside header footer form ul ol dl table center details dialog figure".split())
 #: Elements that never belong to an article, and words in names that say the same.
@@ -61,7 +68,7 @@ def page_text(page: str | None) -> list[tuple[str, list[str]]]:
     """Each container on the page as ``(path, its own blocks of text)``, in page order of
     the blocks; containers that stand outside an article are left out with all they hold.
 
-    A path names the containers from the root on. Text counts for the innermost one. A form
+    A path names the containers from the root on, with 0 for any number in them. Text counts for the innermost one. A form
     or a name such as "sidebar" puts a container outside only if it holds at most half of
     the page's text, and never the page's root or body.
     """
@@ -95,7 +102,7 @@ def page_text(page: str | None) -> list[tuple[str, list[str]]]:
         elif not attributes.rstrip().endswith("/"):
             names = sorted({w for m in _NAMED.findall(attributes) for w in m.strip("\"'").lower().split()})
             suspect = name == "form" or any(w in OUTSIDE_NAMES or w.split("-")[0] in OUTSIDE_NAMES for w in names)
-            path = f"{containers[stack[-1]].path}/{'.'.join([name, *names])}"
+            path = f"{containers[stack[-1]].path}/{re.sub('[0-9]+', '0', '.'.join([name, *names]))}"
             containers.append(_Container(name, path, stack[-1], name in OUTSIDE and name != "form", suspect and name not in ("html", "body")))
             stack.append(len(containers) - 1)
             parts.append((stack[-1], ""))
@@ -114,68 +121,88 @@ def page_text(page: str | None) -> list[tuple[str, list[str]]]:
     return found
 
 
-def _is_article(path: str) -> bool:
-    return bool(re.search(r"/(article|main)(\.[^/]*)?$|\.main(\.[^/]*)?$", path))
+@functools.lru_cache(maxsize=100_000)
+def _article(path: str) -> str | None:
+    """The outermost article or main element on a path."""
+    found = re.match(r"(?:/[^/]*)*?/(?:(?:article|main)(?:\.[^/]*)?|[^/]*\.main(?:\.[^/]*)?)(?=/|$)", path)
+    return found[0] if found else None
 
 
-def _inside(path: str, container: str) -> bool:
-    return path == container or path.startswith(container + "/")
+def _token(path: str, text: str) -> int:
+    """A number above 0 for a block of text in its place."""
+    return 1 + int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=7).digest())
 
 
-def article_text(page: str | None, slot: str | None) -> str:
-    """Blocks inside ``slot``, joined by empty lines. A page without that slot gives the
-    text of its own fullest one."""
-    found = page_text(page)
-    if slot is None or not any(path == slot for path, _ in found):
-        sizes: dict[str, int] = {}
-        for path, blocks in found:
-            sizes[path] = sizes.get(path, 0) + sum(map(len, blocks))
-        if not sizes:
-            return ""
-        slot = max(sizes, key=lambda p: (_is_article(p), sizes[p], p))
-    return "\n\n".join(text for path, blocks in found if _inside(path, slot) for text in blocks)
+def _slots(found: list[tuple[str, list[str]]], article: str | None) -> list[tuple[str, str]]:
+    """Path and text of each block in ``article``; on a page without that, in the page's own
+    fullest article, or else on the whole page."""
+    sizes: dict[str, int] = {}
+    for path, blocks in found:
+        if own := _article(path):
+            sizes[own] = sizes.get(own, 0) + sum(map(len, blocks))
+    if article not in sizes:
+        article = max(sizes, key=lambda p: (sizes[p], p), default=None)
+    return [(path, text) for path, blocks in found if article is None or _article(path) == article for text in blocks]
 
 
-def host_slots(pages: DataFrame) -> DataFrame:
-    """``host`` and ``slot`` (path of the container that holds the articles), one row per
-    host, from ``pages`` with ``host``, ``page`` (a page's hash) and ``html``."""
+def article_text(page: str | None, article: str | None, template: Iterable[int] = ()) -> str:
+    """The page's own blocks, joined by empty lines. A page that has only blocks of the
+    template keeps them."""
+    blocks, template = _slots(page_text(page), article), set(template)
+    own = [text for path, text in blocks if _token(path, text) not in template] if template else []
+    return "\n\n".join(own or [text for _, text in blocks])
 
-    def elements(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host``, ``article`` (path of the element that holds the articles, if any) and
+    ``template`` (numbers of the blocks that belong to the template), one row per host, from
+    ``pages`` with ``host``, ``page`` (a page's hash) and ``html``."""
+
+    def occurrences(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sums: dict[tuple[str, str], list[int]] = {}
+            sums: dict[tuple[str, str, int], list[int]] = {}
             for host, page, source in zip(frame.host, frame.page, frame.html, strict=True):
-                counts: dict[str, list[int]] = {}
-                for path, blocks in page_text(source):
-                    own = counts.setdefault(path, [0, 0])
-                    own[0] += 1
-                    own[1] += sum(map(len, blocks))
-                for path, (times, chars) in counts.items():
-                    total = sums.setdefault((host, path), [0, 0, 0])
+                found = page_text(source)
+                text = 1 << zlib.crc32("\n".join(t for _, t in _slots(found, None)).encode("utf-8", "surrogatepass")) % 63
+                chars: dict[tuple[str, int], int] = {("", 0): 0}
+                for path, blocks in found:
+                    chars.setdefault((path, 0), 0)
+                    chars.update(((path, _token(path, t)), 0) for t in blocks)
+                    if own := _article(path):
+                        chars[own, 0] = chars.get((own, 0), 0) + sum(map(len, blocks))
+                for (path, token), size in chars.items():
+                    total = sums.setdefault((host, path, token), [0, 0, 0, 0])
                     total[0] += 1
-                    total[1] = (total[1] + times * page) % (1 << 61)
-                    total[2] += chars
-            yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=["host", "path", "pages", "vector", "chars"])
+                    total[1] = (total[1] + page) % (1 << 61)
+                    total[2] |= text
+                    total[3] += size
+            yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=["host", "path", "token", "pages", "vector", "texts", "chars"])
 
-    found = pages.mapInPandas(elements, "host string, path string, pages bigint, vector bigint, chars bigint")
-    sums = found.groupBy("host", "path").agg(
+    found = pages.mapInPandas(occurrences, "host string, path string, token bigint, pages bigint, vector bigint, texts bigint, chars bigint")
+    sums = found.groupBy("host", "path", "token").agg(
         F.sum("pages").alias("pages"),
         F.expr("sum(cast(vector as decimal(38,0))) % 2305843009213693952").alias("vector"),
+        F.bit_count(F.expr("bit_or(texts)")).alias("texts"),
         F.sum("chars").alias("chars"),
-    )
-    # A class is as good as its fullest member: elements that always occur together.
+    ).where(f"token = 0 or texts >= {_LEAST_TEXTS}")
     classes = sums.groupBy("host", "pages", "vector").agg(
-        F.max(F.struct(F.col("path").rlike(r"/(article|main)(\.[^/]*)?$|\.main(\.[^/]*)?$").alias("named"), "chars", "path")).alias("best")
+        F.max(F.expr("if(token = 0 and chars > 0, struct(pages * chars as weight, path), null)")).alias("article"),
+        F.expr(f"collect_list(path) filter (where token = 0 and texts >= {_LEAST_TEXTS})").alias("elements"),
+        F.expr("collect_list(struct(path, token)) filter (where token > 0)").alias("blocks"),
     )
-    return classes.groupBy("host").agg(
+    nested = F.expr("transform(filter(blocks, b -> exists(elements, e -> b.path = e or startswith(b.path, e || '/'))), b -> b.token)")
+    valid = classes.select("host", "pages", "article", nested.alias("blocks"))
+    return valid.groupBy("host").agg(
+        F.max("article").getField("path").alias("article"),
         F.max("pages").alias("most"),
-        F.max(F.struct("best.named", (F.col("pages") * F.col("best.chars")).alias("weight"), "best.path")).alias("best"),
-    ).select("host", F.col("best.path").alias("slot"))
+        F.expr("collect_list(struct(pages, blocks)) filter (where size(blocks) > 0)").alias("classes"),
+    ).select("host", "article", F.expr("flatten(transform(filter(classes, c -> 2 * c.pages >= most), c -> c.blocks))").alias("template"))
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
     """``key``, ``url``, ``text`` and ``n_chars`` for each row of ``pages``.
 
-    The text is the article's blocks, with character references decoded and white space
+    The text is the article's blocks without those of the host's template, with character references decoded and white space
     reduced to single spaces, joined by empty lines. A null or empty page gives an empty
     text; pages without a URL count as one host. Repeated rows give equal rows.
     """
@@ -185,12 +212,12 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", s
 
     def extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [article_text(h, s) for h, s in zip(frame.pop("html"), frame.pop("slot"), strict=True)]
+            texts = [article_text(*page) for page in zip(frame.pop("html"), frame.pop("article"), frame.pop("template"), strict=True)]
             yield frame.assign(text=texts, n_chars=list(map(len, texts)))
 
     return (
-        rows.join(host_slots(hashed), "host", "left")
-        .select("key", "url", "html", "slot")
+        rows.join(host_templates(hashed), "host", "left")
+        .select("key", "url", "html", "article", "template")
         .mapInPandas(extract, "key bigint, url string, text string, n_chars bigint")
         .withColumnRenamed("key", key)
         .withColumnRenamed("url", url)

@@ -147,6 +147,13 @@ def test_no_name_or_open_head_empties_a_page(page):
     assert page_templates.article_text(page.format(body), None) == "Some text of the page\n\nand more"
 
 
+def test_template_text_goes_and_every_slot_stays(spark):
+    page = "<html><body><div class='page' id='p{0}'><h1>Title {0}</h1><div class='tools'>Print this page</div><div class='text'><p>{1}</p></div><p>Written by {0}</p></div></body></html>"
+    rows = [(i, f"http://h.example.com/{i}", page.format(i, words(i, 30))) for i in range(20)]
+    found = page_templates.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n\n{words(i, 30)}\n\nWritten by {i}" for i in range(20)}
+
+
 @pytest.mark.parametrize("score", [nb_svm.score_quality, factorization.score_toxicity])
 def test_classifiers_on_held_out_rows(spark, score):
     # Made-up texts: label 1 goes with the words "good sign" among random ones.
