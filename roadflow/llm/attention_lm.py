@@ -2,8 +2,9 @@
 
 The model reads subword ids and predicts the next one in two steps: the class of the next
 token from attention over the tokens before it, and the token within its class from how
-often it occurs in the training documents. Its weights are fitted in numpy on a bounded
-sample; token and word counts cover all training documents. Long texts are scored in
+often it occurs in the training documents. Token classes, token and word counts and the
+weights all come from every training document: the weights start from a fit on a few texts,
+then each task goes on over its share of the documents and the changes are averaged. Long texts are scored in
 overlapping windows: the first half of a window only gives context, so every token is
 scored once.
 """
@@ -26,6 +27,8 @@ from roadflow.llm.word_hashes import WordHashes
 from roadflow.llm.word_ids import word_ids
 
 _STEP = 16  # tokens scored in each window, after as many that give context
+_BEFORE = 128  # kinds of preceding tokens that tell classes apart
+_PARTS = 16  # token vectors are summed in so many parts
 _END_WORD = np.uint64(1)  # stands for the end of a text among word hashes
 
 
@@ -93,26 +96,62 @@ def windows(ids: np.ndarray, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([halves[:-1], halves[1:]], axis=1), after
 
 
-def token_classes(texts: list[np.ndarray], vocabulary: int, single: int = 128, clusters: int = 127, seed: int = 7) -> np.ndarray:
-    """The most frequent tokens are classes of their own; others are grouped by the tokens
-    that stand before them. Tokens that the sample lacks share the last class."""
-    ids = np.concatenate(texts) if texts else np.zeros(1, np.int64)
-    order = np.argsort(-np.bincount(ids, minlength=vocabulary), kind="stable")
-    rank = np.empty(vocabulary, np.int64)
-    rank[order] = np.arange(vocabulary)
-    group = np.full(vocabulary, single + clusters)
-    known = np.unique(ids)
-    counts = np.zeros((vocabulary, 128), np.float32)
-    np.add.at(counts, (ids[1:], np.minimum(rank[ids[:-1]], 127)), 1)
-    profile = np.sqrt(counts[known] / np.maximum(1, counts[known].sum(1, keepdims=True)))
-    group[known] = single + _k_means(profile, min(clusters, len(known)), np.random.default_rng(seed))
-    group[order[: min(single, len(known))]] = np.arange(min(single, len(known)))
+def by_frequency(times: np.ndarray) -> np.ndarray:
+    """Each token's rank, the most frequent first."""
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    return rank
+
+
+def pairs(ids: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """A number for each pair of a token and the one before it, of which only the rank
+    counts, up to ``_BEFORE``."""
+    return ids[1:] * _BEFORE + np.minimum(rank[ids[:-1]], _BEFORE - 1)
+
+
+def token_classes(times: np.ndarray, before: np.ndarray, single: int = 128, clusters: int = 127, seed: int = 7) -> np.ndarray:
+    """Classes of tokens that occur ``times`` often, ``before`` having a row with the number of
+    each of ``pairs``. The most frequent tokens are classes of their own; others are grouped
+    by the tokens that stand before them. Tokens that never occur share the last class."""
+    known, rank = np.flatnonzero(times), by_frequency(times)
+    group = np.full(len(times), single + clusters)
+    if len(known):
+        profile = np.sqrt(before[known] / np.maximum(1, before[known].sum(1, keepdims=True)))
+        group[known] = single + _k_means(profile, min(clusters, len(known)), np.random.default_rng(seed))
+    own = known[rank[known] < single]
+    group[own] = rank[own]
     return group
 
 
-def fit(texts: list[np.ndarray], vocabulary: int, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7) -> Model:
-    """Fit on token ids of whole texts by Adam."""
-    rng, group = np.random.default_rng(seed), token_classes(texts, vocabulary)
+class Adam:
+    """Steps down the gradients of a model, with a mean and a spread for each weight."""
+
+    def __init__(self, model: Model):
+        self.model, self.step = model, 0
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+
+    def learn(self, before: np.ndarray, after: np.ndarray, rate: float) -> None:
+        self.step += 1
+        target = np.where(after >= 0, self.model.group[after], -1)
+        for name, g in self.model.gradients(before, target).items():
+            first, second = self.first[name], self.second[name]
+            first += 0.1 * (g - first)
+            second += 0.01 * (g * g - second)
+            change = first / (1 - 0.9**self.step) / (np.sqrt(second / (1 - 0.99**self.step)) + 1e-8)
+            self.model.weights[name] -= np.float32(rate) * change
+
+
+def fit(
+    texts: list[np.ndarray], vocabulary: int, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7,
+    group: np.ndarray | None = None,
+) -> Model:
+    """Fit on token ids of whole texts by Adam. Without ``group`` the classes come from them."""
+    rng = np.random.default_rng(seed)
+    if group is None:
+        ids = np.concatenate(texts) if texts else np.zeros(1, np.int64)
+        times = np.bincount(ids, minlength=vocabulary)
+        found = np.bincount(pairs(ids, by_frequency(times)), minlength=vocabulary * _BEFORE)
+        group = token_classes(times, found.reshape(vocabulary, _BEFORE).astype(np.float32))
     classes = int(group.max()) + 1
     shapes = {"embed": (vocabulary, width), "place": (2 * _STEP, width), "q": (width, width), "k": (width, width), "v": (width, width), "o": (width, width), "out": (width, classes)}
     weights = {name: (rng.normal(0, width**-0.5 if name != "place" else 0.02, shape)).astype(np.float32) for name, shape in shapes.items()}
@@ -121,18 +160,63 @@ def fit(texts: list[np.ndarray], vocabulary: int, width: int = 16, steps: int =
         return model
     rows = [windows(t) for t in texts]
     before, after = (np.concatenate([r[i] for r in rows]) for i in (0, 1))
-    first, second = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+    adam = Adam(model)
     for step in range(1, steps + 1):
         own = rng.integers(0, len(before), batch)
-        target = np.where(after[own] >= 0, group[after[own]], -1)
-        for name, g in model.gradients(before[own], target).items():
-            first[name] += 0.1 * (g - first[name])
-            second[name] += 0.01 * (g * g - second[name])
-            change = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
-            model.weights[name] -= np.float32(rate * (1 - step / (steps + 1))) * change
+        adam.learn(before[own], after[own], rate * (1 - step / (steps + 1)))
     return model
 
 
+def fit_on_all(start: Model, coded: DataFrame, end_id: int, batch: int = 256, rate: float = 0.003) -> Model:
+    """``start`` after one pass over the training texts of all ``coded`` blocks.
+
+    Each task learns from its own blocks. A token's vector changes by the tasks' mean change,
+    weighted by how often each has the token, and other weights by the number of windows.
+    """
+    spark = coded.sparkSession
+    shared, others = spark.sparkContext.broadcast(start), [n for n in start.weights if n != "embed"]
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = shared.value
+        model = Model(first.group, {k: v.copy() for k, v in first.weights.items()})
+        adam, times, total = Adam(model), np.zeros(len(first.group)), 0
+        for block, table in _tables(batches):
+            texts, rng = _training_ids(table, end_id), np.random.default_rng(block)
+            if not texts:
+                continue
+            rows = [windows(t) for t in texts]
+            before, after = (np.concatenate([r[i] for r in rows]) for i in (0, 1))
+            for own in np.array_split(rng.permutation(len(before)), -(-len(before) // batch)):
+                adam.learn(before[own], after[own], rate)
+            times += np.bincount(np.concatenate(texts), minlength=len(times))
+            total += len(before)
+        if total:
+            change = {k: v - first.weights[k] for k, v in model.weights.items()}
+            vectors = np.column_stack([change["embed"] * times[:, None], times])
+            rest = np.append(np.concatenate([change[n].ravel() for n in others]), 1) * total
+            parts = [*np.array_split(vectors, _PARTS), rest]
+            yield _batch([x.astype("<f4").tobytes() for x in parts], part=np.arange(len(parts)))
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for found in batches:
+            for part, raw in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(raw, "<f4").astype(float)
+        if sums:
+            yield _batch([x.tobytes() for x in sums.values()], part=np.array(list(sums)))
+
+    tasks = min(coded.count(), 4 * spark.sparkContext.defaultParallelism)
+    changes = coded.repartition(max(1, tasks), "block").mapInArrow(learn, "part bigint, payload binary")
+    sums = {r.part: np.frombuffer(r.payload) for r in changes.repartition(_PARTS, "part").mapInArrow(add, "part bigint, payload binary").collect()}
+    if not sums:
+        return start
+    vectors = np.concatenate([sums[i] for i in range(_PARTS)]).reshape(len(start.group), -1)
+    weights = {"embed": start.weights["embed"] + vectors[:, :-1] / np.maximum(1, vectors[:, -1:])}
+    rest = np.split(sums[_PARTS][:-1] / sums[_PARTS][-1], np.cumsum([start.weights[n].size for n in others])[:-1])
+    weights |= {n: start.weights[n] + x.reshape(start.weights[n].shape) for n, x in zip(others, rest, strict=True)}
+    return Model(start.group, {n: weights[n].astype(np.float32) for n in start.weights})
+
+
 def score_documents(
     docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", end_id: int = 2,
     folds: int = 7, held_out: int = 2, max_sample: int = 1000,
@@ -142,7 +226,8 @@ def score_documents(
     Columns: ``key``, ``held_out`` (its fold takes no part in learning), ``n_tokens`` (words
     and one end), ``n_known`` (those that training documents have), ``train_tokens``,
     ``base_score`` (add-one word frequencies) and ``score`` (the attention model's, over
-    subwords). The network's weights are fitted on at most ``max_sample`` training texts.
+    subwords). All training texts teach the network; its first weights come from at most
+    ``max_sample`` of them.
     A null text is empty: only its end is scored. An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -184,7 +269,21 @@ def score_documents(
     frequency[tokens.value.to_numpy(np.int64)] += tokens.total.to_numpy()
     sample = docs.where(learning).select(F.xxhash64(key).alias("order"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sample = [r.text for r in sample.orderBy("order", "text").limit(max_sample).collect()]
-    model = fit([np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in encoder.encode(sample)], encoder.size)
+    coded = counts.where("kind = 2").select("block", "payload")
+    spread, rank = coded.repartition(max(1, coded.count()), "block"), by_frequency(frequency - 1)
+
+    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, table in _tables(batches):
+            if texts := _training_ids(table, end_id):
+                found, times = np.unique(pairs(np.concatenate(texts), rank), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["pair", "times"])
+
+    found = spread.mapInArrow(count_pairs, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times")).toArrow()
+    before = np.zeros(encoder.size * _BEFORE, np.float32)
+    before[found["pair"].to_numpy()] = found["times"].to_numpy()
+    group = token_classes(frequency - 1, before.reshape(-1, _BEFORE))
+    start = fit([np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in encoder.encode(sample)], encoder.size, group=group)
+    model = fit_on_all(start, coded, end_id)
     within = np.log10(frequency / np.bincount(model.group, frequency)[model.group])
     shared = spark.sparkContext.broadcast((model, within))
 
@@ -207,10 +306,9 @@ def score_documents(
                 ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    coded = counts.where("kind = 2").select("block", "payload")
-    spread = coded.repartition(max(1, coded.count()), "block").join(listed, "block", "left").select("block", "payload", "places", "totals")
+    known = spread.join(listed, "block", "left").select("block", "payload", "places", "totals")
     schema = "key bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return spread.mapInArrow(score, schema).withColumnRenamed("key", key)
+    return known.mapInArrow(score, schema).withColumnRenamed("key", key)
 
 
 def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 64) -> np.ndarray:
@@ -226,6 +324,12 @@ def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, mo
     return total
 
 
+def _training_ids(table: pa.Table, end_id: int) -> list[np.ndarray]:
+    """Token ids of a block's training texts, each with its end."""
+    texts = table.filter(table.column("_learn")).column("ids").to_pylist()
+    return [np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in texts]
+
+
 def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for i in range(batch.num_rows):

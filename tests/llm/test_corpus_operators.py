@@ -187,3 +187,10 @@ def test_attention_model_gradients_and_scores(docs, texts):
     path, _ = tokenizer("word_bpe_49k.json")
     found = attention_lm.score_documents(docs, path).toPandas().set_index("doc_id")
     assert len(found) == len(texts) and (found.score < 0).all() and found.n_tokens[0] == 1
+
+
+def test_attention_model_learns_from_texts_outside_the_first_fit(spark):
+    path, _ = tokenizer("word_bpe_49k.json")
+    docs = spark.createDataFrame([(i, "the of and to " * 100) for i in range(600)], "doc_id bigint, text string")
+    found = attention_lm.score_documents(docs, path, max_sample=0).toPandas()
+    assert (found.score / found.n_tokens).mean() > 0.9 * np.log10(1 / 256)
