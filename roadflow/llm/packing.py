@@ -5,8 +5,9 @@ loss-bearing tokens. Each task packs the documents that it reads: full-length st
 of long documents become sequences of their own, and what remains of each document waits
 in a pool. An open sequence takes the waiting piece with the largest dot product between
 the piece's needs and the sequence's free room, both as shares of the limits. When no
-piece fits whole, the best one is cut to fill the gap. The last sequence of a task is cut
-into power-of-two lengths, which need no padding.
+piece fits whole, the best one is cut to fill the gap. The last sequence of a task,
+and one that has all its segments before it is full, is cut into power-of-two lengths,
+which need no padding.
 """
 
 from __future__ import annotations
@@ -123,14 +124,20 @@ class Packer:
             self._needs[i] = rest.length, 1, rest.loss_tokens()
         self._open.append(piece)
         self._room -= piece.length, 1, piece.loss_tokens()
-        if self._room[0] <= 0 or self._room[1] <= 0:
+        if self._room[0] <= 0:
             yield self._open
             self._reset()
+        elif self._room[1] <= 0:
+            yield from self._cut_open()
 
     def finish(self) -> Iterator[list[Piece]]:
         """Place what still waits, then cut the open sequence into power-of-two lengths."""
         while self._waiting:
             yield from self._place()
+        yield from self._cut_open()
+
+    def _cut_open(self) -> Iterator[list[Piece]]:
+        """Close the open sequence early, as sequences of power-of-two lengths."""
         left, size = list(self._open), 1 << max(0, self.limits.tokens.bit_length() - 1)
         total = sum(p.length for p in left)
         while total:

@@ -194,3 +194,10 @@ def test_attention_model_learns_from_texts_outside_the_first_fit(spark):
     docs = spark.createDataFrame([(i, "the of and to " * 100) for i in range(600)], "doc_id bigint, text string")
     found = attention_lm.score_documents(docs, path, max_sample=0).toPandas()
     assert (found.score / found.n_tokens).mean() > 0.9 * np.log10(1 / 256)
+
+
+def test_sequences_closed_by_the_segment_limit_need_no_padding():
+    packer = packing.Packer(packing.Limits(tokens=4096, segments=64))
+    done = [s for i in range(1000) for s in packer.add(packing.Piece(i, 0, 20))]
+    lengths = [sum(p.length for p in s) for s in [*done, *packer.finish()]]
+    assert sum(lengths) == 20_000 and all(n & (n - 1) == 0 for n in lengths)
