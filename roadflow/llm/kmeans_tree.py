@@ -68,10 +68,11 @@ class Tree:
             todo += [(child, rows[own == j]) for j, child in enumerate(node.children) if (own == j).any()]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, best bin first."""
-        queue, count, found = [(0.0, 0, self.root)], 1, []
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, number: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """``number`` leaves, best bin first, and more until they hold ``least`` vectors by
+        the leaves' ``sizes``."""
+        queue, count, found, held = [(0.0, 0, self.root)], 1, [], 0
+        while queue and (len(found) < number or held < least):
             _, _, node = heapq.heappop(queue)
             if node.children:
                 for score, child in zip(np.stack([c.centre for c in node.children]) @ query, node.children, strict=True):
@@ -79,6 +80,7 @@ class Tree:
                     count += 1
             else:
                 found.append(node.leaf)
+                held += int(sizes[node.leaf]) if sizes is not None else 0
         return found
 
 
@@ -176,10 +178,14 @@ def search(
     needed = np.sort([at[q][leaf] for q, leaf in zip(true.query_id, true.leaf, strict=True)])
     visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) if len(needed) else tree.leaves
 
+    sizes = np.zeros(tree.leaves, np.int64)
+    for leaf, size in blocks.groupBy("leaf").agg(F.sum(F.length("ids") / 8).cast("long")).collect():
+        sizes[leaf] = size
+
     def route(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             matrix = np.stack(frame.x.to_numpy())
-            leaves = [shared.value.visits(x, visits) for x in matrix]
+            leaves = [shared.value.visits(x, visits, sizes, k + 1) for x in matrix]
             row = np.repeat(np.arange(len(frame)), [len(v) for v in leaves])
             yield pd.DataFrame(_pack(pd.DataFrame({"leaf": np.concatenate(leaves), "id": frame.id.to_numpy()[row]}), matrix[row], 512), columns=["leaf", "query_ids", "queries"])
 

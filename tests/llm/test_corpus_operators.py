@@ -201,3 +201,12 @@ def test_sequences_closed_by_the_segment_limit_need_no_padding():
     done = [s for i in range(1000) for s in packer.add(packing.Piece(i, 0, 20))]
     lengths = [sum(p.length for p in s) for s in [*done, *packer.finish()]]
     assert sum(lengths) == 20_000 and all(n & (n - 1) == 0 for n in lengths)
+
+
+def test_queries_go_on_until_enough_vectors_are_found(spark):
+    # Tight groups of ten: the wanted recall needs few leaves, each with fewer than k vectors.
+    rng = np.random.default_rng(2)
+    x = np.repeat(rng.normal(size=(60, 16)), 10, axis=0) + rng.normal(size=(600, 16)) * 1e-3
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = kmeans_tree.search(vectors, "vec_id % 20 = 0", k=20, recall=0.3, leaf_size=8).toPandas()
+    assert (found.groupby("query_id").size() == 20).all() and found.query_id.nunique() == 30
