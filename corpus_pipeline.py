@@ -42,7 +42,7 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def unrepeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 50 words that an earlier one has. Those of which
     nothing is left go."""
-    left = remove_repeats(docs, keep_layout=True).where("n_removed = 0 or n_removed < n_words")
+    left = remove_repeats(numbered(docs), key="row_id", keep_layout=True).where("n_removed = 0 or n_removed < n_words")
     return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

@@ -210,3 +210,12 @@ def test_queries_go_on_until_enough_vectors_are_found(spark):
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
     found = kmeans_tree.search(vectors, "vec_id % 20 = 0", k=20, recall=0.3, leaf_size=8).toPandas()
     assert (found.groupby("query_id").size() == 20).all() and found.query_id.nunique() == 30
+
+
+def test_pipeline_removes_passages_shared_by_rows_with_equal_ids(spark):
+    import corpus_pipeline
+
+    rows = [(key, f"{words(s, 20)} {words(2, 70)}", 0) for s, key in enumerate([1, 1, None, None], 10)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint").coalesce(1)
+    left = corpus_pipeline.unrepeated_text(spark, docs, "").collect()
+    assert sum(words(2, 70) in r.text for r in left) == 1 and len(left) == 4
