@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import attention_lm, block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, signature_trees
+from roadflow.llm import attention_lm, block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, resampling, signature_trees
 from roadflow.llm.storage import read_corpus
 
 
@@ -71,3 +71,9 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is, by word frequencies and by an attention model."""
     return attention_lm.score_documents(read_corpus(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the rank of those drawn."""
+    docs, target = (read_corpus(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return resampling.resample(docs, target)
