@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import detections as det
-from roadflow.operators import tracking
+from roadflow.operators import movement, tracking
 from roadflow.sources.tables import read_table
 
 
@@ -70,3 +70,13 @@ def approx_unique_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track ids assigned by our tracker to the traffic-class boxes (the stored ids are ignored)."""
     return tracking.track_objects(_boxes(spark, tables_dir))
+
+
+def stopped_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that stand still in view for 30 seconds or more, with place and duration."""
+    return movement.stopped_vehicles(_boxes(spark, tables_dir), _frames(spark, tables_dir))
+
+
+def directional_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles per camera, hour and direction of travel through the picture."""
+    return movement.directional_flow(_boxes(spark, tables_dir), _frames(spark, tables_dir))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import cameras as cam
-from roadflow.operators import counters, density, per_camera, periods, reports
+from roadflow.operators import counters, dashboard, density, per_camera, periods, reports, shared_counters
 from roadflow.sources.tables import read_table
 
-# The reporting instant for the recorded dataset (five weeks from Monday
-# 2025-03-03). The operators take any ``as_of``; these jobs pin this one.
+# The reporting instant for the recorded dataset (five weeks from Monday 2025-03-03).
+# Jobs take another one from their caller as ``as_of``; None means now.
 REPORT_AS_OF = "2025-03-26 12:00:00"
 
 
@@ -26,24 +28,24 @@ def weekday_camera_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekday_camera_summary(_logs(spark, tables_dir))
 
 
-def period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def period_summary(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """The as_of day's sum and mean of total, peak hour with its sum, and row count."""
-    return reports.period_summary(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
+    return reports.period_summary(periods.period_today(_logs(spark, tables_dir), as_of))
 
 
-def hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_trend(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """Class sums by hour of day for the as_of day, all cameras merged."""
-    return reports.hourly_trend(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
+    return reports.hourly_trend(periods.period_today(_logs(spark, tables_dir), as_of))
 
 
-def minute_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minute_trend(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """Class sums by minute of day (HH:mm) for the as_of day."""
-    return reports.minute_trend(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
+    return reports.minute_trend(periods.period_today(_logs(spark, tables_dir), as_of))
 
 
-def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def class_distribution(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """Count and share of each class for the as_of day."""
-    return reports.class_distribution(periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF))
+    return reports.class_distribution(periods.period_today(_logs(spark, tables_dir), as_of))
 
 
 def day_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,9 +84,9 @@ def weekend_night_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.weekend_night_trend(_logs(spark, tables_dir))
 
 
-def camera_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def camera_period_report(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """The period summary for every period and camera, with camera names."""
-    return reports.camera_period_report(_logs(spark, tables_dir), _cameras(spark, tables_dir), REPORT_AS_OF)
+    return reports.camera_period_report(_logs(spark, tables_dir), _cameras(spark, tables_dir), as_of)
 
 
 def classify_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,19 +99,19 @@ def night_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.night_flags(_logs(spark, tables_dir))
 
 
-def period_today(spark: SparkSession, tables_dir: str) -> DataFrame:
+def period_today(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """Log rows of the as_of day."""
-    return periods.period_today(_logs(spark, tables_dir), REPORT_AS_OF)
+    return periods.period_today(_logs(spark, tables_dir), as_of)
 
 
-def period_yesterday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def period_yesterday(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """Log rows of the day before as_of."""
-    return periods.period_yesterday(_logs(spark, tables_dir), REPORT_AS_OF)
+    return periods.period_yesterday(_logs(spark, tables_dir), as_of)
 
 
-def period_this_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+def period_this_week(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """Log rows from Monday of the as_of week onward."""
-    return periods.period_this_week(_logs(spark, tables_dir), REPORT_AS_OF)
+    return periods.period_this_week(_logs(spark, tables_dir), as_of)
 
 
 def period_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,9 +134,9 @@ def camera_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cam.camera_enrich(_logs(spark, tables_dir), _cameras(spark, tables_dir))
 
 
-def active_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
+def active_cameras(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
     """Registered cameras with a row in the 30 minutes before as_of."""
-    return cam.active_cameras(_cameras(spark, tables_dir), _logs(spark, tables_dir), REPORT_AS_OF)
+    return cam.active_cameras(_cameras(spark, tables_dir), _logs(spark, tables_dir), as_of)
 
 
 def class_share_by_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,3 +232,32 @@ def counter_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_camera_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three busiest cameras of each day by true flow."""
     return counters.daily_camera_ranking(_logs(spark, tables_dir))
+
+
+def shared_camera_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True daily flow per camera, also where several loggers write under one camera id."""
+    return shared_counters.shared_camera_flow(_logs(spark, tables_dir))
+
+
+def average_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles expected per camera on a whole weekday and weekend day, from partly logged days."""
+    return shared_counters.average_daily_traffic(_logs(spark, tables_dir))
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF) -> DataFrame:
+    """All panels of the dashboard for all its periods, as of a date the caller gives."""
+    return dashboard.dashboard_panels(_logs(spark, tables_dir), as_of)
+
+
+def keep_dashboard(
+    spark: SparkSession, tables_dir: str, out_dir: str, as_of: str | None = None, every_seconds: float = 5.0, stop: Event | None = None
+) -> int:
+    """Refresh the dashboard again and again until ``stop`` is set, each time into a new
+    folder ``refresh=<number>`` of ``out_dir``. Waits ``every_seconds`` between refreshes and
+    returns how many there were."""
+    stop, done = stop or Event(), 0
+    while not stop.is_set():
+        dashboard_refresh(spark, tables_dir, as_of).coalesce(1).write.parquet(f"{out_dir.rstrip('/')}/refresh={done}")
+        done += 1
+        stop.wait(every_seconds)
+    return done

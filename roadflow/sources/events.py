@@ -9,9 +9,8 @@ folder of JSON message files otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadflow.functions.columns import epoch_micros, parse_log_time, seconds_between
 from roadflow.schemas import LOG_FIELDS, MEASURE_COLUMNS
@@ -20,15 +19,6 @@ TOPIC = "traffic-events"
 ALERTS_TOPIC = "traffic-alerts"
 AGGREGATES_TOPIC = "traffic-aggregated"
 
-# Payload fields as sent: the time stays text, numbers must be JSON numbers.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField("timestamp", T.StringType()), T.StructField("camera_id", T.StringType())]
-    + [T.StructField(c, T.IntegerType()) for c in MEASURE_COLUMNS]
-    + [T.StructField("fps", T.DoubleType())]
-)
-# Strings are never coerced to numbers: a quoted number decodes as null.
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"}
-
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source to the topic-dump layout."""
@@ -64,10 +54,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     timestamp of the form ``yyyy-MM-dd HH:mm:ss``. A field that is absent, null
     or not a JSON number decodes as null; unknown fields are ignored.
     """
-    j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    d = messages.withColumn("_j", j)
-    decoded = [parse_log_time(F.col("_j.timestamp")).alias("timestamp"), F.col("_j.camera_id").alias("camera_id")]
-    decoded += [F.col(f"_j.{c}").alias(c) for c in MEASURE_COLUMNS + ("fps",)]
+    # The parser stops at the object's end; as the only item of an array, it has nothing after it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    d = messages.withColumn("_j", F.when(alone, F.try_parse_json("payload")))
+
+    def number(name: str, kind: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get("_j", f"$.{name}", "variant"))
+        return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get("_j", f"$.{name}", kind)).alias(name)
+
+    decoded = [parse_log_time(F.try_variant_get("_j", "$.timestamp", "string")).alias("timestamp"), F.try_variant_get("_j", "$.camera_id", "string").alias("camera_id")]
+    decoded += [number(c, "int") for c in MEASURE_COLUMNS] + [number("fps", "double")]
     out = d.select(*messages.columns, *decoded)
     return out.withColumn("bad", F.col("payload").isNull() | F.col("timestamp").isNull())
 
