@@ -17,12 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from roadflow.plans import events, frames, models, reports, storage, streams
+from roadflow.plans import capture, events, frames, models, reports, storage, streams
 
 
 def jobs() -> dict:
     found = {}
-    for module in (reports, frames, events, storage, streams, models):
+    for module in (reports, frames, capture, events, storage, streams, models):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:

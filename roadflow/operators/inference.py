@@ -15,15 +15,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from roadflow.schemas import DETECTIONS
+from roadflow.sources.pictures import png_pixels
 
 Box = tuple[int, float, float, float, float, float]
 Model = Callable[[np.ndarray], Iterable[Box]]
 
 
-def image_array(image) -> np.ndarray:
-    """The pixels of a Spark image struct (dict-like) as an H x W x C uint8 array."""
+def image_array(image) -> np.ndarray | None:
+    """The pixels (H x W x C, uint8) of a PNG file's bytes or of a Spark image struct
+    (dict-like); None for a picture that is missing or damaged."""
+    if image is None:
+        return None
+    if isinstance(image, (bytes, bytearray)):
+        try:
+            return png_pixels(bytes(image))
+        except ValueError:
+            return None
     h, w, c = int(image["height"]), int(image["width"]), int(image["nChannels"])
-    return np.frombuffer(bytes(image["data"]), dtype=np.uint8).reshape(h, w, c)
+    return np.frombuffer(bytes(image["data"]), dtype=np.uint8).reshape(h, w, c) if h > 0 else None
 
 
 def _detect(batches: Iterator[pd.DataFrame], model_factory: Callable[[], Model]) -> Iterator[pd.DataFrame]:
@@ -31,7 +40,8 @@ def _detect(batches: Iterator[pd.DataFrame], model_factory: Callable[[], Model])
     for pdf in batches:
         out = {f: [] for f in DETECTIONS.fieldNames()}
         for cam, sess, fno, img in zip(pdf["camera_id"], pdf["session_id"], pdf["frame_no"], pdf["image"]):
-            for det_no, (cls, conf, x1, y1, x2, y2) in enumerate(model(image_array(img))):
+            pixels = image_array(img)
+            for det_no, (cls, conf, x1, y1, x2, y2) in enumerate(model(pixels) if pixels is not None else ()):
                 out["camera_id"].append(cam)
                 out["session_id"].append(sess)
                 out["frame_no"].append(fno)
@@ -48,10 +58,31 @@ def _detect(batches: Iterator[pd.DataFrame], model_factory: Callable[[], Model])
 
 
 def detect_objects(frames: DataFrame, model_factory: Callable[[], Model]) -> DataFrame:
-    """One row per detected box (detections schema, ``track_id`` null) for frames
-    carrying a decoded ``image`` column; frames are processed where they are read."""
-    keyed = frames.select("camera_id", "session_id", "frame_no", "image")
-    return keyed.mapInPandas(lambda it: _detect(it, model_factory), DETECTIONS)
+    """One row per detected box (detections schema, ``track_id`` null) for frames with an
+    ``image`` column of PNG bytes or decoded pixels, processed where they are read. Boxes of
+    a repeated frame count once; pictures that can't be read have none (``frame_table``
+    lists them)."""
+    keyed = frames.select("camera_id", "session_id", "frame_no", "image").where("frame_no is not null")
+    boxes = keyed.mapInPandas(lambda it: _detect(it, model_factory), DETECTIONS)
+    return boxes.dropDuplicates(["session_id", "frame_no", "det_no"])
+
+
+class RectangleDetector:
+    """Finds plain rectangles of one grey level, as simulated clips show them: a class's
+    level is ``first_level`` plus ``step`` times its id, and all else is darker. It lets the
+    whole chain from pictures to log rows run without a trained model."""
+
+    def __init__(self, first_level: int = 100, step: int = 10):
+        self._first, self._step = first_level, step
+
+    def __call__(self, image: np.ndarray) -> Iterable[Box]:
+        grey = image[:, :, 0].astype(np.int16)
+        framed = np.pad(grey, 1, constant_values=-1)
+        corner = (grey >= self._first) & (framed[1:-1, :-2] != grey) & (framed[:-2, 1:-1] != grey)
+        for y, x in np.argwhere(corner).tolist():
+            level = grey[y, x]
+            width, height = (int(np.argmax(np.append(line != level, True))) for line in (grey[y, x:], grey[y:, x]))
+            yield int(level - self._first) // self._step, 1.0, x, y, x + width, y + height
 
 
 class OnnxDetector:

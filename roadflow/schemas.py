@@ -73,10 +73,22 @@ DETECTIONS = T.StructType(
     ]
 )
 
+#: Clips kept as pictures: one PNG file per frame.
+FRAME_IMAGES = T.StructType(
+    [
+        T.StructField("camera_id", T.StringType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("frame_no", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("image", T.BinaryType()),
+    ]
+)
+
 TABLES = {
     "cameras": CAMERAS,
     "traffic_logs": TRAFFIC_LOGS,
     "traffic_events": TRAFFIC_EVENTS,
     "frames": FRAMES,
     "detections": DETECTIONS,
+    "frame_images": FRAME_IMAGES,
 }
