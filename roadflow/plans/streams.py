@@ -24,7 +24,7 @@ from roadflow.plans.workspace import run_dir
 from roadflow.schemas import LOG_FIELDS
 from roadflow.sources import events as ev
 from roadflow.sources.tables import read_table, stream_table
-from roadflow.streaming import relay, sinks, traffic
+from roadflow.streaming import notices, relay, sinks, traffic
 from roadflow.streaming import reports as live
 
 
@@ -194,3 +194,23 @@ def stream_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     """The as_of day's class distribution, kept current over the log stream."""
     day = parse_instant(REPORT_AS_OF).date()
     return _live_dashboard(spark, tables_dir, "stream_class_distribution", lambda p: reports.distribution_from_partials(p, day))
+
+
+def congestion_notices(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    threshold: float = 30.0,
+    max_files: int | None = None,
+    processing_time: str | None = None,
+) -> DataFrame:
+    """One notice per camera and congested spell, kept current over the log stream and
+    published to traffic-alerts whenever it changes; returns those that hold.
+
+    Another run with the same ``out_dir`` goes on where the last one stopped. With a
+    ``processing_time`` such as ``"5 seconds"`` the job goes on until it is interrupted."""
+    out = run_dir(spark, "congestion_notices", out_dir)
+    cameras = read_table(spark, tables_dir, "cameras")
+    sums = notices.window_sums(stream_table(spark, tables_dir, "traffic_logs", max_files))
+    sinks.start(sums, notices.notice_writer(cameras, out, float(threshold)), f"{out}/checkpoint", "update", processing_time).awaitTermination()
+    return notices.with_camera(notices.current_notices(spark, out), cameras)
