@@ -2,7 +2,7 @@
 
 The tree is fitted on a bounded sample; then every vector is assigned to a leaf. A query
 visits leaves best bin first: a priority queue holds the open branches by the inner
-product with their centres. How many leaves to visit is calibrated: for some queries the
+product with the means of the vectors below them. How many leaves to visit is calibrated: for some queries the
 true neighbours among all vectors are computed, and visits are widened until the wanted
 recall is reached.
 """
@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 from roadflow.llm.storage import written
 
 
+#: Queries whose neighbours a task holds before it passes them on.
+MAX_HELD = 50_000
+
+
 @dataclass
 class Node:
     centre: np.ndarray
     children: list[Node] = field(default_factory=list)
     leaf: int = -1
+    centres: np.ndarray | None = None  # of the children, one row each
 
 
 def _k_means(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -68,6 +73,21 @@ class Tree:
             todo += [(child, rows[own == j]) for j, child in enumerate(node.children) if (own == j).any()]
         return out
 
+    def place(self, means: dict[int, np.ndarray], sizes: np.ndarray) -> None:
+        """Move every centre to the mean of the vectors that lie below it."""
+
+        def move(node: Node) -> int:
+            if not node.children:
+                node.centre = means.get(node.leaf, node.centre)
+                return int(sizes[node.leaf])
+            held = [move(child) for child in node.children]
+            if sum(held):
+                node.centre = np.average([c.centre for c in node.children], axis=0, weights=held)
+            node.centres = np.stack([c.centre for c in node.children])
+            return sum(held)
+
+        move(self.root)
+
     def visits(self, query: np.ndarray, number: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
         """``number`` leaves, best bin first, and more until they hold ``least`` vectors by
         the leaves' ``sizes``."""
@@ -75,8 +95,8 @@ class Tree:
         while queue and (len(found) < number or held < least):
             _, _, node = heapq.heappop(queue)
             if node.children:
-                for score, child in zip(np.stack([c.centre for c in node.children]) @ query, node.children, strict=True):
-                    heapq.heappush(queue, (-float(score), count, child))
+                for score, child in zip((node.centres @ query).tolist(), node.children, strict=True):
+                    heapq.heappush(queue, (-score, count, child))
                     count += 1
             else:
                 found.append(node.leaf)
@@ -84,25 +104,58 @@ class Tree:
         return found
 
 
-def nearest(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Ids and inner products of each query's ``k`` nearest rows of ``x``, itself left out.
+class Nearest:
+    """Each query's ``k`` nearest rows of the blocks seen so far, itself left out.
 
-    A matrix product finds the candidates. Their products are then summed in one fixed
-    order, so that equal vectors tie exactly wherever they are stored.
+    A matrix product finds the rows of a block that can still get among them. Their products
+    are then summed in one fixed order, so that equal vectors tie exactly wherever they are
+    stored. Ties go to the smaller id. ``mark`` is returned with each row of its block.
     """
-    out = []
-    rough = queries @ x.T
-    slack = 1e-9 * (np.linalg.norm(queries, axis=1) * np.linalg.norm(x, axis=1).max(initial=0) + 1e-300)
-    for i, query in enumerate(queries):
-        row = np.where(ids == query_ids[i], -np.inf, rough[i])
-        near = np.flatnonzero(row >= (np.partition(row, -k)[-k] if len(row) > k else -np.inf) - slack[i])
-        near = near[ids[near] != query_ids[i]]
-        score = np.zeros(len(near))
+
+    def __init__(self, k: int):
+        self._k, self._at = k, {}
+        self._ids, self._marks, self._scores = np.zeros((0, k), np.int64), np.zeros((0, k), np.int64), np.zeros((0, k))
+
+    def __len__(self) -> int:
+        return len(self._at)
+
+    def _rows(self, query_ids: np.ndarray) -> np.ndarray:
+        found = np.fromiter((self._at.setdefault(q, len(self._at)) for q in query_ids.tolist()), np.int64, len(query_ids))
+        if (new := len(self._at) - len(self._ids)) > 0:
+            new += len(self._at)  # grow in doubling steps
+            self._ids, self._marks = (np.concatenate([v, np.zeros((new, self._k), np.int64)]) for v in (self._ids, self._marks))
+            self._scores = np.concatenate([self._scores, np.full((new, self._k), -np.inf)])
+        return found
+
+    def add(self, queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, mark: int = 0) -> None:
+        k, own = self._k, self._rows(query_ids)
+        rough = queries @ x.T
+        rough[query_ids[:, None] == ids[None, :]] = -np.inf
+        slack = 1e-9 * (np.linalg.norm(queries, axis=1) * np.linalg.norm(x, axis=1).max(initial=0) + 1e-300)
+        least = self._scores[own, -1]
+        if len(x) > k:
+            least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k]) if np.isinf(least).any() else least
+        row, near = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
+        if not len(row):
+            return
+        left, right, score = queries[row].T, x[near].T, np.zeros(len(row))
         for d in range(x.shape[1]):
-            score += query[d] * x[near, d]
-        best = np.lexsort((ids[near], -score))[:k]
-        out.append((ids[near][best], score[best]))
-    return out
+            score += left[d] * right[d]
+        changed = np.unique(row)
+        old = own[changed]
+        row = np.concatenate([np.repeat(changed, k), row])
+        score = np.concatenate([self._scores[old].ravel(), score])
+        found = np.concatenate([self._ids[old].ravel(), ids[near]])
+        marks = np.concatenate([self._marks[old].ravel(), np.full(len(near), mark)])
+        order = np.lexsort((found, -score, row))
+        best = order[np.searchsorted(row[order], changed)[:, None] + np.arange(k)]
+        self._scores[old], self._ids[old], self._marks[old] = score[best], found[best], marks[best]
+
+    def frame(self) -> pd.DataFrame:
+        """All that was found: ``query_id``, ``vec_id``, ``score`` and ``leaf`` (the mark)."""
+        row, column = np.nonzero(self._scores[: len(self._at)] > -np.inf)
+        keys = np.fromiter(self._at, np.int64, len(self._at))
+        return pd.DataFrame({"query_id": keys[row], "vec_id": self._ids[row, column], "score": self._scores[row, column], "leaf": self._marks[row, column]})
 
 
 def _pack(frame: pd.DataFrame, matrix: np.ndarray, rows: int) -> Iterator[tuple[int, bytes, bytes]]:
@@ -159,18 +212,37 @@ def search(
     def unpack(ids: bytes, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
         return np.frombuffer(ids, np.int64), np.frombuffer(matrix, np.float64).reshape(-1, width)
 
+    def add_up(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, tuple[int, np.ndarray]] = {}
+        for frame in frames:
+            for leaf, raw_ids, raw in zip(frame.leaf, frame.ids, frame.matrix, strict=True):
+                ids, x = unpack(raw_ids, raw)
+                rows, total = held.get(leaf, (0, np.zeros(width)))
+                held[leaf] = rows + len(ids), total + x.sum(0)
+        yield pd.DataFrame([(leaf, rows, total) for leaf, (rows, total) in held.items()], columns=["leaf", "rows", "total"])
+
+    def sum_leaf(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"leaf": parts.leaf[:1], "rows": [parts["rows"].sum()], "total": [np.sum(parts.total.to_list(), axis=0)]})
+
+    # One row for each leaf comes back: as many as the sample allows.
+    held = "leaf bigint, rows bigint, total array<double>"
+    leaves = blocks.mapInPandas(add_up, held).groupBy("leaf").applyInPandas(sum_leaf, held).toPandas()
+    sizes = np.zeros(tree.leaves, np.int64)
+    sizes[leaves.leaf] = leaves["rows"]
+    tree.place({leaf: np.asarray(total) / rows for leaf, rows, total in leaves.itertuples(index=False)}, sizes)
+    routing = spark.sparkContext.broadcast(tree)
+
     asked = picked[picked["query"]].head(calibration_queries)
     asked = asked if len(asked) else picked.head(calibration_queries)
     tried, tried_ids = np.stack(asked.x.to_numpy()), asked.id.to_numpy(np.int64)
 
     def truth(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, list[tuple[float, int, int]]] = {}
+        best = Nearest(k)
         for frame in frames:
             for leaf, raw_ids, raw in zip(frame.leaf, frame.ids, frame.matrix, strict=True):
                 ids, x = unpack(raw_ids, raw)
-                for q, (near, score) in zip(tried_ids.tolist(), nearest(tried, tried_ids, x, ids, k), strict=True):
-                    best[q] = heapq.nsmallest(k, best.get(q, []) + [(-s, i, leaf) for s, i in zip(score.tolist(), near.tolist(), strict=True)])
-        yield pd.DataFrame([(q, i, -s, leaf) for q, found in best.items() for s, i, leaf in found], columns=["query_id", "vec_id", "score", "leaf"])
+                best.add(tried, tried_ids, x, ids, leaf)
+        yield best.frame()
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     true = blocks.mapInPandas(truth, schema + ", leaf bigint").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).toPandas()
@@ -178,25 +250,23 @@ def search(
     needed = np.sort([at[q][leaf] for q, leaf in zip(true.query_id, true.leaf, strict=True)])
     visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) if len(needed) else tree.leaves
 
-    sizes = np.zeros(tree.leaves, np.int64)
-    for leaf, size in blocks.groupBy("leaf").agg(F.sum(F.length("ids") / 8).cast("long")).collect():
-        sizes[leaf] = size
-
     def route(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             matrix = np.stack(frame.x.to_numpy())
-            leaves = [shared.value.visits(x, visits, sizes, k + 1) for x in matrix]
+            leaves = [routing.value.visits(x, visits, sizes, k + 1) for x in matrix]
             row = np.repeat(np.arange(len(frame)), [len(v) for v in leaves])
             yield pd.DataFrame(_pack(pd.DataFrame({"leaf": np.concatenate(leaves), "id": frame.id.to_numpy()[row]}), matrix[row], 512), columns=["leaf", "query_ids", "queries"])
 
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, list[tuple[float, int]]] = {}
+        best = Nearest(k)
         for frame in frames:
             for query_ids, queries, ids, matrix in zip(frame.query_ids, frame.queries, frame.ids, frame.matrix, strict=True):
                 (own, q), (ids, x) = unpack(query_ids, queries), unpack(ids, matrix)
-                for i, (near, score) in zip(own.tolist(), nearest(q, own, x, ids, k), strict=True):
-                    best[i] = heapq.nsmallest(k, best.get(i, []) + list(zip((-score).tolist(), near.tolist(), strict=True)))
-        yield pd.DataFrame([(q, i, -s) for q, found in best.items() for s, i in found], columns=["query_id", "vec_id", "score"])
+                best.add(q, own, x, ids)
+            if len(best) > MAX_HELD:
+                yield best.frame().drop(columns="leaf")
+                best = Nearest(k)
+        yield best.frame().drop(columns="leaf")
 
     routed = usable.where("query").select("id", "x").mapInPandas(route, "leaf bigint, query_ids binary, queries binary")
     found = routed.join(blocks, "leaf").select("query_ids", "queries", "ids", "matrix").mapInPandas(compare, schema)
