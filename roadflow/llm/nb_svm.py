@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +95,44 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, buckets: int = BUCKETS, c: f
     return model
 
 
+def trained_model(docs: DataFrame, labels: DataFrame, label: str, key: str, text: str, folds: int, held_out: int, max_training_rows: int) -> Model:
+    """Fitted on at most ``max_training_rows`` labelled documents outside the held-out fold."""
+
+    def extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ngrams = Ngrams()
+        for frame in frames:
+            yield pd.DataFrame({"grams": [ngrams.of(t).astype(np.int32).tobytes() for t in frame.text], "label": frame.label})
+
+    sample = training_rows(docs, labels, label, key, text, folds, held_out, max_training_rows)
+    found = sample.mapInPandas(extract, "grams binary, label int").toPandas()
+    return fit([np.frombuffer(g, np.int32) for g in found.grams], found.label.to_numpy(int))
+
+
+def good_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    at_least: float = 0.3,
+    label: str = "quality",
+    key: str = "doc_id",
+    text: str = "text",
+    folds: int = 5,
+    held_out: int = 0,
+    max_training_rows: int = 10_000,
+) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` scores ``at_least`` so high, unchanged.
+    Rows are scored and sorted out in one step, a few at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(trained_model(docs, labels, label, key, text, folds, held_out, max_training_rows))
+    place = docs.columns.index(text)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams = Ngrams()
+        for batch in batches:
+            good = [shared.value.probability(ngrams.of(t.as_py())) >= at_least for t in batch.column(place)]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -113,14 +152,7 @@ def score_quality(
     returns all other columns too.
     """
 
-    def extract(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ngrams = Ngrams()
-        for frame in frames:
-            yield pd.DataFrame({"grams": [ngrams.of(t).astype(np.int32).tobytes() for t in frame.text], "label": frame.label})
-
-    sample = training_rows(docs, labels, label, key, text, folds, held_out, max_training_rows)
-    found = sample.mapInPandas(extract, "grams binary, label int").toPandas()
-    model = fit([np.frombuffer(g, np.int32) for g in found.grams], found.label.to_numpy(int))
+    model = trained_model(docs, labels, label, key, text, folds, held_out, max_training_rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -30,6 +30,8 @@ _FREQUENT = 64
 #: Larger families are compared part by part.
 FAMILY_PART = 1500
 _WORDS64, _LEAF, _FAN_OUT = 8, 64, 4
+#: Bitmaps compared at once, and n-grams brought together at once, on average.
+_COMPARED_BYTES, _GROUP_BYTES = 4 << 20, 16 << 20
 
 
 class NgramSets:
@@ -112,7 +114,9 @@ class SignatureTree:
             low, high = below[1], below[2]
             useful &= 100 * np.minimum(high[a], high[b]) >= self.share * np.maximum(low[a], low[b])
             a, b = a[useful], b[useful]
-            good = possible(tuple(v[a] for v in below), tuple(v[b] for v in below), self.share)
+            step = max(1, _COMPARED_BYTES // below[0][0].nbytes)
+            parts = [possible(tuple(v[a[at : at + step]] for v in below), tuple(v[b[at : at + step]] for v in below), self.share) for at in range(0, len(a), step)]
+            good = np.concatenate(parts) if parts else np.zeros(0, bool)
             for x, y in zip(a[good].tolist(), b[good].tolist(), strict=True):
                 if level > 1:
                     todo.append((level - 1, x, y))
@@ -268,7 +272,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 found += [(nodes[a], nodes[b]) for a, b in exact_links([np.frombuffer(g, np.uint64) for g in rows.grams], share)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    buckets = families.count() // 500 + 1
+    rows, grams = families.join(sets.select("node", "size"), "node").agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    buckets = max(rows // 500, 8 * grams // _GROUP_BYTES) + 1
     members = members.withColumn("bucket", F.pmod(F.xxhash64("root", "i", "j"), F.lit(buckets))).repartition(buckets, "bucket")
     links = members.groupBy("bucket").applyInPandas(link, "a bigint, b bigint")
     joined = connected_components(links)

@@ -30,7 +30,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, column: str = "row_id") -> DataFrame:
-    """A written copy of ``docs`` with a unique, fixed number on each row, so that rows
-    stay apart even where their ids repeat."""
-    return written(docs.withColumn(column, F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``row_id``, ``text`` and, as one column ``others``, all other columns of ``docs``,
+    written. Rows stay apart even where their ids repeat, and no column's name can clash
+    with one that an operator adds."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+    return written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(text).alias("text"), others.alias("others")), "numbered")
+
+
+def restored(rows: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+    """The columns that ``numbered`` put away, as they were."""
+    return rows.select(*[F.col("text").alias(text) if c == text else F.col("others")[c].alias(c) for c in columns])

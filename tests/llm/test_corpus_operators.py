@@ -219,3 +219,34 @@ def test_pipeline_removes_passages_shared_by_rows_with_equal_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint").coalesce(1)
     left = corpus_pipeline.unrepeated_text(spark, docs, "").collect()
     assert sum(words(2, 70) in r.text for r in left) == 1 and len(left) == 4
+
+
+def test_pipeline_stages_in_order(spark, tmp_path):
+    import corpus_pipeline
+
+    def good(seed: int, count: int = 80) -> str:
+        return f"{words(seed, count)} good sign"
+
+    # Made-up documents: the words "good sign" tell good ones from the rest.
+    schema = "doc_id bigint, text string, n_chars int, score string, row_id string, n_words string, text_ string"
+    long = good(1, 400)
+    texts = [good(2), good(2), long, long.replace("w1", "v1", 1), f"{good(3)} {words(4, 60)}", f"{good(5)} {words(4, 60)}", f"{words(6, 80)} other mark", good(7)]
+    rows = [(i % 7, t, len(t), "s", "r", "n", "x") for i, t in enumerate(texts)] + [(None, None, None, None, None, None, None), (3, "", 0, "s", "r", "n", "x")]
+    labelled = [(1000 + i, words(50 + i, 30) + (" good sign" if i % 2 else " other mark"), 0, "s", "r", "n", "x") for i in range(400)]
+    spark.createDataFrame([(r[0], int("good" in r[1])) for r in labelled], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(rows + labelled, schema).coalesce(2)
+    sizes, planted = [], set(texts)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), name.replace(" ", "-"))
+        assert docs.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+        found = [r for r in docs.collect() if r.text in planted or r.text and r.text.startswith(good(5)[:300])]
+        assert all((r.score, r.row_id, r.n_words, r.n_chars) == ("s", "r", "n", len(r.text)) for r in found)
+        sizes.append(len(found))
+    assert sizes == [7, 6, 5, 5]
+    assert sum(words(4, 60) in r.text for r in found) == 1
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    nothing = spark.createDataFrame([], schema)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, str(tmp_path)).count() == 0
+    assert "n_chars" not in corpus_pipeline.unrepeated_text(spark, docs.drop("n_chars"), str(tmp_path)).columns
