@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,34 @@ from roadflow.plans.workspace import run_dir
 from roadflow.sources.tables import table_path
 
 
+_RECORDS: list[list[str]] = []
+
+
+@contextmanager
+def recorded() -> Iterator[list[str]]:
+    """Lists the tables that ``written`` makes inside the ``with`` block."""
+    made: list[str] = []
+    _RECORDS.append(made)
+    try:
+        yield made
+    finally:
+        _RECORDS.pop()
+
+
+def discard(made: list[str], needed: DataFrame) -> list[str]:
+    """Delete tables that ``recorded`` listed, and let Spark drop the shuffle files of steps
+    that nothing refers to any more. Tables that ``needed`` reads stay and are returned."""
+    spark = needed.sparkSession
+    jvm, files = spark.sparkContext._jvm, needed.inputFiles()
+    kept = [path for path in made if any(f"/{path.rsplit('/', 1)[1]}/" in file for file in files)]
+    for path in set(made) - set(kept):
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    gc.collect()
+    jvm.System.gc()
+    return kept
+
+
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -24,9 +55,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="roadflow-"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-"))
     path = run_dir(spark, f"llm/{label}")
     df.write.parquet(path)
+    for made in _RECORDS:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from roadflow.llm import attention_lm, block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, signature_trees
+from roadflow.sources.tables import path_exists
 
 COLUMNS = "doc_id bigint, text string, block string, slot int"  # the last two clash with names used inside
 
@@ -235,10 +236,12 @@ def test_pipeline_stages_in_order(spark, tmp_path):
     labelled = [(1000 + i, words(50 + i, 30) + (" good sign" if i % 2 else " other mark"), 0, "s", "r", "n", "x") for i in range(400)]
     spark.createDataFrame([(r[0], int("good" in r[1])) for r in labelled], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame(rows + labelled, schema).coalesce(2)
-    sizes, planted = [], set(texts)
+    sizes, planted, made = [], set(texts), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), name.replace(" ", "-"))
         assert docs.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+        made_before, made = made, list(corpus_pipeline._made_before)
+        assert not any(path_exists(spark, path) for path in made_before)
         found = [r for r in docs.collect() if r.text in planted or r.text and r.text.startswith(good(5)[:300])]
         assert all((r.score, r.row_id, r.n_words, r.n_chars) == ("s", "r", "n", len(r.text)) for r in found)
         sizes.append(len(found))
