@@ -8,6 +8,9 @@ packed sequences. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +20,35 @@ from roadflow.llm.packing import pack_documents
 from roadflow.llm.queries import tokenizer_file
 from roadflow.llm.repeated_phrases import remove_repeats
 from roadflow.llm.signature_trees import similar_documents
-from roadflow.llm.storage import numbered, read_corpus, restored, written
+from roadflow.llm.storage import discard, numbered, read_corpus, recorded, restored, written
+
+
+_made_before: list[str] = []
+
+
+def _stage(work: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """A stage whose intermediate tables go when the next one starts. By then its result has
+    to be written, as ``run`` does; tables that the next stage's documents still need stay."""
+
+    @wraps(work)
+    def tidy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        _made_before[:] = discard(_made_before, docs)
+        with recorded() as made:
+            result = work(spark, docs, tables_dir)
+        _made_before.extend(made)
+        return result
+
+    return tidy
 
 
+@_stage
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject. A null text counts as empty;
     repeated rows are judged alike."""
     return nb_svm.good_documents(docs, read_corpus(spark, tables_dir, "labels"))
 
 
+@_stage
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text, the one with the largest id. Null and empty texts count
     as equal; of repeated ids one row stays."""
@@ -35,6 +58,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return restored(rows.join(kept, "row_id", "left_semi"), docs.columns)
 
 
+@_stage
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that is linked by 80 % equal shingles of five words.
     Texts without words are linked with nothing and stay."""
@@ -43,6 +67,7 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return restored(rows.join(kept, "row_id", "left_semi"), docs.columns)
 
 
+@_stage
 def unrepeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 50 words that an earlier row has, also one with the same
     id. Those of which nothing is left go; texts that lose nothing, null ones too, stay as
@@ -54,6 +79,7 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return restored(left, docs.columns)
 
 
+@_stage
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids packed into sequences of at most 4096, one row per piece of a document. A
     null text counts as empty, and an empty one is a single end token."""

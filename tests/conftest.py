@@ -21,7 +21,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="roadflow-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-tests-"))
     yield session
 
 
