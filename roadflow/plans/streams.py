@@ -1,16 +1,19 @@
-"""Streaming jobs over a table folder, run as bounded replays.
-
-Each job streams its input table (new files are new rows), keeps its own
-checkpoint, writes micro-batches idempotently, processes all available input,
-stops, and returns the final result read back from its output. To keep a query
-running, build it from ``roadflow.streaming`` and start it with
-``streaming.sinks.start(..., processing_time="5 seconds")``. When a windowed replay
-reaches the end of its input, the windows still open under the watermark are
-closed and written once.
+"""Streaming jobs over a table folder.
+
+Each job streams its input table (new files are new rows), keeps its own checkpoint, writes
+micro-batches idempotently and returns the result read back from its output. All take the
+same settings:
+
+- ``out_dir``: where results and checkpoint are kept. Another run with the same folder goes
+  on where the last one stopped; by default each run gets a new one.
+- ``processing_time``, such as ``"5 seconds"``: keep running, with a micro-batch that often,
+  until interrupted. By default a job processes what is there and ends.
+- ``max_files``: most files in a micro-batch.
 """
 
 from __future__ import annotations
 
+import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +31,21 @@ from roadflow.streaming import notices, relay, sinks, traffic
 from roadflow.streaming import reports as live
 
 
-def _replay_windows(spark, tables_dir, job, build, window_seconds, finish=None, topic=None, lateness=traffic.LATENESS):
+def _run_options(spark, job, out_dir=None, processing_time=None, max_files=None):
+    """Where the job keeps its results and checkpoint, and how it is triggered."""
+    return run_dir(spark, job, out_dir), {"processing_time": processing_time}
+
+
+def _stream(spark, tables_dir, name, run):
+    return stream_table(spark, tables_dir, name, run.get("max_files"))
+
+
+def _replay_windows(spark, tables_dir, job, build, window_seconds, finish=None, topic=None, lateness=traffic.LATENESS, **run):
     """Run ``build`` (decoded rows to windowed results, ``window_seconds`` long at
     most) over the topic in append mode; ``finish`` post-processes each batch and
-    ``topic`` names where its rows are also published."""
-    out = run_dir(spark, job)
+    ``topic`` names where its rows are also published. Windows that are still open when
+    the input ends are kept apart, as they stand: a later run may change them."""
+    out, options = _run_options(spark, job, **run)
     finish = finish or (lambda df: df)
 
     def emit(df: DataFrame, batch_id) -> None:
@@ -44,34 +57,34 @@ def _replay_windows(spark, tables_dir, job, build, window_seconds, finish=None,
         finally:
             final.unpersist()
 
-    stream = build(traffic.decoded_stream(stream_table(spark, tables_dir, "traffic_events"), lateness))
-    q = sinks.run_available(stream, emit, f"{out}/checkpoint", "append")
-    # End of input: every window still open closes now, computed once in batch. Only
-    # rows newer than the watermark minus the window length can fall in such windows;
+    stream = build(traffic.decoded_stream(_stream(spark, tables_dir, "traffic_events", run), lateness))
+    sinks.run(stream, emit, f"{out}/checkpoint", "append", **options)
+    # Only rows newer than the watermark minus the window length can fall in open windows;
     # copies of a row share its time, so deduplicating after the cut stays exact.
-    watermark = sinks.final_watermark(q)
+    watermark = sinks.stored_watermark(spark, f"{out}/checkpoint")
     rows = ev.good_rows(read_table(spark, tables_dir, "traffic_events"))
     if watermark is not None:
         rows = rows.filter(F.col("timestamp") >= ntz(watermark - timedelta(seconds=window_seconds)))
-    tail = build(ev.distinct_rows(rows).withColumn("event_time", ev.event_time("timestamp")))
+    still_open = build(ev.distinct_rows(rows).withColumn("event_time", ev.event_time("timestamp")))
     if watermark is not None:
-        tail = tail.filter(F.col("window_end") > ntz(watermark))
-    emit(tail, "end")
-    schema = finish(tail).schema
-    return sinks.read_batches(spark, f"{out}/windows", schema)
+        still_open = still_open.filter(F.col("window_end") > ntz(watermark))
+    still_open = finish(still_open)
+    sinks.write_batch(still_open, f"{out}/open", time.time_ns())
+    closed = sinks.read_batches(spark, f"{out}/windows", still_open.schema)
+    return closed.unionByName(sinks.read_newest_batch(spark, f"{out}/open", still_open.schema))
 
 
-def stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_counts(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Class sums and samples per camera and minute, each window emitted once when closed."""
-    return _replay_windows(spark, tables_dir, "stream_counts", traffic.minute_counts, 60)
+    return _replay_windows(spark, tables_dir, "stream_counts", traffic.minute_counts, 60, **run)
 
 
-def stream_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_density(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Density and level per camera over 5-minute windows sliding by 1 minute."""
-    return _replay_windows(spark, tables_dir, "stream_density", traffic.sliding_density, 300)
+    return _replay_windows(spark, tables_dir, "stream_density", traffic.sliding_density, 300, **run)
 
 
-def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Congestion alerts for every high-density sliding window, published to traffic-alerts."""
     cameras = read_table(spark, tables_dir, "cameras")
 
@@ -79,22 +92,22 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         return traffic.sliding_density(rows).filter(F.col("level") == "high")
 
     return _replay_windows(
-        spark, tables_dir, "stream_alerts", high, 300, lambda df: traffic.congestion_alerts(df, cameras), ev.ALERTS_TOPIC
+        spark, tables_dir, "stream_alerts", high, 300, lambda df: traffic.congestion_alerts(df, cameras), ev.ALERTS_TOPIC, **run
     )
 
 
-def stream_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_aggregates(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Hourly per-camera aggregates, each closed hour published to traffic-aggregated."""
     return _replay_windows(
-        spark, tables_dir, "stream_aggregates", traffic.hourly_aggregates, 3600, topic=ev.AGGREGATES_TOPIC
+        spark, tables_dir, "stream_aggregates", traffic.hourly_aggregates, 3600, topic=ev.AGGREGATES_TOPIC, **run
     )
 
 
-def stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Each distinct decoded log row of the topic once, with bounded deduplication state."""
-    out = run_dir(spark, "stream_dedupe")
-    rows = traffic.decoded_stream(stream_table(spark, tables_dir, "traffic_events")).drop("event_time")
-    sinks.run_available(rows, sinks.append_batches(f"{out}/rows"), f"{out}/checkpoint", "append")
+    out, options = _run_options(spark, "stream_dedupe", **run)
+    rows = traffic.decoded_stream(_stream(spark, tables_dir, "traffic_events", run)).drop("event_time")
+    sinks.run(rows, sinks.append_batches(f"{out}/rows"), f"{out}/checkpoint", "append", **options)
     return sinks.read_batches(spark, f"{out}/rows", rows.schema)
 
 
@@ -122,11 +135,11 @@ def event_consume(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return sinks.read_batches(spark, f"{out}/rows", decoded.select(*LOG_FIELDS).schema)
 
 
-def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_publish(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Relay each camera's newest log row to traffic-events as keyed JSON whenever new
     rows arrive; returns the last message published per key."""
-    out = run_dir(spark, "event_publish")
-    newest = relay.newest_per_camera(stream_table(spark, tables_dir, "traffic_logs"))
+    out, options = _run_options(spark, "event_publish", **run)
+    newest = relay.newest_per_camera(_stream(spark, tables_dir, "traffic_logs", run))
 
     def emit(df: DataFrame, batch_id) -> None:
         df = df.persist()
@@ -136,64 +149,64 @@ def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
         finally:
             df.unpersist()
 
-    sinks.run_available(newest, emit, f"{out}/checkpoint", "update")
+    sinks.run(newest, emit, f"{out}/checkpoint", "update", **options)
     schema = T.StructType(newest.schema.fields + [T.StructField("batch_no", T.LongType())])
     published = sinks.read_batches(spark, f"{out}/published", schema)
     last = published.groupBy("msg_key").agg(F.max_by(F.struct(*newest.columns), F.col("batch_no")).alias("_m"))
     return last.select(*[F.col(f"_m.{c}").alias(c) for c in newest.columns])
 
 
-def _live_report(spark, tables_dir, job, build):
-    out = run_dir(spark, job)
-    result = build(stream_table(spark, tables_dir, "traffic_logs"))
-    sinks.run_available(result, sinks.latest_snapshot(f"{out}/snapshots"), f"{out}/checkpoint", "complete")
+def _live_report(spark, tables_dir, job, build, **run):
+    out, options = _run_options(spark, job, **run)
+    result = build(_stream(spark, tables_dir, "traffic_logs", run))
+    sinks.run(result, sinks.latest_snapshot(f"{out}/snapshots"), f"{out}/checkpoint", "complete", **options)
     return sinks.read_newest_batch(spark, f"{out}/snapshots", result.schema)
 
 
-def stream_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_trend(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Class sums by hour of day, kept current over the log stream."""
-    return _live_report(spark, tables_dir, "stream_hourly_trend", live.hourly_trend)
+    return _live_report(spark, tables_dir, "stream_hourly_trend", live.hourly_trend, **run)
 
 
-def stream_minute_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_minute_trend(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Class sums by minute of day, kept current over the log stream."""
-    return _live_report(spark, tables_dir, "stream_minute_trend", live.minute_trend)
+    return _live_report(spark, tables_dir, "stream_minute_trend", live.minute_trend, **run)
 
 
-def stream_day_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_day_type_summary(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Weekday against weekend totals, kept current over the log stream."""
-    return _live_report(spark, tables_dir, "stream_day_type_summary", live.day_type_summary)
+    return _live_report(spark, tables_dir, "stream_day_type_summary", live.day_type_summary, **run)
 
 
-def _live_dashboard(spark, tables_dir, job, finish):
+def _live_dashboard(spark, tables_dir, job, finish, **run):
     """Keep the date-hour partials current over the log stream and finish one report
     from them in every micro-batch."""
-    out = run_dir(spark, job)
-    partials = live.dashboard_partials(stream_table(spark, tables_dir, "traffic_logs"))
+    out, options = _run_options(spark, job, **run)
+    partials = live.dashboard_partials(_stream(spark, tables_dir, "traffic_logs", run))
 
     def emit(df: DataFrame, batch_id) -> None:
         sinks.write_batch(finish(df), f"{out}/reports", batch_id)
 
-    sinks.run_available(partials, emit, f"{out}/checkpoint", "complete")
+    sinks.run(partials, emit, f"{out}/checkpoint", "complete", **options)
     schema = finish(spark.createDataFrame([], partials.schema)).schema
     return sinks.read_newest_batch(spark, f"{out}/reports", schema)
 
 
-def stream_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_period_summary(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF, **run) -> DataFrame:
     """The as_of day's period summary, kept current over the log stream."""
-    day = parse_instant(REPORT_AS_OF).date()
-    return _live_dashboard(spark, tables_dir, "stream_period_summary", lambda p: reports.summary_from_partials(p, day))
+    day = parse_instant(as_of).date()
+    return _live_dashboard(spark, tables_dir, "stream_period_summary", lambda p: reports.summary_from_partials(p, day), **run)
 
 
-def stream_weekend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_weekend_uplift(spark: SparkSession, tables_dir: str, **run) -> DataFrame:
     """Weekend against weekday uplift, kept current over the log stream."""
-    return _live_dashboard(spark, tables_dir, "stream_weekend_uplift", reports.uplift_from_partials)
+    return _live_dashboard(spark, tables_dir, "stream_weekend_uplift", reports.uplift_from_partials, **run)
 
 
-def stream_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_class_distribution(spark: SparkSession, tables_dir: str, as_of: str | None = REPORT_AS_OF, **run) -> DataFrame:
     """The as_of day's class distribution, kept current over the log stream."""
-    day = parse_instant(REPORT_AS_OF).date()
-    return _live_dashboard(spark, tables_dir, "stream_class_distribution", lambda p: reports.distribution_from_partials(p, day))
+    day = parse_instant(as_of).date()
+    return _live_dashboard(spark, tables_dir, "stream_class_distribution", lambda p: reports.distribution_from_partials(p, day), **run)
 
 
 def congestion_notices(

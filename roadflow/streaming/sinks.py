@@ -8,7 +8,7 @@ records which batches are done.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,20 +87,26 @@ def start(
     return w.start()
 
 
-def run_available(df: DataFrame, handler, checkpoint: str, output_mode: str) -> StreamingQuery:
-    """Process all available input, then stop; returns the finished query."""
-    q = start(df, handler, checkpoint, output_mode, processing_time=None)
+def run(df: DataFrame, handler, checkpoint: str, output_mode: str, processing_time: str | None = None) -> StreamingQuery:
+    """Process all available input, then stop; with a ``processing_time``, go on until the
+    query is stopped from outside. Returns the finished query."""
+    q = start(df, handler, checkpoint, output_mode, processing_time)
     q.awaitTermination()
     return q
 
 
-def final_watermark(q: StreamingQuery) -> datetime | None:
-    """The event-time watermark of the last batch, as naive wall-clock time."""
-    for progress in reversed(q.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            return datetime.fromisoformat(wm.replace("Z", "+00:00")).replace(tzinfo=None)
-    return None
+def run_available(df: DataFrame, handler, checkpoint: str, output_mode: str) -> StreamingQuery:
+    return run(df, handler, checkpoint, output_mode)
+
+
+def stored_watermark(spark: SparkSession, checkpoint: str) -> datetime | None:
+    """The event-time watermark of the last micro-batch, as naive wall-clock time. It comes
+    from the checkpoint, so it is known also if the last run found no new input."""
+    if not path_exists(spark, f"{checkpoint}/offsets"):
+        return None
+    logged = spark.read.text(f"{checkpoint}/offsets").select(F.regexp_extract("value", r'"batchWatermarkMs":(\d+)', 1).try_cast("bigint").alias("ms"))
+    ms = logged.agg(F.max("ms")).first()[0]  # it never falls
+    return datetime(1970, 1, 1) + timedelta(milliseconds=ms) if ms else None
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
