@@ -18,7 +18,7 @@ def summary_rows(logs: DataFrame, as_of: str | datetime | None = None) -> DataFr
     s = reports.period_summary(periods.period_today(logs, as_of))
     pairs = [
         ("total_kendaraan", F.col("total_vehicles").cast("string")),
-        ("avg_per_jam", F.col("avg_per_row").cast("string")),
+        ("avg_per_jam", F.format_string("%.1f", "avg_per_row")),
         ("peak_hour", F.format_string("Jam %d:00", F.col("peak_hour"))),
         ("peak_count", F.col("peak_count").cast("string")),
         ("total_baris", F.col("row_count").cast("string")),
@@ -28,12 +28,18 @@ def summary_rows(logs: DataFrame, as_of: str | datetime | None = None) -> DataFr
 
 
 def export_summary(logs: DataFrame, out_dir: str, as_of: str | datetime | None = None) -> str:
-    """Write the summary as one headed CSV file (``metric,value``) in the folder
-    ``out_dir/summary_yyyyMMdd``, replacing an earlier export of that date; returns
-    the folder path."""
-    day = parse_instant(as_of).strftime("%Y%m%d")
-    target = f"{out_dir.rstrip('/')}/summary_{day}"
-    summary_rows(logs, as_of).coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    """Write the summary's few rows as one headed CSV file, ``out_dir/summary_yyyyMMdd.csv``,
+    in place of an earlier export of that date; returns its path."""
+    instant = parse_instant(as_of)
+    target = f"{out_dir.rstrip('/')}/summary_{instant:%Y%m%d}.csv"
+    lines = ["metric,value", *(f"{r.metric},{r.value or ''}" for r in summary_rows(logs, instant).collect())]
+    jvm = logs.sparkSession.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(logs.sparkSession.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray("\n".join(lines) + "\n", "utf-8"))
+    finally:
+        out.close()
     return target
 
 

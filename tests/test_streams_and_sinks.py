@@ -33,7 +33,7 @@ def test_windows_over_batches_and_restart_equal_batch(spark, sf001, scratch):
     # A restart from the same checkpoint resumes and emits nothing twice.
     q2 = sinks.run_available(stream, sinks.append_batches(out), cp, "append")
     assert first_batches >= 4 and all(p["numInputRows"] == 0 for p in q2.recentProgress)
-    wm = sinks.final_watermark(q2) or sinks.final_watermark(q1)
+    wm = sinks.stored_watermark(spark, cp)
     rows = events.consume(read_table(spark, sf001, "traffic_events")).withColumn("event_time", events.event_time("timestamp"))
     expected = build(rows)
     emitted = sinks.read_batches(spark, out, expected.schema)
@@ -74,10 +74,8 @@ def test_daily_rerun_replaces_only_its_dates(spark, sf001, scratch):
 def test_summary_export_writes_one_headed_file(spark, sf001, scratch):
     logs = read_table(spark, sf001, "traffic_logs")
     path = export.export_summary(logs, scratch, "2025-03-26 12:00:00")
-    assert path.endswith("summary_20250326")
-    files = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert len(files) == 1
-    with open(f"{path}/{files[0]}") as f:
+    assert path.endswith("/summary_20250326.csv")
+    with open(path) as f:
         lines = f.read().splitlines()
     assert lines[0] == "metric,value" and [x.split(",")[0] for x in lines[1:]] == [
         "total_kendaraan", "avg_per_jam", "peak_hour", "peak_count", "total_baris"]
