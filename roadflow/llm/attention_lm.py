@@ -1,12 +1,12 @@
 """Language-model scores of documents by a small causal self-attention model.
 
-The model reads subword ids and predicts the next one in two steps: the class of the next
-token from attention over the tokens before it, and the token within its class from how
-often it occurs in the training documents. Token classes, token and word counts and the
-weights all come from every training document: the weights start from a fit on a few texts,
-then each task goes on over its share of the documents and the changes are averaged. Long texts are scored in
-overlapping windows: the first half of a window only gives context, so every token is
-scored once.
+The model reads subword ids and predicts the next one in steps: its class from attention
+over the tokens before it, first among groups of classes and then within the group, and the
+token within its class from how often it occurs in the training documents. Token classes,
+token and word counts and the weights all come from every training document: the weights
+start from a fit on a few windows, then go on over each block of documents, and the blocks'
+changes are averaged. Long texts are scored in overlapping windows: the first half of a
+window only gives context, so every token is scored once.
 """
 
 from __future__ import annotations
@@ -16,19 +16,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.kmeans_tree import _k_means
 from roadflow.llm.labelled import fold
-from roadflow.llm.repeated_phrases import document_blocks
 from roadflow.llm.storage import written
 from roadflow.llm.word_hashes import WordHashes
 from roadflow.llm.word_ids import word_ids
 
 _STEP = 16  # tokens scored in each window, after as many that give context
-_BEFORE = 128  # kinds of preceding tokens that tell classes apart
+_BEFORE = 64  # kinds of preceding tokens that tell classes apart
+_SIDE = 16  # groups of classes, and classes in each
 _PARTS = 16  # token vectors are summed in so many parts
+_BLOCK_BYTES = 4_000_000  # text that is coded at once
+_UNIT = 1 << 20  # changes are summed as whole numbers of this fraction, in any order alike
 _END_WORD = np.uint64(1)  # stands for the end of a text among word hashes
 
 
@@ -39,50 +43,73 @@ class Model:
     group: np.ndarray
     weights: dict[str, np.ndarray]
 
-    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Log probabilities of the next token's class, for the second half of each row of
-        ``ids``. Negative ids are padding and are masked."""
-        w, half = self.weights, ids.shape[1] // 2
+    def forward(self, ids: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Log probabilities of the classes ``target`` that follow the second half of each
+        row of ``ids``; 0 where a target is negative. Negative ids are padding and are masked."""
+        w, (rows, length) = self.weights, ids.shape
+        half, width = length // 2, w["q"].shape[0]
         x = w["embed"][np.maximum(ids, 0)] + w["place"]
-        q, k, v = x[:, half:] @ w["q"], x @ w["k"], x @ w["v"]
-        score = q @ k.transpose(0, 2, 1) * np.float32(x.shape[2] ** -0.5)
-        seen = (np.arange(2 * half) <= np.arange(half, 2 * half)[:, None]) & (ids[:, None, :] >= 0)
-        score = np.where(seen, score, np.float32(-1e9))
-        share = np.exp(score - score.max(-1, keepdims=True))
+        flat, late = x.reshape(-1, width), np.ascontiguousarray(x[:, half:]).reshape(-1, width)
+        q = (late @ w["q"]).reshape(rows, half, width)
+        k, v = ((flat @ w[n]).reshape(x.shape) for n in "kv")
+        share = q @ k.transpose(0, 2, 1)
+        share *= np.float32(width**-0.5)
+        share += np.where(np.arange(length) <= np.arange(half, length)[:, None], np.float32(0), np.float32(-1e9))
+        if (ids < 0).any():
+            share += np.where(ids < 0, np.float32(-1e9), np.float32(0))[:, None]
+        share -= share.max(-1, keepdims=True)
+        np.exp(share, out=share)
         share /= share.sum(-1, keepdims=True)
-        mixed = share @ v
-        hidden = x[:, half:] + mixed @ w["o"]
-        out = hidden.reshape(-1, hidden.shape[2]) @ w["out"]
-        out += w["bias"]
-        np.clip(out, -60, 60, out=out)  # so that exponentials stay finite without a maximum
-        out -= np.log(np.exp(out).sum(-1, keepdims=True))
-        out = out.reshape(*hidden.shape[:2], -1)
-        return out, {"x": x, "q": q, "k": k, "v": v, "share": share, "mixed": mixed, "hidden": hidden}
-
-    def gradients(self, ids: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean loss; ``target`` has the next token's class, negative where none."""
-        out, s = self.forward(ids)
-        w, half, scale = self.weights, ids.shape[1] // 2, np.float32(s["x"].shape[2] ** -0.5)
-        real = target >= 0
-        error = np.exp(out)
-        np.put_along_axis(error, np.maximum(target, 0)[..., None], np.take_along_axis(error, np.maximum(target, 0)[..., None], -1) - 1, -1)
-        error *= real[..., None] / np.float32(max(1, real.sum()))
-
-        def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
-
-        hidden = error @ w["out"].T
-        mixed = hidden @ w["o"].T
+        mixed = (share @ v).reshape(-1, width)
+        hidden = late + mixed @ w["o"]
+        # Targets of one group stand together, so that each group's weights are used once.
+        wanted = target.ravel()
+        order = np.argsort(np.where(wanted < 0, _SIDE, wanted // _SIDE).astype(np.uint8), kind="stable")[: (wanted >= 0).sum()]
+        own, (outer, inner) = hidden[order], np.divmod(wanted[order], _SIDE)
+        ends = np.searchsorted(outer, np.arange(_SIDE + 1))
+        first, second = own @ w["outer"] + w["outer_bias"], w["inner_bias"][outer]
+        for g, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+            second[a:b] += own[a:b] @ w["inner"][g]
+        at, found = np.arange(len(order)), np.zeros(len(wanted), own.dtype)
+        for part, chosen in ((first, outer), (second, inner)):
+            part -= part.max(-1, keepdims=True)
+            part -= np.log(np.exp(part).sum(-1, keepdims=True))
+            found[order] += part[at, chosen]
+        return found.reshape(target.shape), {
+            "flat": flat, "late": late, "q": q, "k": k, "v": v, "share": share, "mixed": mixed,
+            "own": own, "order": order, "first": first, "second": second, "outer": outer, "inner": inner, "ends": ends,
+        }
+
+    def gradients(self, ids: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Of the mean loss, and the tokens whose vectors ``embed`` has gradients for."""
+        w, s = self.weights, self.forward(ids, target)[1]
+        (rows, length), width, order, own = ids.shape, self.weights["q"].shape[0], s["order"], s["own"]
+        half, scale, at = length // 2, np.float32(width**-0.5), np.arange(len(order))
+        first, second = np.exp(s["first"]), np.exp(s["second"])
+        for part, chosen in ((first, s["outer"]), (second, s["inner"])):
+            part[at, chosen] -= 1
+            part /= np.float32(max(1, len(order)))
+        back, inner, inner_bias = first @ w["outer"].T, np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"])
+        for g, (a, b) in enumerate(zip(s["ends"][:-1], s["ends"][1:], strict=True)):
+            back[a:b] += second[a:b] @ w["inner"][g].T
+            inner[g], inner_bias[g] = own[a:b].T @ second[a:b], second[a:b].sum(0)
+        hidden = np.zeros_like(s["late"])
+        hidden[order] = back
+        mixed = (hidden @ w["o"].T).reshape(rows, half, width)
         share = mixed @ s["v"].transpose(0, 2, 1)
-        score = s["share"] * (share - (share * s["share"]).sum(-1, keepdims=True)) * scale
-        q, k, v = score @ s["k"], score.transpose(0, 2, 1) @ s["q"], s["share"].transpose(0, 2, 1) @ mixed
-        x = k @ w["k"].T + v @ w["v"].T
-        x[:, half:] += hidden + q @ w["q"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, np.maximum(ids, 0).ravel(), (x * (ids >= 0)[..., None]).reshape(-1, x.shape[2]))
-        return {
-            "embed": embed, "place": x.sum(0), "q": pair(s["x"][:, half:], q), "k": pair(s["x"], k), "v": pair(s["x"], v),
-            "o": pair(s["mixed"], hidden), "out": pair(s["hidden"], error), "bias": error.sum((0, 1)),
+        share -= (share * s["share"]).sum(-1, keepdims=True)
+        share *= s["share"]
+        share *= scale
+        q, k, v = ((a @ b).reshape(-1, width) for a, b in ((share, s["k"]), (share.transpose(0, 2, 1), s["q"]), (s["share"].transpose(0, 2, 1), mixed)))
+        x = (k @ w["k"].T + v @ w["v"].T).reshape(rows, length, width)
+        x[:, half:] += (hidden + q @ w["q"].T).reshape(rows, half, width)
+        tokens = ids.ravel()
+        by_token = np.argsort(tokens, kind="stable")[(tokens < 0).sum() :]
+        starts = np.flatnonzero(np.diff(tokens[by_token], prepend=-1))
+        return tokens[by_token[starts]], {
+            "embed": np.add.reduceat(x.reshape(-1, width)[by_token], starts, axis=0), "place": x.sum(0),
+            "q": s["late"].T @ q, "k": s["flat"].T @ k, "v": s["flat"].T @ v, "o": s["mixed"].T @ hidden,
+            "outer": own.T @ first, "outer_bias": first.sum(0), "inner": inner, "inner_bias": inner_bias,
         }
 
 
@@ -96,35 +123,52 @@ def windows(ids: np.ndarray, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([halves[:-1], halves[1:]], axis=1), after
 
 
-def by_frequency(times: np.ndarray) -> np.ndarray:
-    """Each token's rank, the most frequent first."""
-    rank = np.empty(len(times), np.int64)
-    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
-    return rank
+def all_windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``windows`` of all texts, one after the other."""
+    rows = [windows(t) for t in texts] or [(np.zeros((0, 2 * _STEP), np.int64), np.zeros((0, _STEP), np.int64))]
+    return np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
+
 
+def pairs(texts: list[np.ndarray]) -> np.ndarray:
+    """A number for each token and the kind of the one before it; a text's first token
+    follows its end."""
+    ids, last = np.concatenate(texts), np.concatenate([np.append(t[-1:], t[:-1]) for t in texts])
+    return ids * _BEFORE + last * 40503 % 65536 * _BEFORE // 65536
 
-def pairs(ids: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """A number for each pair of a token and the one before it, of which only the rank
-    counts, up to ``_BEFORE``."""
-    return ids[1:] * _BEFORE + np.minimum(rank[ids[:-1]], _BEFORE - 1)
 
+def token_classes(before: np.ndarray, seed: int = 7) -> np.ndarray:
+    """Classes of tokens; ``before`` has a row for each with the number of each of ``pairs``.
 
-def token_classes(times: np.ndarray, before: np.ndarray, single: int = 128, clusters: int = 127, seed: int = 7) -> np.ndarray:
-    """Classes of tokens that occur ``times`` often, ``before`` having a row with the number of
-    each of ``pairs``. The most frequent tokens are classes of their own; others are grouped
-    by the tokens that stand before them. Tokens that never occur share the last class."""
-    known, rank = np.flatnonzero(times), by_frequency(times)
-    group = np.full(len(times), single + clusters)
-    if len(known):
-        profile = np.sqrt(before[known] / np.maximum(1, before[known].sum(1, keepdims=True)))
-        group[known] = single + _k_means(profile, min(clusters, len(known)), np.random.default_rng(seed))
-    own = known[rank[known] < single]
-    group[own] = rank[own]
-    return group
+    The most frequent tokens are classes of their own; others are grouped by the tokens that
+    stand before them. Tokens that never occur share a class. Classes are numbered so that
+    each ``_SIDE`` in a row are alike.
+    """
+    classes, times = _SIDE * _SIDE, before.sum(1)
+    single = classes // 2
+    known = np.flatnonzero(times)
+    known = known[np.argsort(-times[known], kind="stable")]
+    group = np.full(len(times), classes - 1)
+    group[known[:single]] = np.arange(len(known[:single]))
+    if len(rest := known[single:]):
+        profile = np.sqrt(before[rest] / times[rest, None])
+        group[rest] = single + _k_means(profile, min(single - 1, len(rest)), np.random.default_rng(seed))
+    total = np.stack([np.bincount(group, b, classes) for b in before.T], axis=1)
+    profile, sets = np.sqrt(total / np.maximum(1, total.sum(1, keepdims=True))), [np.arange(classes)]
+    while len(sets) < _SIDE:  # halve every set across its widest direction
+        halves = []
+        for own in sets:
+            apart = profile[own] - profile[own].mean(0)
+            order = own[np.argsort(apart @ np.linalg.eigh(apart.T @ apart)[1][:, -1], kind="stable")]
+            halves += np.split(order, 2)
+        sets = halves
+    number = np.empty(classes, np.int64)
+    number[np.concatenate(sets)] = np.arange(classes)
+    return number[group]
 
 
 class Adam:
-    """Steps down the gradients of a model, with a mean and a spread for each weight."""
+    """Steps down the gradients of a model, with a mean and a spread for each weight. Vectors
+    of tokens that a step does not meet stay as they are."""
 
     def __init__(self, model: Model):
         self.model, self.step = model, 0
@@ -132,36 +176,25 @@ class Adam:
 
     def learn(self, before: np.ndarray, after: np.ndarray, rate: float) -> None:
         self.step += 1
-        target = np.where(after >= 0, self.model.group[after], -1)
-        for name, g in self.model.gradients(before, target).items():
-            first, second = self.first[name], self.second[name]
-            first += 0.1 * (g - first)
-            second += 0.01 * (g * g - second)
-            change = first / (1 - 0.9**self.step) / (np.sqrt(second / (1 - 0.99**self.step)) + 1e-8)
-            self.model.weights[name] -= np.float32(rate) * change
-
-
-def fit(
-    texts: list[np.ndarray], vocabulary: int, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7,
-    group: np.ndarray | None = None,
-) -> Model:
-    """Fit on token ids of whole texts by Adam. Without ``group`` the classes come from them."""
+        tokens, gradients = self.model.gradients(before, np.where(after >= 0, self.model.group[after], -1))
+        for name, g in gradients.items():
+            own = tokens if name == "embed" else slice(None)
+            first, second = self.first[name][own], self.second[name][own]
+            first += np.float32(0.1) * (g - first)
+            second += np.float32(0.01) * (g * g - second)
+            self.first[name][own], self.second[name][own] = first, second
+            change = first / (np.sqrt(second) * np.float32((1 - 0.99**self.step) ** -0.5) + np.float32(1e-8))
+            self.model.weights[name][own] -= np.float32(rate / (1 - 0.9**self.step)) * change
+
+
+def fit(before: np.ndarray, after: np.ndarray, group: np.ndarray, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7) -> Model:
+    """Fit by Adam on ``windows`` of training texts; without any the weights are random."""
     rng = np.random.default_rng(seed)
-    if group is None:
-        ids = np.concatenate(texts) if texts else np.zeros(1, np.int64)
-        times = np.bincount(ids, minlength=vocabulary)
-        found = np.bincount(pairs(ids, by_frequency(times)), minlength=vocabulary * _BEFORE)
-        group = token_classes(times, found.reshape(vocabulary, _BEFORE).astype(np.float32))
-    classes = int(group.max()) + 1
-    shapes = {"embed": (vocabulary, width), "place": (2 * _STEP, width), "q": (width, width), "k": (width, width), "v": (width, width), "o": (width, width), "out": (width, classes)}
-    weights = {name: (rng.normal(0, width**-0.5 if name != "place" else 0.02, shape)).astype(np.float32) for name, shape in shapes.items()}
-    model = Model(group, weights | {"bias": np.zeros(classes, np.float32)})
-    if not texts:
-        return model
-    rows = [windows(t) for t in texts]
-    before, after = (np.concatenate([r[i] for r in rows]) for i in (0, 1))
+    shapes = {"embed": (len(group), width), "place": (2 * _STEP, width), "outer": (width, _SIDE), "inner": (_SIDE, width, _SIDE)} | {n: (width, width) for n in "qkvo"}
+    weights = {name: rng.normal(0, width**-0.5 if name != "place" else 0.02, shape).astype(np.float32) for name, shape in shapes.items()}
+    model = Model(group, weights | {"outer_bias": np.zeros(_SIDE, np.float32), "inner_bias": np.zeros((_SIDE, _SIDE), np.float32)})
     adam = Adam(model)
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if len(before) else 1):
         own = rng.integers(0, len(before), batch)
         adam.learn(before[own], after[own], rate * (1 - step / (steps + 1)))
     return model
@@ -170,173 +203,190 @@ def fit(
 def fit_on_all(start: Model, coded: DataFrame, end_id: int, batch: int = 256, rate: float = 0.003) -> Model:
     """``start`` after one pass over the training texts of all ``coded`` blocks.
 
-    Each task learns from its own blocks. A token's vector changes by the tasks' mean change,
-    weighted by how often each has the token, and other weights by the number of windows.
+    Each block is learnt from on its own, so results do not depend on how blocks are dealt to
+    tasks. A token's vector changes by the blocks' mean change, weighted by how often each
+    has the token, and other weights by the number of windows.
     """
-    spark = coded.sparkSession
-    shared, others = spark.sparkContext.broadcast(start), [n for n in start.weights if n != "embed"]
+    shared, others = coded.sparkSession.sparkContext.broadcast(start), [n for n in start.weights if n != "embed"]
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = shared.value
-        model = Model(first.group, {k: v.copy() for k, v in first.weights.items()})
-        adam, times, total = Adam(model), np.zeros(len(first.group)), 0
+        vectors, rest = np.zeros((len(first.group), first.weights["q"].shape[0] + 1), np.int64), 0
         for block, table in _tables(batches):
             texts, rng = _training_ids(table, end_id), np.random.default_rng(block)
             if not texts:
                 continue
-            rows = [windows(t) for t in texts]
-            before, after = (np.concatenate([r[i] for r in rows]) for i in (0, 1))
+            model = Model(first.group, {k: v.copy() for k, v in first.weights.items()})
+            adam, (before, after) = Adam(model), all_windows(texts)
             for own in np.array_split(rng.permutation(len(before)), -(-len(before) // batch)):
                 adam.learn(before[own], after[own], rate)
-            times += np.bincount(np.concatenate(texts), minlength=len(times))
-            total += len(before)
-        if total:
-            change = {k: v - first.weights[k] for k, v in model.weights.items()}
-            vectors = np.column_stack([change["embed"] * times[:, None], times])
-            rest = np.append(np.concatenate([change[n].ravel() for n in others]), 1) * total
+            times = np.bincount(np.concatenate(texts), minlength=len(vectors))
+            change = {k: (v - first.weights[k]).astype(float) for k, v in model.weights.items()}
+            vectors += np.rint(np.column_stack([change["embed"] * _UNIT, np.ones(len(times))]) * times[:, None]).astype(np.int64)
+            rest += np.rint(np.append(np.concatenate([change[n].ravel() for n in others]) * _UNIT, 1) * len(before)).astype(np.int64)
+        if np.ndim(rest):
             parts = [*np.array_split(vectors, _PARTS), rest]
-            yield _batch([x.astype("<f4").tobytes() for x in parts], part=np.arange(len(parts)))
+            yield _batch({"part": np.arange(len(parts))}, payload=[x.tobytes() for x in parts])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for found in batches:
             for part, raw in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(raw, "<f4").astype(float)
+                sums[part] = sums.get(part, 0) + np.frombuffer(raw, np.int64)
         if sums:
-            yield _batch([x.tobytes() for x in sums.values()], part=np.array(list(sums)))
+            yield _batch({"part": np.array(list(sums))}, payload=[x.tobytes() for x in sums.values()])
 
-    tasks = min(coded.count(), 4 * spark.sparkContext.defaultParallelism)
-    changes = coded.repartition(max(1, tasks), "block").mapInArrow(learn, "part bigint, payload binary")
-    sums = {r.part: np.frombuffer(r.payload) for r in changes.repartition(_PARTS, "part").mapInArrow(add, "part bigint, payload binary").collect()}
+    schema = "part bigint, payload binary"
+    sums = {r.part: np.frombuffer(r.payload, np.int64) for r in coded.mapInArrow(learn, schema).repartition(_PARTS, "part").mapInArrow(add, schema).collect()}
     if not sums:
         return start
     vectors = np.concatenate([sums[i] for i in range(_PARTS)]).reshape(len(start.group), -1)
-    weights = {"embed": start.weights["embed"] + vectors[:, :-1] / np.maximum(1, vectors[:, -1:])}
-    rest = np.split(sums[_PARTS][:-1] / sums[_PARTS][-1], np.cumsum([start.weights[n].size for n in others])[:-1])
+    weights = {"embed": start.weights["embed"] + vectors[:, :-1] / _UNIT / np.maximum(1, vectors[:, -1:])}
+    rest = np.split(sums[_PARTS][:-1] / _UNIT / sums[_PARTS][-1], np.cumsum([start.weights[n].size for n in others])[:-1])
     weights |= {n: start.weights[n] + x.reshape(start.weights[n].shape) for n, x in zip(others, rest, strict=True)}
     return Model(start.group, {n: weights[n].astype(np.float32) for n in start.weights})
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Rows whose texts make up about ``_BLOCK_BYTES``, with a number of their own."""
+    block, held, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in batches:
+        start = 0
+        for at, length in enumerate(pc.binary_length(batch.column(0)).to_pylist()):
+            if size and size + length > _BLOCK_BYTES:
+                yield block, pa.Table.from_batches([*held, batch.slice(start, at - start)])
+                block, held, size, start = block + 1, [], 0, at
+            size += length
+        held.append(batch.slice(start))
+    if sum(map(len, held)):
+        yield block, pa.Table.from_batches(held)
+
+
 def score_documents(
     docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", end_id: int = 2,
-    folds: int = 7, held_out: int = 2, max_sample: int = 1000,
+    folds: int = 7, held_out: int = 2, first_blocks: int = 64,
 ) -> DataFrame:
     """Log10 probabilities of every whole text, from what other documents teach.
 
     Columns: ``key``, ``held_out`` (its fold takes no part in learning), ``n_tokens`` (words
     and one end), ``n_known`` (those that training documents have), ``train_tokens``,
     ``base_score`` (add-one word frequencies) and ``score`` (the attention model's, over
-    subwords). All training texts teach the network; its first weights come from at most
-    ``max_sample`` of them.
+    subwords). All training texts teach the network; its first weights come from a few
+    windows of at most ``first_blocks`` blocks of documents.
     A null text is empty: only its end is scored. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    learning = fold(key, folds) != held_out
-    blocks = document_blocks(docs.select(key, text, learning.alias("_learn")), key, text)
+    rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), docs[key].cast("long").alias("key"), (fold(key, folds) != held_out).alias("learn"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Word counts (kind 0), subword counts (1) and the coded texts (2) of each block."""
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each block the word counts (kind 0), the counts of ``pairs`` (1) and the coded
+        texts with some windows of them (2)."""
         hashes, encoder = WordHashes(), word_ids(tokenizer_path)
-        for block, table in _tables(batches):
-            texts, learn = table.column("_text").to_pylist(), np.array(table.column("_learn").to_pylist(), bool)
-            words = [np.append(hashes.of((t or "").encode().lower()), _END_WORD) for t in texts]
+        for block, table in _blocks(batches):
+            texts, learn = table.column("text").to_pylist(), table.column("learn").to_numpy()
+            words = [np.append(hashes.of(t.encode().lower()), _END_WORD) for t in texts]
             lengths = list(map(len, words))
             names, at = np.unique(np.concatenate(words), return_inverse=True)
             times = np.bincount(at, np.repeat(learn, lengths), len(names)).astype(np.int64)
-            yield _batch(kind=np.zeros(len(names)), value=names.view(np.int64), times=times, block=np.full(len(names), block), place=np.arange(len(names)))
-            ids = encoder.encode(texts)
-            taught = np.frombuffer(b"".join(x for x, l in zip(ids, learn, strict=True) if l), "<u4")
-            tokens, times = np.unique(np.append(taught, [end_id] * int(learn.sum())), return_counts=True)
-            yield _batch(kind=np.ones(len(tokens)), value=tokens, times=times, block=np.full(len(tokens), block), place=np.zeros(len(tokens)))
+            yield _batch({"kind": np.zeros(len(names)), "value": names.view(np.int64), "times": times, "block": np.full(len(names), block), "place": np.arange(len(names))}, ids=None, words=None, some=None)
+            coded = pa.table({"learn": learn, "ids": encoder.encode(texts)})
+            taught, some = _training_ids(coded, end_id), b""
+            if taught:
+                found, times = np.unique(pairs(taught), return_counts=True)
+                none = np.zeros(len(found))
+                yield _batch({"kind": none + 1, "value": found, "times": times, "block": none, "place": none}, ids=None, words=None, some=None)
+                rng = np.random.default_rng(block)
+                before, after = all_windows([taught[i] for i in rng.permutation(len(taught))[:256]])
+                own = rng.permutation(len(before))[:1024]
+                some = np.column_stack([before[own], after[own]]).astype("<i4").tobytes()
             parts = np.split(at.astype("<i4"), np.cumsum(lengths)[:-1])
-            coded = pa.table({"_key": table.column("_key"), "_learn": learn, "words": [x.tobytes() for x in parts], "ids": ids})
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, coded.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_table(coded)
-            yield _batch([sink.getvalue().to_pybytes()], kind=[2], value=[len(names)], times=[0], block=[block], place=[0])
-
-    counts = written(blocks.mapInArrow(count, "kind bigint, value bigint, times bigint, block bigint, place bigint, payload binary"), "word-counts")
-    words = written(counts.where("kind = 0").groupBy("value").agg(F.sum("times").alias("total")).where("total > 0"), "word-totals")
-    distinct, trained = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("total"), F.lit(0))).first()
-    listed = (
-        counts.where("kind = 0").select("value", "block", "place").join(words, "value")
-        .groupBy("block").agg(F.collect_list(F.struct("place", "total")).alias("known"))
-        .select("block", F.col("known.place").alias("places"), F.col("known.total").alias("totals"))
+            named = pa.table({"key": table.column("key"), "learn": learn, "words": [x.tobytes() for x in parts]})
+            yield _batch({"kind": [2], "value": [0], "times": [0], "block": [block], "place": [0]}, ids=[_packed(coded)], words=[_packed(named)], some=[some])
+
+    counts = written(rows.mapInArrow(code, "kind bigint, value bigint, times bigint, block bigint, place bigint, ids binary, words binary, some binary"), "word-counts")
+    same = Window.partitionBy("value")
+    listed = written(
+        counts.where("kind = 0").select("block", "place", F.sum("times").over(same).alias("total"), (F.min("block").over(same) == F.col("block")).alias("first"))
+        .where("total > 0").groupBy("block")
+        .agg(F.collect_list(F.struct("place", "total")).alias("known"), F.count_if("first").alias("distinct"), F.sum(F.expr("if(first, total, 0)")).alias("tokens"))
+        .select("block", F.col("known.place").alias("places"), F.col("known.total").alias("totals"), "distinct", "tokens"),
+        "word-totals",
     )
-    tokens = counts.where("kind = 1").groupBy("value").agg(F.sum("times").alias("total")).toPandas()  # at most the vocabulary
-    encoder = word_ids(tokenizer_path)
-    frequency = np.ones(encoder.size)
-    frequency[tokens.value.to_numpy(np.int64)] += tokens.total.to_numpy()
-    sample = docs.where(learning).select(F.xxhash64(key).alias("order"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sample = [r.text for r in sample.orderBy("order", "text").limit(max_sample).collect()]
-    coded = counts.where("kind = 2").select("block", "payload")
-    spread, rank = coded.repartition(max(1, coded.count()), "block"), by_frequency(frequency - 1)
-
-    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, table in _tables(batches):
-            if texts := _training_ids(table, end_id):
-                found, times = np.unique(pairs(np.concatenate(texts), rank), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["pair", "times"])
-
-    found = spread.mapInArrow(count_pairs, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times")).toArrow()
-    before = np.zeros(encoder.size * _BEFORE, np.float32)
-    before[found["pair"].to_numpy()] = found["times"].to_numpy()
-    group = token_classes(frequency - 1, before.reshape(-1, _BEFORE))
-    start = fit([np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in encoder.encode(sample)], encoder.size, group=group)
-    model = fit_on_all(start, coded, end_id)
+    distinct, trained = listed.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    coded = counts.where("kind = 2")
+    found = counts.where("kind = 1").groupBy("value").agg(F.sum("times").alias("times")).toArrow()  # at most the vocabulary times _BEFORE
+    before = np.zeros(word_ids(tokenizer_path).size * _BEFORE, np.float32)
+    before[found["value"].to_numpy()] = found["times"].to_numpy()
+    before = before.reshape(-1, _BEFORE)
+    some = coded.select("some", F.xxhash64("block").alias("order")).orderBy("order").limit(first_blocks).collect()
+    some = np.frombuffer(b"".join(r.some for r in some), "<i4").reshape(-1, 3 * _STEP).astype(np.int64)
+    model = fit_on_all(fit(some[:, : 2 * _STEP], some[:, 2 * _STEP :], token_classes(before)), coded.select("block", "ids"), end_id)
+    frequency = 1 + before.sum(1, dtype=float)
     within = np.log10(frequency / np.bincount(model.group, frequency)[model.group])
     shared = spark.sparkContext.broadcast((model, within))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, within = shared.value
-        for _, table, places, totals in _tables(batches):
-            times = np.zeros(1 + max(int(np.frombuffer(w, "<i4").max()) for w in table.column("words").to_pylist()), np.int64)
+        for block, table in _tables(batches):
+            scored = [_log10(*shared.value, part.column("ids").to_pylist(), end_id) for part in table.to_batches(200)]
+            yield _batch({"block": [block]}, scores=[np.concatenate(scored).tobytes()])
+
+    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, table, scores, places, totals in _tables(batches):
+            words = [np.frombuffer(w, "<i4") for w in table.column("words").to_pylist()]
+            times = np.zeros(1 + max(int(w.max()) for w in words), np.int64)
             if places is not None:
-                times[places] = totals
-            share, rows = np.log10((times + 1) / (trained + distinct + 1)), []
-            for part in table.to_batches(200):
-                ids, words = part.column("ids").to_pylist(), part.column("words").to_pylist()
-                for own, scored in zip(words, _log10(model, within, ids, end_id), strict=True):
-                    at = np.frombuffer(own, "<i4")
-                    rows.append((len(at), int((times[at] > 0).sum()), float(share[at].sum()), scored))
-            n, n_known, base, scored = zip(*rows, strict=True)
-            away = [not l for l in table.column("_learn").to_pylist()]
+                times[places.values.to_numpy()] = totals.values.to_numpy()
+            n = len(words)
+            share = np.log10((times + 1) / (trained + distinct + 1))
             yield pa.RecordBatch.from_arrays(
-                [table.column("_key").combine_chunks(), pa.array(away), pa.array(n, pa.int64()), pa.array(n_known, pa.int64()), pa.array([trained] * len(n), pa.int64()), pa.array(base), pa.array(scored)],
+                [
+                    table.column("key").combine_chunks(), pc.invert(table.column("learn").combine_chunks()), pa.array(list(map(len, words)), pa.int64()),
+                    pa.array([int((times[w] > 0).sum()) for w in words], pa.int64()), pa.array([trained] * n, pa.int64()),
+                    pa.array([float(share[w].sum()) for w in words]), pa.array(np.frombuffer(scores.as_py())),
+                ],
                 ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    known = spread.join(listed, "block", "left").select("block", "payload", "places", "totals")
+    scored = coded.select("block", "ids").mapInArrow(score, "block bigint, scores binary")
+    known = coded.select("block", "words").join(scored, "block").join(listed, "block", "left").select("block", "words", "scores", "places", "totals")
     schema = "key bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return known.mapInArrow(score, schema).withColumnRenamed("key", key)
+    return known.mapInArrow(finish, schema).withColumnRenamed("key", key)
 
 
-def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 64) -> np.ndarray:
+def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 256) -> np.ndarray:
     """The model's log10 probability of each text, many windows at a time."""
-    rows = [windows(np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64)) for x in coded]
-    owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    before, after = (np.concatenate([r[i] for r in rows]) for i in (0, 1))
-    total = np.zeros(len(rows))
+    texts = [np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in coded]
+    owner, (before, after) = np.repeat(np.arange(len(texts)), [-(-len(t) // _STEP) for t in texts]), all_windows(texts)
+    total = np.zeros(len(texts))
     for at in range(0, len(before), most):
-        ids, real = np.maximum(after[at : at + most], 0), after[at : at + most] >= 0
-        chosen = np.take_along_axis(model.forward(before[at : at + most])[0], model.group[ids][..., None], -1)[..., 0]
-        total += np.bincount(owner[at : at + most], ((chosen / np.log(10) + within[ids]) * real).sum(1), len(rows))
+        ids = after[at : at + most]
+        chosen = model.forward(before[at : at + most], np.where(ids >= 0, model.group[ids], -1))[0]
+        total += np.bincount(owner[at : at + most], (chosen / np.log(10) + within[ids] * (ids >= 0)).sum(1), len(texts))
     return total
 
 
 def _training_ids(table: pa.Table, end_id: int) -> list[np.ndarray]:
     """Token ids of a block's training texts, each with its end."""
-    texts = table.filter(table.column("_learn")).column("ids").to_pylist()
+    texts = table.filter(table.column("learn")).column("ids").to_pylist()
     return [np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in texts]
 
 
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def _tables(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """A block's number, its packed table and what else its row has."""
     for batch in batches:
         for i in range(batch.num_rows):
-            more = [c[i].values.to_numpy(zero_copy_only=False) if c[i].is_valid else None for c in batch.columns[2:]]
+            more = [c[i] if c[i].is_valid else None for c in batch.columns[2:]]
             yield batch.column(0)[i].as_py(), pa.ipc.open_stream(batch.column(1)[i].as_py()).read_all(), *more
 
 
-def _batch(payload: list[bytes] | None = None, **columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array(np.asarray(c).astype(np.int64)) for c in columns.values()]
-    return pa.RecordBatch.from_arrays([*arrays, pa.array(payload or [None] * len(arrays[0]), pa.binary())], [*columns, "payload"])
+def _batch(numbers: dict[str, np.ndarray | list[int]], **raw: list[bytes] | None) -> pa.RecordBatch:
+    arrays = [pa.array(np.asarray(c).astype(np.int64)) for c in numbers.values()]
+    arrays += [pa.array(x or [None] * len(arrays[0]), pa.binary()) for x in raw.values()]
+    return pa.RecordBatch.from_arrays(arrays, [*numbers, *raw])

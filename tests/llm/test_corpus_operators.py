@@ -1,8 +1,12 @@
 """Each operator on small made-up rows against a plain computation of the same result."""
 
 import hashlib
+import math
 import os
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -166,34 +170,69 @@ def test_classifiers_on_held_out_rows(spark, score):
     assert np.mean([(found.score[i] >= 0.5) == (i % 3 == 0) for i in held]) > 0.95
 
 
-def test_attention_model_gradients_and_scores(docs, texts):
+def test_attention_model_gradients():
     rng = np.random.default_rng(3)
-    ids = [rng.integers(0, 40, 50) for _ in range(4)]
-    model = attention_lm.fit(ids, 40, steps=3)
-    before, after = attention_lm.windows(ids[0])
-    target = np.where(after >= 0, model.group[np.maximum(after, 0)], -1)
+    texts = [rng.zipf(1.5, 50) % 400 for _ in range(20)]
+    counts = np.bincount(attention_lm.pairs(texts), minlength=400 * attention_lm._BEFORE).reshape(400, -1)
+    before, after = attention_lm.all_windows(texts)
+    model = attention_lm.fit(before, after, attention_lm.token_classes(counts.astype(np.float32)), steps=3)
+    target = np.where(after >= 0, model.group[after], -1)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
 
     def loss() -> float:
-        chosen = np.take_along_axis(model.forward(before)[0], np.maximum(target, 0)[..., None], -1)[..., 0]
-        return -float(chosen[target >= 0].mean())
+        return -float(model.forward(before, target)[0].sum() / (target >= 0).sum())
 
-    for name, gradient in model.gradients(before, target).items():
+    tokens, gradients = model.gradients(before, target)
+    assert gradients.keys() == model.weights.keys()
+    for name, gradient in gradients.items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
-        model.weights[name][at] += 1e-5
+        own = (tokens[at[0]], *at[1:]) if name == "embed" else at
+        model.weights[name][own] += 1e-5
         up = loss()
-        model.weights[name][at] -= 2e-5
+        model.weights[name][own] -= 2e-5
         assert np.isclose((up - loss()) / 2e-5, gradient[at], rtol=1e-2, atol=1e-5)
-        model.weights[name][at] += 1e-5
+        model.weights[name][own] += 1e-5
+
+
+def test_attention_model_probabilities_of_all_classes_add_up_to_one():
+    rng = np.random.default_rng(4)
+    before, after = attention_lm.windows(rng.integers(0, 300, 16))
+    model = attention_lm.fit(before, after, np.arange(300) % 256, steps=5)
+    total = sum(np.exp(model.forward(before, np.full_like(after, c))[0]) for c in range(256))
+    assert np.allclose(total, 1, atol=1e-4)
+
+
+def test_language_model_counts_follow_the_formula_and_runs_agree(docs, texts):
+    path, _ = tokenizer("word_bpe_49k.json")
+    found = attention_lm.score_documents(docs, path).toPandas().set_index("doc_id").sort_index()
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    tokens = [[*re.findall("[^\\x20\\x09-\\x0D]+", (t or "").translate(lower)), None] for t in texts]
+    held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
+    counts = Counter(w for own, h in zip(tokens, held, strict=True) if not h for w in own)
+    total = sum(counts.values())
+    assert found.held_out.tolist() == held and set(found.train_tokens) == {total}
+    assert found.n_tokens.tolist() == list(map(len, tokens))
+    assert found.n_known.tolist() == [sum(w in counts for w in own) for own in tokens]
+    base = [sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own) for own in tokens]
+    assert np.allclose(found.base_score, base, rtol=1e-9)
+    assert (found.score < 0).all()
+    again = attention_lm.score_documents(docs, path).toPandas().set_index("doc_id").sort_index()
+    assert found.equals(again)
+
+
+def test_language_model_with_no_documents_and_with_none_to_learn_from(spark):
     path, _ = tokenizer("word_bpe_49k.json")
-    found = attention_lm.score_documents(docs, path).toPandas().set_index("doc_id")
-    assert len(found) == len(texts) and (found.score < 0).all() and found.n_tokens[0] == 1
+    held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2)
+    docs = spark.createDataFrame([(held, "a b", "x")], "doc_id bigint, text string, score string")
+    assert attention_lm.score_documents(docs.limit(0), path).count() == 0
+    row = attention_lm.score_documents(docs, path).first()
+    assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (True, 3, 0, 0) and row.score < 0
 
 
 def test_attention_model_learns_from_texts_outside_the_first_fit(spark):
     path, _ = tokenizer("word_bpe_49k.json")
     docs = spark.createDataFrame([(i, "the of and to " * 100) for i in range(600)], "doc_id bigint, text string")
-    found = attention_lm.score_documents(docs, path, max_sample=0).toPandas()
+    found = attention_lm.score_documents(docs, path, first_blocks=0).toPandas()
     assert (found.score / found.n_tokens).mean() > 0.9 * np.log10(1 / 256)
 
 
