@@ -43,7 +43,8 @@ class Terms:
 @dataclass
 class Machine:
     """``place`` gives the row of each bucket in ``weight`` and ``vector``; row 0, all
-    zeros, is for terms that were rare in training or as common in either class."""
+    zeros, is for terms that were rare in training or tell nothing about the class, neither
+    alone nor with another term."""
 
     place: np.ndarray
     weight: np.ndarray
@@ -63,19 +64,45 @@ class Machine:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(terms) + self.offset, -30, 30))))
 
 
+def interacting(rows: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, share: float, least: int = 20, apart: float = 7, chunk: int = 2000) -> np.ndarray:
+    """Those of ``terms`` that, together with another one, occur in one class far more often
+    than the two do alone: by ``apart`` deviations, in at least ``least`` texts."""
+    place = np.full(1 + max([int(terms.max(initial=0)), *(int(r.max(initial=0)) for r in rows)]), -1, np.int32)
+    place[terms] = np.arange(len(terms))
+    both, toxic = np.zeros((2, len(terms), len(terms)), np.float32)
+    for start in range(0, len(rows), chunk):
+        has = np.zeros((min(chunk, len(rows) - start), len(terms)), np.float32)
+        for line, row in zip(has, rows[start : start + chunk], strict=True):
+            line[place[row][place[row] >= 0]] = 1
+        both += has.T @ has
+        has = has[labels[start : start + chunk] == 1]
+        toxic += has.T @ has
+    alone = (np.diag(toxic) + share) / (np.diag(both) + 1)
+    logit = np.log(alone / (1 - alone))
+    expected = 1 / (1 + np.exp(np.log(share / (1 - share)) - logit[:, None] - logit))
+    off = np.abs(toxic - both * expected) / np.sqrt(both * expected * (1 - expected) + 1)
+    return terms[((off > apart) & (both >= least)).any(axis=1)]
+
+
 def fit(
     rows: list[np.ndarray], labels: np.ndarray, buckets: int = BUCKETS, rank: int = 8, passes: int = 20,
-    batch: int = 64, rates: tuple[float, float] = (0.5, 0.05), decay: float = 2e-3, least: int = 5, most_terms: int = 4096, seed: int = 7,
+    batch: int = 64, rates: tuple[float, float] = (0.5, 0.05), decay: float = 2e-3, least: int = 5, most_terms: int = 4096, most_paired: int = 1024, seed: int = 7,
 ) -> Machine:
     """Fit by mini-batches of logistic loss with adaptive steps. A fifth of the texts
-    serves to set the probabilities. With one class only, every text gets its share."""
+    serves to set the probabilities. With one class only, every text gets its share.
+
+    Terms have weights and vectors if they stand apart between the classes (``most_terms`` at
+    most), or if, among the ``most_paired`` most frequent terms, they do so with another one.
+    """
     labels = np.asarray(labels, float)
     share = (labels.sum() + 1) / (len(labels) + 2)
     rng = np.random.default_rng(seed)
     count, hits = (np.bincount(np.concatenate(x), minlength=buckets) if x else np.zeros(buckets) for x in (rows, [r for r, k in zip(rows, labels, strict=True) if k]))
     apart = np.abs(hits - count * share) / np.sqrt(np.maximum(count, 1) * share * (1 - share))
     known = np.flatnonzero((count >= least) & (apart > 3))
-    known = np.sort(known[np.argsort(-apart[known], kind="stable")[:most_terms]])
+    known = known[np.argsort(-apart[known], kind="stable")[:most_terms]]
+    frequent = np.argsort(-count, kind="stable")[:most_paired]
+    known = np.union1d(known, interacting(rows, labels, frequent[(count[frequent] >= least) & (count[frequent] < len(rows))], share))
     place = np.zeros(buckets, np.int32)
     place[known] = np.arange(1, len(known) + 1)
     model = Machine(place, np.zeros(len(known) + 1), rng.normal(0, 0.01, (len(known) + 1, rank)), float(np.log(share / (1 - share))))
