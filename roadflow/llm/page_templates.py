@@ -5,9 +5,10 @@ same pages. Its elements (known by their path of containers) and its blocks of t
 have an occurrence vector, kept as a sum of page hashes, which combines before a shuffle, so
 a host may hold any share of all pages. Elements and blocks with equal vectors form a class.
 A class is valid if at least half of the host's pages have it and they differ in their text;
-its blocks are template if they nest inside one of its elements. All other text is specific
-to its page and is returned from every slot of the article or main element, or of the whole
-page on hosts without one. Navigation, advertisements and the like also differ from page to
+its blocks are template if they nest inside one of its elements. A container that holds only
+template text on a page is left out there; beside text of the page's own, such as below a
+heading that every article has, it stays. Text is returned from every slot of the article or
+main element, or of the whole page on hosts without one. Navigation, advertisements and the like also differ from page to
 page, so they are told by their tags and names.
 """
 
@@ -39,6 +40,8 @@ CONTAINERS = set("html body article main section div nav aside header footer for
 #: Elements that never belong to an article, and words in names that say the same.
 OUTSIDE = set("nav aside header footer form button dialog menu".split())
 OUTSIDE_NAMES = set("ad ads advert advertisement banner breadcrumb comment comments cookie cookies menu navigation newsletter notice promo related share sidebar social sponsored".split())
+#: Names of what readers wrote. They never wrap a page, so such a container may be longer than the article.
+COMMENT_NAMES = {"comment", "comments"}
 #: Elements that start a block of text and end the one before.
 BLOCKS = CONTAINERS | OUTSIDE | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figcaption summary title".split())
 
@@ -54,13 +57,16 @@ def _parts(page: str) -> Iterator[tuple[str, str | None, str]]:
 
 @dataclass
 class _Container:
-    """``outside``: never part of an article; ``suspect``: only its name or tag says so."""
+    """``outside``: never part of an article; ``suspect``: only its name or tag says so;
+    ``comments``: named so; ``article``: is or holds an article that no name speaks against."""
 
     name: str
     path: str
     parent: int
     outside: bool = False
     suspect: bool = False
+    comments: bool = False
+    article: bool = False
     chars: int = 0
 
 
@@ -68,9 +74,10 @@ def page_text(page: str | None) -> list[tuple[str, list[str]]]:
     """Each container on the page as ``(path, its own blocks of text)``, in page order of
     the blocks; containers that stand outside an article are left out with all they hold.
 
-    A path names the containers from the root on, with 0 for any number in them. Text counts for the innermost one. A form
-    or a name such as "sidebar" puts a container outside only if it holds at most half of
-    the page's text, and never the page's root or body.
+    A path names the containers from the root on, with 0 for any number in them. Text counts
+    for the innermost one. A form or a name such as "sidebar" puts a container outside only if
+    it holds at most half of the page's text, and never the page's root or body. Readers'
+    comments are outside whatever their length, unless nothing else would be left.
     """
     containers, stack = [_Container("", "", 0)], [0]
     parts: list[tuple[int, str]] = []  # a container's start (no text) or a block in it
@@ -101,16 +108,27 @@ def page_text(page: str | None) -> list[tuple[str, list[str]]]:
                 del stack[depth:]
         elif not attributes.rstrip().endswith("/"):
             names = sorted({w for m in _NAMED.findall(attributes) for w in m.strip("\"'").lower().split()})
-            suspect = name == "form" or any(w in OUTSIDE_NAMES or w.split("-")[0] in OUTSIDE_NAMES for w in names)
+            # An article may be named for what it has, as in "with-comments"; of others every part counts.
+            said = {part for w in names for part in re.split("[-_]+", w)[: 1 if name in ("article", "main") else None]}
+            suspect = name == "form" or not OUTSIDE_NAMES.isdisjoint([*said, *names])
             path = f"{containers[stack[-1]].path}/{re.sub('[0-9]+', '0', '.'.join([name, *names]))}"
-            containers.append(_Container(name, path, stack[-1], name in OUTSIDE and name != "form", suspect and name not in ("html", "body")))
+            suspect &= name not in ("html", "body")
+            comments = suspect and not COMMENT_NAMES.isdisjoint(said)
+            containers.append(_Container(name, path, stack[-1], name in OUTSIDE and name != "form", suspect, comments, name in ("article", "main") and not suspect))
             stack.append(len(containers) - 1)
             parts.append((stack[-1], ""))
     end_block()
     for c in reversed(containers[1:]):
         containers[c.parent].chars += c.chars
+        containers[c.parent].article |= c.article
     for c in containers[1:]:
         c.outside |= containers[c.parent].outside or (c.suspect and 2 * c.chars <= containers[0].chars)
+    comments = [c.comments and not c.article for c in containers]
+    for i, c in enumerate(containers):
+        comments[i] |= comments[c.parent]
+    if any(text and not containers[i].outside and not comments[i] for i, text in parts):
+        for c, theirs in zip(containers, comments, strict=True):
+            c.outside |= theirs
     found: list[tuple[str, list[str]]] = []
     for i, text in parts:
         if not containers[i].outside:
@@ -146,11 +164,11 @@ def _slots(found: list[tuple[str, list[str]]], article: str | None) -> list[tupl
 
 
 def article_text(page: str | None, article: str | None, template: Iterable[int] = ()) -> str:
-    """The page's own blocks, joined by empty lines. A page that has only blocks of the
-    template keeps them."""
+    """The blocks of containers that hold text of the page's own, joined by empty lines. A
+    page that has only blocks of the template keeps them."""
     blocks, template = _slots(page_text(page), article), set(template)
-    own = [text for path, text in blocks if _token(path, text) not in template] if template else []
-    return "\n\n".join(own or [text for _, text in blocks])
+    own = {path for path, text in blocks if not template or _token(path, text) not in template}
+    return "\n\n".join(text for path, text in blocks if path in own or not own)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

@@ -159,6 +159,39 @@ def test_template_text_goes_and_every_slot_stays(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n\n{words(i, 30)}\n\nWritten by {i}" for i in range(20)}
 
 
+@pytest.mark.parametrize("page", [
+    "<body><article><p>{}</p><div class='comments'>{}</div></article></body>",
+    "<body><div class='post'><p>{}</p></div><div id='user-comments'><article class='comment'><p>{}</p></article></div></body>",
+    "<body><article class='post with-comments'><p>{}</p></article><div class='comments_list'><p>{}</p></div></body>",
+])
+def test_comments_longer_than_the_article_are_left_out(page):
+    # Both texts are made up for the test.
+    assert page_templates.article_text(page.format("A short article.", "I do not agree at all. " * 50), None) == "A short article."
+
+
+def test_headings_that_all_articles_of_a_host_have_stay(spark):
+    page = "<html><body><article><h1>Title {0}</h1><h2>Summary</h2><p>{1}</p><div class='tools'>Print this page</div><h2>Sources</h2><p>Book {0}</p></article></body></html>"
+    rows = [(i, f"http://h.example.com/{i}", page.format(i, words(i, 30))) for i in range(20)]
+    found = page_templates.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n\nSummary\n\n{words(i, 30)}\n\nSources\n\nBook {i}" for i in range(20)}
+
+
+def test_pages_need_no_rows(spark):
+    assert page_templates.extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_pairs_of_neutral_terms_decide_the_label():
+    # Either term is as frequent in both classes; only both together or neither make a text toxic.
+    rng = np.random.default_rng(5)
+    has = rng.random((4000, 2)) < 0.5
+    texts = [" ".join([*(f"w{x}" for x in rng.integers(0, 300, 20)), *np.array(["these", "people"])[h]]) for h in has]
+    labels, terms = (has[:, 0] == has[:, 1]).astype(int), factorization.Terms()
+    rows = [terms.of(t) for t in texts]
+    model = factorization.fit(rows[:3000], labels[:3000])
+    found = np.array([model.probability(r) for r in rows[3000:]]) >= 0.5
+    assert (found == labels[3000:]).mean() > 0.9
+
+
 @pytest.mark.parametrize("score", [nb_svm.score_quality, factorization.score_toxicity])
 def test_classifiers_on_held_out_rows(spark, score):
     # Made-up texts: label 1 goes with the words "good sign" among random ones.
