@@ -6,8 +6,11 @@ smaller than the log; fitting runs as distributed MLlib jobs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -131,11 +134,60 @@ def apply_forecasters(models: dict[int, PipelineModel], rows: DataFrame) -> Data
     )
 
 
+def daily_regressions(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """``weights`` of a ridge regression of ``y`` on the array ``x``, for each ``horizon`` and
+    ``day``, from the rows whose ``target_day`` is earlier; null where there are none.
+
+    A day's rows are summed up as the products of their columns, first within each task, so
+    what is kept depends on the number of days only.
+    """
+
+    def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray | float] = {}
+        for frame in frames:
+            for key in frame[["horizon", "day"]].drop_duplicates().itertuples(index=False):
+                sums.setdefault(tuple(key), 0.0)
+            for key, own in frame[frame.y.notna()].groupby(["horizon", "target_day"]):
+                table = np.column_stack([np.stack(own.x), own.y])
+                sums[key] = sums.get(key, 0.0) + table.T @ table
+        yield pd.DataFrame([(h, day, np.ravel(x)) for (h, day), x in sums.items()], columns=["horizon", "day", "products"])
+
+    def add(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"horizon": key[0], "day": key[1], "products": [np.ravel(sum(found.products))]})
+
+    def solve(found: pd.DataFrame) -> pd.DataFrame:
+        total, weights = np.zeros(1), []
+        found = found.sort_values("day")
+        for products in found.products:
+            side = int(total.size**0.5)
+            table = total.reshape(side, side)
+            weights.append(np.linalg.solve(table[:-1, :-1] + penalty * np.eye(side - 1), table[:-1, -1]) if side > 1 else None)
+            total = total + products
+        return found[["horizon", "day"]].assign(weights=weights)
+
+    schema = "horizon int, day date, products array<double>"
+    daily = rows.select("horizon", "day", "target_day", "x", "y").mapInPandas(products, schema).groupBy("horizon", "day").applyInPandas(add, schema)
+    return daily.groupBy("horizon").applyInPandas(solve, "horizon int, day date, weights array<double>")
+
+
 def density_forecast(logs: DataFrame, horizons: int = 6) -> DataFrame:
-    """Density 1 to ``horizons`` hours ahead of every camera-hour, from one regression
-    per horizon, beside the same-hour-yesterday baseline and the actual value."""
-    rows = horizon_rows(logs, horizons).persist()
-    return apply_forecasters(fit_forecasters(rows, horizons), rows)
+    """Density 1 to ``horizons`` hours ahead of every camera-hour, beside the
+    same-hour-yesterday baseline and the actual value.
+
+    Each day has one regression per horizon, fitted on what was known when the day began, so
+    no forecast has seen its own target. Before there is anything to fit on, the forecast is
+    the baseline, or else the density of the moment.
+    """
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: (h == F.col("hour")).cast("double"))
+    rows = _features(horizon_rows(logs, horizons)).select(
+        "camera_id", "origin", F.col("horizon").cast("int").alias("horizon"), "target_hour", "baseline", "actual", "_now",
+        F.to_date("origin").alias("day"), F.to_date("target_hour").alias("target_day"), F.col("actual").alias("y"),
+        F.concat(F.array(F.lit(1.0), "_now", *LAG_FEATURES, "weekend"), hours).alias("x"),
+    )
+    product = F.aggregate(F.zip_with("x", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return rows.join(daily_regressions(rows), ["horizon", "day"]).select(
+        "camera_id", "origin", "horizon", "target_hour", F.coalesce(product, "baseline", "_now").alias("forecast"), "baseline", "actual"
+    )
 
 
 def forecast_errors(scored: DataFrame, train: DataFrame) -> DataFrame:
