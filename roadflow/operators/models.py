@@ -179,10 +179,12 @@ def density_forecast(logs: DataFrame, horizons: int = 6) -> DataFrame:
     the baseline, or else the density of the moment.
     """
     hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: (h == F.col("hour")).cast("double"))
+    # Few cameras log every hour. Where yesterday's density is known, other weights hold.
+    yesterday = F.array(*[F.when(F.col("baseline").isNotNull(), c).otherwise(0.0) for c in (F.lit(1.0), *map(F.col, ("baseline", "_now", *LAG_FEATURES)))])
     rows = _features(horizon_rows(logs, horizons)).select(
         "camera_id", "origin", F.col("horizon").cast("int").alias("horizon"), "target_hour", "baseline", "actual", "_now",
         F.to_date("origin").alias("day"), F.to_date("target_hour").alias("target_day"), F.col("actual").alias("y"),
-        F.concat(F.array(F.lit(1.0), "_now", *LAG_FEATURES, "weekend"), hours).alias("x"),
+        F.concat(F.array(F.lit(1.0), "_now", *LAG_FEATURES, "weekend"), hours, yesterday).alias("x"),
     )
     product = F.aggregate(F.zip_with("x", "weights", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     return rows.join(daily_regressions(rows), ["horizon", "day"]).select(
