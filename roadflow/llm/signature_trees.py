@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import connected_components
@@ -101,16 +101,18 @@ class SignatureTree:
             at = np.arange(0, len(bits), _FAN_OUT if len(self._levels) > 1 else _LEAF)
             self._levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.minimum.reduceat(few, at)))
 
-    def links(self, linked=lambda x, y: True) -> list[tuple[int, int]]:
-        """Positions of pairs that ``linked`` confirms, without those that others connect."""
+    def links(self, linked=lambda x, y: True, apart: np.ndarray | None = None) -> list[tuple[int, int]]:
+        """Positions of pairs that ``linked`` confirms, without those that others connect.
+        Two sets that ``apart`` marks are not compared with each other."""
         levels, root = self._levels, np.arange(len(self.order))
+        apart = np.zeros(len(root), bool) if apart is None else apart[self.order]
         found, todo = [], [(len(levels) - 1, 0, 0)]
         while todo:
             level, i, j = todo.pop()
             below, width = levels[level - 1], _FAN_OUT if level > 1 else _LEAF
             left, right = (np.arange(k * width, min((k + 1) * width, len(below[0]))) for k in (i, j))
             a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
-            useful = a <= b if level > 1 else (a < b) & (root[a] != root[b])
+            useful = a <= b if level > 1 else (a < b) & (root[a] != root[b]) & ~(apart[a] & apart[b])
             low, high = below[1], below[2]
             useful &= 100 * np.minimum(high[a], high[b]) >= self.share * np.maximum(low[a], low[b])
             a, b = a[useful], b[useful]
@@ -147,16 +149,17 @@ def exact_links(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
 def possible_links(frame: pd.DataFrame, share: int) -> pd.DataFrame:
     """Pairs of rows with the same n-gram (and part) that may link, enough to connect them.
 
-    Sets that link have bitmaps of the same width or of neighbouring ones."""
+    Sets that link have bitmaps of the same width or of neighbouring ones. Two wide bitmaps
+    are never compared folded: half as many bits would let unrelated texts pass."""
     frame = frame.sort_values(["gram", "i", "j"], kind="stable")
     width, found = frame.bits.str.len(), [np.empty((0, 2), np.int64)]
     for size in width.unique():
         part = frame[(width == size) | (width == 2 * size)]
-        found += _possible_pairs(part, np.stack([folded(b, size) for b in part.bits]), share)
+        found += _possible_pairs(part, np.stack([folded(b, size) for b in part.bits]), (part.bits.str.len() > size).to_numpy(), share)
     return pd.DataFrame(np.unique(np.sort(np.concatenate(found), axis=1), axis=0), columns=["a", "b"])
 
 
-def _possible_pairs(frame: pd.DataFrame, bits: np.ndarray, share: int) -> Iterator[np.ndarray]:
+def _possible_pairs(frame: pd.DataFrame, bits: np.ndarray, wide: np.ndarray, share: int) -> Iterator[np.ndarray]:
     sizes, nodes, count = frame["size"].to_numpy(), frame.node.to_numpy(), np.bitwise_count(bits).sum(1).astype(int)
     key = frame[["gram", "i", "j"]].to_numpy()
     edge = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(1)))
@@ -164,13 +167,13 @@ def _possible_pairs(frame: pd.DataFrame, bits: np.ndarray, share: int) -> Iterat
     small = np.repeat(length <= 8, length)
     group = np.repeat(np.arange(len(edge)), length)
     for step in range(1, 8):
-        a = np.flatnonzero((group[step:] == group[:-step]) & small[step:])
+        a = np.flatnonzero((group[step:] == group[:-step]) & small[step:] & ~(wide[step:] & wide[:-step]))
         a = a[100 * np.minimum(sizes[a], sizes[a + step]) >= share * np.maximum(sizes[a], sizes[a + step])]
         sides = [(bits[x], sizes[x], sizes[x], count[x]) for x in (a, a + step)]
         a = a[possible(*sides, share)]
         yield np.stack([nodes[a], nodes[a + step]], axis=1)
     for at, n in zip(edge[length > 8].tolist(), length[length > 8].tolist(), strict=True):
-        pairs = SignatureTree(bits[at : at + n], sizes[at : at + n], share).links()
+        pairs = SignatureTree(bits[at : at + n], sizes[at : at + n], share).links(apart=wide[at : at + n])
         yield nodes[at + np.array(pairs, int).reshape(-1, 2)]
 
 
@@ -230,17 +233,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             if firsts:
                 yield _batch(gram=np.concatenate(list(firsts.values())).view(np.int64), node=np.repeat(list(firsts), list(map(len, firsts.values()))))
 
-    postings = written(blocks.mapInArrow(prefixes, "gram bigint, node bigint"), "ngram-prefixes")
     # N-grams of one passage occur in the same texts: one of them stands for all. Such
     # groups of texts are told apart by size, extremes and two sums.
-    half = F.xxhash64("node").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(F.xxhash64("node"), 32)
-    groups = postings.groupBy("gram").agg(
-        F.count(F.lit(1)).alias("total"), F.min("node").alias("a"), F.max("node").alias("b"), F.sum(half[0]).alias("c"), F.sum(half[1]).alias("d")
-    )
-    meeting = groups.where("a <> b").groupBy("total", "a", "b", "c", "d").agg(F.min("gram").alias("gram"))
+    half, same = F.xxhash64("node"), Window.partitionBy("gram")
+    groups = {
+        "total": F.count(F.lit(1)), "a": F.min("node"), "b": F.max("node"), "c": F.sum(half.bitwiseAND(0xFFFFFFFF)), "d": F.sum(F.shiftrightunsigned(half, 32))
+    }
+    postings = blocks.mapInArrow(prefixes, "gram bigint, node bigint").withColumns({name: value.over(same) for name, value in groups.items()})
+    shared_grams = written(postings.where("a <> b"), "ngram-groups")
+    meeting = shared_grams.groupBy(*groups).agg(F.min("gram").alias("gram")).select("gram")
     documents = facts.where("kind = 0").drop("kind").withColumnRenamed("value", "key")
     sets = documents.where("node is not null").groupBy("node").agg(F.min("block").alias("block"), F.first("size").alias("size"), F.first("bits").alias("bits"))
-    near = written(_in_parts(postings.join(meeting.select("gram", "total"), "gram"), 4 * FAMILY_PART), "ngram-meetings")
+    near = written(_in_parts(shared_grams.select("gram", "node", "total").join(meeting, "gram"), 4 * FAMILY_PART), "ngram-meetings")
     buckets = near.count() // 30_000 + 1
     near = near.join(sets.drop("block"), "node").withColumn("bucket", F.pmod(F.xxhash64("gram", "i", "j"), F.lit(buckets)))
     maybe = near.repartition(buckets, "bucket").groupBy("bucket").applyInPandas(lambda rows: possible_links(rows, share), "a bigint, b bigint")

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from roadflow.llm import attention_lm, block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, signature_trees
@@ -325,3 +326,13 @@ def test_pipeline_stages_in_order(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, str(tmp_path)).count() == 0
     assert "n_chars" not in corpus_pipeline.unrepeated_text(spark, docs.drop("n_chars"), str(tmp_path)).columns
+
+
+def test_unrelated_long_texts_are_no_candidates_because_of_a_shorter_one():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**63, n).astype(np.uint64)) for n in [1000] + [2000] * 12]
+    for few in (3, len(sets)):  # compared pair by pair, and as a tree
+        rows = pd.DataFrame({"gram": 1, "i": 0, "j": 0, "node": range(few), "size": [len(x) for x in sets[:few]], "bits": [signature_trees.signature(x) for x in sets[:few]]})
+        assert signature_trees.possible_links(rows, 85).empty
+        twin = rows.iloc[[1]].assign(node=99)
+        assert signature_trees.possible_links(pd.concat([rows, twin]), 85).to_numpy().tolist() == [[1, 99]]
