@@ -29,19 +29,24 @@ def recorded() -> Iterator[list[str]]:
 
 
 def discard(made: list[str], needed: DataFrame) -> list[str]:
-    """Delete tables that ``recorded`` listed, and let Spark drop the shuffle files of steps
-    that nothing refers to any more. Tables that ``needed`` reads stay and are returned."""
+    """Delete tables that ``recorded`` listed, and shuffle files that are no longer needed.
+    Tables that ``needed`` reads stay and are returned."""
     spark = needed.sparkSession
     jvm, files = spark.sparkContext._jvm, needed.inputFiles()
     kept = [path for path in made if any(f"/{path.rsplit('/', 1)[1]}/" in file for file in files)]
     for path in set(made) - set(kept):
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-    gc.collect()
-    jvm.System.gc()
+    _release(spark)
     return kept
 
 
+def _release(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of steps that nothing refers to any more."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -50,7 +55,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read back.
 
     This cuts the lineage: a lost executor costs the tasks it was running, never the
-    steps before. Only a session without ``spark.checkpoint.dir`` (a local one) gets a
+    steps before, and the shuffle files of those steps can go. Only a session without ``spark.checkpoint.dir`` (a local one) gets a
     temporary folder instead.
     """
     spark = df.sparkSession
@@ -60,6 +65,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     for made in _RECORDS:
         made.append(path)
+    _release(spark)
     return spark.read.schema(df.schema).parquet(path)
 
 
