@@ -23,6 +23,8 @@ from roadflow.llm.storage import written
 
 #: Queries whose neighbours a task holds before it passes them on.
 MAX_HELD = 50_000
+#: Vectors that are brought together to meet queries, and queries that meet them at once.
+PART_BYTES, QUERY_ROWS = 16 << 20, 512
 
 
 @dataclass
@@ -168,6 +170,22 @@ def _pack(frame: pd.DataFrame, matrix: np.ndarray, rows: int) -> Iterator[tuple[
             yield int(leaf[part[0]]), ids[part].tobytes(), matrix[order[part]].tobytes()
 
 
+def parts_of(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """First part and number of parts of each leaf. Neighbouring leaves share a part of at
+    most ``most`` vectors; a larger leaf has several of its own."""
+    first, number = np.zeros(len(sizes), np.int64), np.maximum(1, -(-sizes // most))
+    part, held = 0, 0
+    for leaf, size in enumerate(sizes.tolist()):
+        if held and held + size > most:
+            part, held = part + 1, 0
+        first[leaf] = part
+        if number[leaf] > 1:
+            part += int(number[leaf])
+        else:
+            held += size
+    return first, number
+
+
 def search(
     vectors: DataFrame,
     is_query: str,
@@ -250,25 +268,54 @@ def search(
     needed = np.sort([at[q][leaf] for q, leaf in zip(true.query_id, true.leaf, strict=True)])
     visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) if len(needed) else tree.leaves
 
+    # A query is sent once to each part that holds a leaf it visits, not once to each leaf.
+    first, number = parts_of(sizes, max(1, PART_BYTES // (8 * width)))
+    inside = [np.flatnonzero((first <= part) & (part < first + number)) for part in range(int((first + number).max()))]
+
+    def deal(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turn = 0
+        for frame in frames:
+            leaf = frame.leaf.to_numpy()
+            yield frame.assign(part=first[leaf] + (turn + np.arange(len(leaf))) % number[leaf])
+            turn += len(leaf)
+
+    def gather(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("leaf", kind="stable")
+        leaf = np.repeat(blocks.leaf.to_numpy(), blocks.ids.str.len() // 8)
+        return pd.DataFrame({"part": blocks.part.iloc[:1], "leaves": [leaf.tobytes()], "ids": [b"".join(blocks.ids)], "matrix": [b"".join(blocks.matrix)]})
+
     def route(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            matrix = np.stack(frame.x.to_numpy())
-            leaves = [routing.value.visits(x, visits, sizes, k + 1) for x in matrix]
-            row = np.repeat(np.arange(len(frame)), [len(v) for v in leaves])
-            yield pd.DataFrame(_pack(pd.DataFrame({"leaf": np.concatenate(leaves), "id": frame.id.to_numpy()[row]}), matrix[row], 512), columns=["leaf", "query_ids", "queries"])
+            for at in range(0, len(frame), QUERY_ROWS):
+                ids, x = frame.id.to_numpy(np.int64)[at : at + QUERY_ROWS], np.stack(frame.x.iloc[at : at + QUERY_ROWS].to_numpy())
+                visited = np.zeros((len(x), tree.leaves), bool)
+                for row, query in enumerate(x):
+                    visited[row, routing.value.visits(query, visits, sizes, k + 1)] = True
+                for part, leaves in enumerate(inside):
+                    own = visited[:, leaves]
+                    if len(rows := np.flatnonzero(own.any(1))):
+                        yield pd.DataFrame({"part": [part], "query_ids": [ids[rows].tobytes()], "queries": [x[rows].tobytes()], "visited": [np.packbits(own[rows], axis=1).tobytes()]})
 
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = Nearest(k)
         for frame in frames:
-            for query_ids, queries, ids, matrix in zip(frame.query_ids, frame.queries, frame.ids, frame.matrix, strict=True):
-                (own, q), (ids, x) = unpack(query_ids, queries), unpack(ids, matrix)
-                best.add(q, own, x, ids)
-            if len(best) > MAX_HELD:
-                yield best.frame().drop(columns="leaf")
-                best = Nearest(k)
+            for part, query_ids, queries, visited, leaves, ids, matrix in frame.itertuples(index=False):
+                (own, q), (ids, x), leaf = unpack(query_ids, queries), unpack(ids, matrix), np.frombuffer(leaves, np.int64)
+                wanted = np.unpackbits(np.frombuffer(visited, np.uint8).reshape(len(own), -1), axis=1)
+                edges = np.append(np.flatnonzero(np.append(True, leaf[1:] != leaf[:-1])), len(leaf))
+                for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+                    rows = np.flatnonzero(wanted[:, np.searchsorted(inside[part], leaf[start])])
+                    for at in range(start, end if len(rows) else start, 2048):
+                        best.add(q[rows], own[rows], x[at : min(at + 2048, end)], ids[at : min(at + 2048, end)])
+                if len(best) > MAX_HELD:
+                    yield best.frame().drop(columns="leaf")
+                    best = Nearest(k)
         yield best.frame().drop(columns="leaf")
 
-    routed = usable.where("query").select("id", "x").mapInPandas(route, "leaf bigint, query_ids binary, queries binary")
-    found = routed.join(blocks, "leaf").select("query_ids", "queries", "ids", "matrix").mapInPandas(compare, schema)
+    dealt = blocks.mapInPandas(deal, "leaf bigint, ids binary, matrix binary, part bigint")
+    gathered = dealt.groupBy("part").applyInPandas(gather, "part bigint, leaves binary, ids binary, matrix binary")
+    routed = usable.where("query").select("id", "x").mapInPandas(route, "part bigint, query_ids binary, queries binary, visited binary")
+    pairs = routed.join(gathered, "part").select("part", "query_ids", "queries", "visited", "leaves", "ids", "matrix")
+    found = pairs.mapInPandas(compare, schema)
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

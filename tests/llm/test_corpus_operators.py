@@ -336,3 +336,21 @@ def test_unrelated_long_texts_are_no_candidates_because_of_a_shorter_one():
         assert signature_trees.possible_links(rows, 85).empty
         twin = rows.iloc[[1]].assign(node=99)
         assert signature_trees.possible_links(pd.concat([rows, twin]), 85).to_numpy().tolist() == [[1, 99]]
+
+
+def test_vectors_meet_queries_in_parts_of_bounded_size(spark, monkeypatch):
+    sizes = np.array([3, 4, 25, 0, 5, 6, 10])
+    first, number = kmeans_tree.parts_of(sizes, 10)
+    held = Counter()
+    for leaf, size in enumerate(sizes.tolist()):
+        held.update({int(first[leaf]) + i: size / int(number[leaf]) for i in range(number[leaf])})
+    assert max(held.values()) <= 10 and sorted(held) == list(range(7))
+
+    monkeypatch.setattr(kmeans_tree, "PART_BYTES", 8 * 16 * 50)
+    x = np.random.default_rng(8).normal(size=(700, 16))
+    x[200:400] = x[200]  # one leaf larger than a part
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>").repartition(5)
+    found = kmeans_tree.search(vectors, "vec_id % 20 = 0", k=10, recall=1.0, leaf_size=16).toPandas()
+    assert len(found) == 350
+    nearest = {q: np.sort(np.delete(x @ x[q], q))[::-1][:10] for q in range(0, 700, 20)}
+    assert all(np.allclose(own.sort_values("rank").score, nearest[q]) for q, own in found.groupby("query_id"))
