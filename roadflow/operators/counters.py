@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.columns import epoch_micros, seconds_between
-from roadflow.operators.scans import carry_into_blocks, previous_non_null
+from roadflow.operators.scans import previous_non_null
 from roadflow.schemas import LOG_FIELDS
 
 # Rows of one camera are scanned in blocks of this many seconds of time.
@@ -54,45 +54,54 @@ def session_segments(logs: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
     """Rebuild logger runs: a camera's rows split where ``total`` falls or time gaps exceed
     ``max_gap_seconds``. Exact nine-column copies count once.
 
-    One ordered pass over (camera, hour block) marks run starts, drops copies (they
-    are adjacent in the full order) and numbers runs within the block; the much
-    smaller per-block segments are then chained into runs across blocks.
+    An ordered pass over (camera, hour block) marks run starts and copies, which are
+    adjacent in the full order, and sums up the runs of each block. One row per block then
+    tells whether its first run goes on from the block before, and from which number on its
+    runs count, so no task needs all rows or runs of a camera.
     """
     rows = logs.filter(F.col("timestamp").isNotNull() & F.col("camera_id").isNotNull() & F.col("total").isNotNull())
     order_cols = ["timestamp", "total", "car", "motorcycle", "bus", "truck", "person", "fps"]
     point = F.struct(*[F.col(c) for c in order_cols])
-    rows = rows.withColumn("_blk", _time_block())
-    tails = rows.groupBy("camera_id", "_blk").agg(F.max(point).alias("_point"))
-    carry = carry_into_blocks(tails, ["camera_id"], ["_point"])
+
+    def starts(total_before, time_before, total, time):
+        """Whether a new run starts; null if there is no row before."""
+        return (F.col(total) < total_before) | (seconds_between(time_before, F.col(time)) > max_gap_seconds)
+
     w = Window.partitionBy("camera_id", "_blk").orderBy(*order_cols)
-    prev = F.coalesce(F.lag(point).over(w), F.col("_carry__point"))
-    marked = rows.join(carry, ["camera_id", "_blk"], "left").select(
-        "camera_id", "_blk", *order_cols, point.alias("_point"), prev.alias("_prev"),
-        F.lag(point).over(w).eqNullSafe(point).alias("_copy"),
-    )
-    start = (
-        F.col("_prev").isNull()
-        | (F.col("total") < F.col("_prev.total"))
-        | (seconds_between(F.col("_prev.timestamp"), F.col("timestamp")) > max_gap_seconds)
-    )
-    distinct = marked.filter(~F.col("_copy")).withColumn("_start", start.cast("int"))
-    local = distinct.withColumn("_seg", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    marked = rows.select("camera_id", _time_block().alias("_blk"), *order_cols).withColumns({
+        "_start": starts(F.lag("total").over(w), F.lag("timestamp").over(w), "total", "timestamp"),
+        "_copy": F.lag(point).over(w).eqNullSafe(point),
+    })
+    local = marked.withColumns({
+        "_seg": F.sum(F.coalesce(F.col("_start"), F.lit(False)).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        "_last": F.coalesce(F.lead("_start").over(w), F.lit(True)),
+    })
     segments = local.groupBy("camera_id", "_blk", "_seg").agg(
         F.min("timestamp").alias("_first_ts"),
         F.max("timestamp").alias("_last_ts"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.min("_point").getField("total").alias("_first_total"),
-        F.max("_point").getField("total").alias("_last_total"),
+        F.count_if(~F.col("_copy")).alias("_rows"),
+        F.max(F.when(F.coalesce("_start", F.lit(True)), F.col("total"))).alias("_first_total"),
+        F.max(F.when(F.col("_last"), F.col("total"))).alias("_last_total"),
+    )
+    blocks = segments.groupBy("camera_id", "_blk").agg(
+        F.min("_first_ts").alias("_first_ts"),
+        F.max("_last_ts").alias("_last_ts"),
+        F.min_by("_first_total", "_seg").alias("_first_total"),
+        F.max_by("_last_total", "_seg").alias("_last_total"),
+        F.max("_seg").alias("_more"),
     )
-    chain = Window.partitionBy("camera_id").orderBy("_blk", "_seg").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = segments.withColumn("run_no", F.sum((F.col("_seg") > 0).cast("int")).over(chain).cast("int"))
-    order = F.struct("_blk", "_seg")
+    chain = Window.partitionBy("camera_id").orderBy("_blk")
+    new = starts(F.lag("_last_total").over(chain), F.lag("_last_ts").over(chain), "_first_total", "_first_ts")
+    opened = blocks.withColumn("_new", F.coalesce(new, F.lit(True)).cast("int"))
+    until = F.sum(F.col("_new") + F.col("_more")).over(chain.rowsBetween(Window.unboundedPreceding, 0))
+    numbers = opened.select("camera_id", "_blk", (until - F.col("_more")).alias("_number"))
+    numbered = segments.join(numbers, ["camera_id", "_blk"]).withColumn("run_no", (F.col("_number") + F.col("_seg")).cast("int"))
     return numbered.groupBy("camera_id", "run_no").agg(
         F.min("_first_ts").alias("run_start"),
         F.max("_last_ts").alias("run_end"),
         F.sum("_rows").cast("bigint").alias("rows"),
-        F.min(F.struct(order.alias("o"), F.col("_first_total").alias("t"))).getField("t").alias("first_total"),
-        F.max(F.struct(order.alias("o"), F.col("_last_total").alias("t"))).getField("t").alias("last_total"),
+        F.min_by("_first_total", "_blk").alias("first_total"),
+        F.max_by("_last_total", "_blk").alias("last_total"),
     )
 
 

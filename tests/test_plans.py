@@ -34,6 +34,11 @@ def test_run_detection_needs_no_dedupe_shuffle(spark, sf001):
     assert len(shuffles) <= 5
 
 
+def test_run_detection_sorts_rows_only_to_order_them(spark, sf001):
+    plan = plan_of(reports.session_segments(spark, sf001))
+    assert "SortAggregate" not in plan  # each would hold its task's rows once more
+
+
 def test_frame_scan_is_one_pass(spark, sf001):
     plan = plan_of(frames.frame_rate(spark, sf001))
     assert plan.count("FileScan") == 2
