@@ -28,8 +28,8 @@ from roadflow.llm.word_hashes import Spans, WordHashes
 PHRASE = 8
 #: A block ends at this many characters of text (a longer document has one of its own).
 BLOCK_CHARS = 6_000_000
-#: Characters that stand for a word in an automaton.
-_LETTERS = 8
+#: Characters that stand for a word in an automaton. Each is a node of it, so few keep it small.
+_LETTERS = 2
 _LAST = np.iinfo(np.int64).max
 
 
@@ -227,15 +227,18 @@ def _letters(words: np.ndarray) -> str:
 
 def _automaton(documents: list[tuple[int, np.ndarray]], confirmed: dict[int, tuple[int, int]], spans: Spans, window: int) -> ahocorasick.Automaton:
     """Compiled from the confirmed phrases, spelt as they stand in this block; a hit gives
-    the smallest and largest key that have the phrase. Words are
-    spelt with 32 bits of their hashes."""
+    the smallest and largest key that have the phrase. Words are spelt with 8 bits of
+    their hashes; phrases that are spelt alike share the range of their keys, which can
+    only add windows to compare."""
     automaton = ahocorasick.Automaton()
     for _, words in documents:
         grams = phrase_hashes(words, spans)
         places = chosen_phrases(grams, window - PHRASE + 1)
         for at, phrase in zip(places.tolist(), grams[places].tolist(), strict=True):
             if found := confirmed.pop(phrase, None):
-                automaton.add_word(_letters(words[at : at + PHRASE]), found)
+                spelt = _letters(words[at : at + PHRASE])
+                least, most = automaton.get(spelt, found)
+                automaton.add_word(spelt, (min(least, found[0]), max(most, found[1])))
     automaton.make_automaton()
     return automaton
 

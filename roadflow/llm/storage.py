@@ -65,8 +65,9 @@ def written(df: DataFrame, label: str) -> DataFrame:
     df.write.parquet(path)
     for made in _RECORDS:
         made.append(path)
+    table = spark.read.schema(df.schema).parquet(path)
     _release(spark)
-    return spark.read.schema(df.schema).parquet(path)
+    return table
 
 
 def numbered(docs: DataFrame, text: str = "text") -> DataFrame:

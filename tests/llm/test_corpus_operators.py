@@ -354,3 +354,12 @@ def test_vectors_meet_queries_in_parts_of_bounded_size(spark, monkeypatch):
     assert len(found) == 350
     nearest = {q: np.sort(np.delete(x @ x[q], q))[::-1][:10] for q in range(0, 700, 20)}
     assert all(np.allclose(own.sort_values("rank").score, nearest[q]) for q, own in found.groupby("query_id"))
+
+
+def test_phrase_automata_stay_small_and_phrases_spelt_alike_share_their_keys():
+    spans, words = repeated_phrases.Spans(), np.random.default_rng(4).integers(0, 2**63, 60).astype(np.uint64)
+    alike = words ^ np.uint64(1 << 40)  # differs in a bit that is not spelt
+    confirmed = {int(p): keys for text, keys in ((words, (3, 5)), (alike, (1, 4))) for p in repeated_phrases.phrase_hashes(text, spans)}
+    automaton = repeated_phrases._automaton([(3, words), (4, alike)], confirmed, spans, repeated_phrases.PHRASE)
+    assert set(automaton.values()) == {(1, 5)} and len(automaton) == 53
+    assert automaton.get_stats()["nodes_count"] <= 1 + 53 * 2 * repeated_phrases.PHRASE
