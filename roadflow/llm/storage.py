@@ -62,12 +62,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadflow-"))
     path = run_dir(spark, f"llm/{label}")
+    _release(spark)  # of the steps before: Spark still holds those of a step that has just ended
     df.write.parquet(path)
     for made in _RECORDS:
         made.append(path)
-    table = spark.read.schema(df.schema).parquet(path)
-    _release(spark)
-    return table
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered(docs: DataFrame, text: str = "text") -> DataFrame:
