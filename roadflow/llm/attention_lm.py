@@ -1,11 +1,11 @@
 """Language-model scores of documents by a small causal self-attention model.
 
-The model reads subword ids and predicts the next one in steps: its class from attention
-over the tokens before it, first among groups of classes and then within the group, and the
-token within its class from how often it occurs in the training documents. Token classes,
-token and word counts and the weights all come from every training document: the weights
-start from a fit on a few windows, then go on over each block of documents, and the blocks'
-changes are averaged. Long texts are scored in overlapping windows: the first half of a
+The model reads words and predicts the next one in steps: its class from attention over the
+tokens before it, first among groups of classes and then within the group, and the word
+within its class from how often it occurs in the training documents. Token classes, word
+counts and the weights all come from every training document: the weights start from a fit
+on a few windows, then go on over each block of documents, and the blocks' changes are
+averaged. A token is a word, or the end of a text; the network knows it by its kind. Long texts are scored in overlapping windows: the first half of a
 window only gives context, so every token is scored once.
 """
 
@@ -25,12 +25,14 @@ from roadflow.llm.kmeans_tree import _k_means
 from roadflow.llm.labelled import fold
 from roadflow.llm.storage import written
 from roadflow.llm.word_hashes import WordHashes
-from roadflow.llm.word_ids import word_ids
+from roadflow.llm.word_ids import whole_words
 
 _STEP = 16  # tokens scored in each window, after as many that give context
 _BEFORE = 64  # kinds of preceding tokens that tell classes apart
 _SIDE = 16  # groups of classes, and classes in each
-_PARTS = 16  # token vectors are summed in so many parts
+_FREQUENCY = 0.02  # share of word frequencies in a probability, for what context rules out
+_KINDS = 1 << 16  # kinds of tokens; each has a vector
+_PARTS = 16  # numbers for each token are summed in so many parts
 _BLOCK_BYTES = 4_000_000  # text that is coded at once
 _UNIT = 1 << 20  # changes are summed as whole numbers of this fraction, in any order alike
 _END_WORD = np.uint64(1)  # stands for the end of a text among word hashes
@@ -48,33 +50,35 @@ class Model:
         row of ``ids``; 0 where a target is negative. Negative ids are padding and are masked."""
         w, (rows, length) = self.weights, ids.shape
         half, width = length // 2, w["q"].shape[0]
-        x = w["embed"][np.maximum(ids, 0)] + w["place"]
+        x = w["embed"].take(np.maximum(ids, 0).ravel(), 0).reshape(rows, length, width)
+        x += w["place"]
         flat, late = x.reshape(-1, width), np.ascontiguousarray(x[:, half:]).reshape(-1, width)
-        q = (late @ w["q"]).reshape(rows, half, width)
-        k, v = ((flat @ w[n]).reshape(x.shape) for n in "kv")
-        share = q @ k.transpose(0, 2, 1)
-        share *= np.float32(width**-0.5)
-        share += np.where(np.arange(length) <= np.arange(half, length)[:, None], np.float32(0), np.float32(-1e9))
+        q, k, v = ((a @ w[n]).reshape(rows, -1, width) for n, a in zip("qkv", (late, flat, flat), strict=True))
+        q *= np.float32(width**-0.5)
+        # Keys here and classes below come before queries: numpy adds up whole rows many times
+        # faster than the numbers within short ones.
+        share = k @ np.ascontiguousarray(q.transpose(0, 2, 1))
+        share += np.where(np.arange(length)[:, None] <= np.arange(half, length), np.float32(0), np.float32(-1e9))
         if (ids < 0).any():
-            share += np.where(ids < 0, np.float32(-1e9), np.float32(0))[:, None]
-        share -= share.max(-1, keepdims=True)
+            share += np.where(ids < 0, np.float32(-1e9), np.float32(0))[:, :, None]
+        share -= _over_keys(np.maximum, share)
         np.exp(share, out=share)
-        share /= share.sum(-1, keepdims=True)
-        mixed = (share @ v).reshape(-1, width)
+        share /= _over_keys(np.add, share)
+        mixed = (share.transpose(0, 2, 1) @ v).reshape(-1, width)
         hidden = late + mixed @ w["o"]
         # Targets of one group stand together, so that each group's weights are used once.
         wanted = target.ravel()
         order = np.argsort(np.where(wanted < 0, _SIDE, wanted // _SIDE).astype(np.uint8), kind="stable")[: (wanted >= 0).sum()]
-        own, (outer, inner) = hidden[order], np.divmod(wanted[order], _SIDE)
+        own, (outer, inner) = hidden.take(order, 0), np.divmod(wanted[order], _SIDE)
         ends = np.searchsorted(outer, np.arange(_SIDE + 1))
-        first, second = own @ w["outer"] + w["outer_bias"], w["inner_bias"][outer]
+        first, second = w["outer"].T @ own.T + w["outer_bias"][:, None], np.empty((_SIDE, len(own)), own.dtype)
         for g, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-            second[a:b] += own[a:b] @ w["inner"][g]
+            second[:, a:b] = w["inner"][g].T @ own[a:b].T + w["inner_bias"][g][:, None]
         at, found = np.arange(len(order)), np.zeros(len(wanted), own.dtype)
         for part, chosen in ((first, outer), (second, inner)):
-            part -= part.max(-1, keepdims=True)
-            part -= np.log(np.exp(part).sum(-1, keepdims=True))
-            found[order] += part[at, chosen]
+            part -= part.max(0)
+            part -= np.log(np.exp(part).sum(0))
+            found[order] += part[chosen, at]
         return found.reshape(target.shape), {
             "flat": flat, "late": late, "q": q, "k": k, "v": v, "share": share, "mixed": mixed,
             "own": own, "order": order, "first": first, "second": second, "outer": outer, "inner": inner, "ends": ends,
@@ -87,32 +91,40 @@ class Model:
         half, scale, at = length // 2, np.float32(width**-0.5), np.arange(len(order))
         first, second = np.exp(s["first"]), np.exp(s["second"])
         for part, chosen in ((first, s["outer"]), (second, s["inner"])):
-            part[at, chosen] -= 1
+            part[chosen, at] -= 1
             part /= np.float32(max(1, len(order)))
-        back, inner, inner_bias = first @ w["outer"].T, np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"])
+        back, inner, inner_bias = (w["outer"] @ first).T, np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"])
         for g, (a, b) in enumerate(zip(s["ends"][:-1], s["ends"][1:], strict=True)):
-            back[a:b] += second[a:b] @ w["inner"][g].T
-            inner[g], inner_bias[g] = own[a:b].T @ second[a:b], second[a:b].sum(0)
+            back[a:b] += (w["inner"][g] @ second[:, a:b]).T
+            inner[g], inner_bias[g] = own[a:b].T @ second[:, a:b].T, second[:, a:b].sum(1)
         hidden = np.zeros_like(s["late"])
         hidden[order] = back
         mixed = (hidden @ w["o"].T).reshape(rows, half, width)
-        share = mixed @ s["v"].transpose(0, 2, 1)
-        share -= (share * s["share"]).sum(-1, keepdims=True)
+        share = s["v"] @ np.ascontiguousarray(mixed.transpose(0, 2, 1))
+        share -= _over_keys(np.add, share * s["share"])
         share *= s["share"]
-        share *= scale
-        q, k, v = ((a @ b).reshape(-1, width) for a, b in ((share, s["k"]), (share.transpose(0, 2, 1), s["q"]), (s["share"].transpose(0, 2, 1), mixed)))
+        q, k, v = ((a @ b).reshape(-1, width) for a, b in ((share.transpose(0, 2, 1), s["k"]), (share, s["q"]), (s["share"], mixed)))
+        q *= scale
         x = (k @ w["k"].T + v @ w["v"].T).reshape(rows, length, width)
         x[:, half:] += (hidden + q @ w["q"].T).reshape(rows, half, width)
         tokens = ids.ravel()
-        by_token = np.argsort(tokens, kind="stable")[(tokens < 0).sum() :]
+        real = np.flatnonzero(tokens >= 0)
+        by_token = real[np.argsort(tokens[real].astype(np.uint16 if len(self.group) <= 1 << 16 else np.int64), kind="stable")]
         starts = np.flatnonzero(np.diff(tokens[by_token], prepend=-1))
         return tokens[by_token[starts]], {
-            "embed": np.add.reduceat(x.reshape(-1, width)[by_token], starts, axis=0), "place": x.sum(0),
+            "embed": np.add.reduceat(x.reshape(-1, width).take(by_token, 0), starts, axis=0), "place": x.sum(0),
             "q": s["late"].T @ q, "k": s["flat"].T @ k, "v": s["flat"].T @ v, "o": s["mixed"].T @ hidden,
-            "outer": own.T @ first, "outer_bias": first.sum(0), "inner": inner, "inner_bias": inner_bias,
+            "outer": own.T @ first.T, "outer_bias": first.sum(1), "inner": inner, "inner_bias": inner_bias,
         }
 
 
+def _over_keys(join: np.ufunc, share: np.ndarray) -> np.ndarray:
+    """``join`` of what every query has for all keys, whose number is a power of two."""
+    while (half := share.shape[1] // 2):
+        share = join(share[:, :half], share[:, half:])
+    return share
+
+
 def windows(ids: np.ndarray, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``2 * step`` ids, and the ids that follow each of their second halves. The
     text starts with its own end token (the last id) as context; padding is -1."""
@@ -187,12 +199,15 @@ class Adam:
             self.model.weights[name][own] -= np.float32(rate / (1 - 0.9**self.step)) * change
 
 
-def fit(before: np.ndarray, after: np.ndarray, group: np.ndarray, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7) -> Model:
-    """Fit by Adam on ``windows`` of training texts; without any the weights are random."""
+def fit(before: np.ndarray, after: np.ndarray, group: np.ndarray, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7, often: np.ndarray | None = None) -> Model:
+    """Fit by Adam on ``windows`` of training texts; without any the weights are random. ``often``
+    tells how frequent each class is; the fit starts from that."""
     rng = np.random.default_rng(seed)
     shapes = {"embed": (len(group), width), "place": (2 * _STEP, width), "outer": (width, _SIDE), "inner": (_SIDE, width, _SIDE)} | {n: (width, width) for n in "qkvo"}
     weights = {name: rng.normal(0, width**-0.5 if name != "place" else 0.02, shape).astype(np.float32) for name, shape in shapes.items()}
-    model = Model(group, weights | {"outer_bias": np.zeros(_SIDE, np.float32), "inner_bias": np.zeros((_SIDE, _SIDE), np.float32)})
+    classes = np.ones((_SIDE, _SIDE)) if often is None else often.reshape(_SIDE, _SIDE)
+    biases = {"outer_bias": np.log(classes.sum(1) / classes.sum()), "inner_bias": np.log(classes / classes.sum(1, keepdims=True))}
+    model = Model(group, weights | {n: b.astype(np.float32) for n, b in biases.items()})
     adam = Adam(model)
     for step in range(1, steps + 1 if len(before) else 1):
         own = rng.integers(0, len(before), batch)
@@ -200,7 +215,7 @@ def fit(before: np.ndarray, after: np.ndarray, group: np.ndarray, width: int = 1
     return model
 
 
-def fit_on_all(start: Model, coded: DataFrame, end_id: int, batch: int = 256, rate: float = 0.003) -> Model:
+def fit_on_all(start: Model, coded: DataFrame, batch: int = 256, rate: float = 0.003) -> Model:
     """``start`` after one pass over the training texts of all ``coded`` blocks.
 
     Each block is learnt from on its own, so results do not depend on how blocks are dealt to
@@ -212,8 +227,8 @@ def fit_on_all(start: Model, coded: DataFrame, end_id: int, batch: int = 256, ra
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = shared.value
         vectors, rest = np.zeros((len(first.group), first.weights["q"].shape[0] + 1), np.int64), 0
-        for block, table in _tables(batches):
-            texts, rng = _training_ids(table, end_id), np.random.default_rng(block)
+        for block, table, places, kinds in _tables(batches):
+            texts, rng = _chosen(_texts(table, places, kinds), table.column("learn").to_numpy()), np.random.default_rng(block)
             if not texts:
                 continue
             model = Model(first.group, {k: v.copy() for k, v in first.weights.items()})
@@ -225,19 +240,9 @@ def fit_on_all(start: Model, coded: DataFrame, end_id: int, batch: int = 256, ra
             vectors += np.rint(np.column_stack([change["embed"] * _UNIT, np.ones(len(times))]) * times[:, None]).astype(np.int64)
             rest += np.rint(np.append(np.concatenate([change[n].ravel() for n in others]) * _UNIT, 1) * len(before)).astype(np.int64)
         if np.ndim(rest):
-            parts = [*np.array_split(vectors, _PARTS), rest]
-            yield _batch({"part": np.arange(len(parts))}, payload=[x.tobytes() for x in parts])
+            yield _parts([*np.array_split(vectors, _PARTS), rest])
 
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for found in batches:
-            for part, raw in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(raw, np.int64)
-        if sums:
-            yield _batch({"part": np.array(list(sums))}, payload=[x.tobytes() for x in sums.values()])
-
-    schema = "part bigint, payload binary"
-    sums = {r.part: np.frombuffer(r.payload, np.int64) for r in coded.mapInArrow(learn, schema).repartition(_PARTS, "part").mapInArrow(add, schema).collect()}
+    sums = _sums(coded.mapInArrow(learn, "part bigint, payload binary"))
     if not sums:
         return start
     vectors = np.concatenate([sums[i] for i in range(_PARTS)]).reshape(len(start.group), -1)
@@ -247,6 +252,24 @@ def fit_on_all(start: Model, coded: DataFrame, end_id: int, batch: int = 256, ra
     return Model(start.group, {n: weights[n].astype(np.float32) for n in start.weights})
 
 
+def _parts(numbers: list[np.ndarray]) -> pa.RecordBatch:
+    return _batch({"part": np.arange(len(numbers))}, payload=[_packed(x.ravel()) for x in numbers])
+
+
+def _sums(parts: DataFrame) -> dict[int, np.ndarray]:
+    """The sums of what tasks return by ``_parts``."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for found in batches:
+            for part, raw in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True):
+                sums[part] = sums.get(part, 0) + _unpacked(raw)
+        if sums:
+            yield _batch({"part": np.array(list(sums))}, payload=[_packed(x) for x in sums.values()])
+
+    return {r.part: _unpacked(r.payload) for r in parts.repartition(_PARTS, "part").mapInArrow(add, "part bigint, payload binary").collect()}
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """Rows whose texts make up about ``_BLOCK_BYTES``, with a number of their own."""
     block, held, size = TaskContext.get().partitionId() << 32, [], 0
@@ -262,116 +285,161 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
         yield block, pa.Table.from_batches(held)
 
 
+class WordKinds:
+    """Numbers words so that the last bits tell a word's kind.
+
+    The end of a text and the first whole words of a tokenizer's vocabulary, which are the
+    most frequent ones, are kinds of their own. All other words are dealt to the remaining
+    kinds by their hash.
+    """
+
+    def __init__(self, tokenizer_path: str):
+        known = WordHashes().of(b" ".join(whole_words(tokenizer_path)[: _KINDS // 2]))
+        self._own = np.unique(np.append(known, _END_WORD))
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        own, last = self._own, np.uint64(_KINDS - 1)
+        at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+        shared = len(own) + (hashes & last).astype(np.int64) * (_KINDS - len(own)) // _KINDS
+        return (hashes & ~last) | np.where(own[at] == hashes, at, shared).astype(np.uint64)
+
+
 def score_documents(
-    docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", end_id: int = 2,
+    docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",
     folds: int = 7, held_out: int = 2, first_blocks: int = 64,
 ) -> DataFrame:
     """Log10 probabilities of every whole text, from what other documents teach.
 
     Columns: ``key``, ``held_out`` (its fold takes no part in learning), ``n_tokens`` (words
     and one end), ``n_known`` (those that training documents have), ``train_tokens``,
-    ``base_score`` (add-one word frequencies) and ``score`` (the attention model's, over
-    subwords). All training texts teach the network; its first weights come from a few
-    windows of at most ``first_blocks`` blocks of documents.
+    ``base_score`` (add-one word frequencies) and ``score`` (the attention model's). All
+    training texts teach the network; its first weights come from a few windows of at most
+    ``first_blocks`` blocks of documents. Words that no training document has are one
+    outcome in ``base_score``, and one in each class of the model.
     A null text is empty: only its end is scored. An empty table gives no rows.
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), docs[key].cast("long").alias("key"), (fold(key, folds) != held_out).alias("learn"))
+    numbers = spark.sparkContext.broadcast(WordKinds(tokenizer_path))
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of each block the word counts (kind 0), the counts of ``pairs`` (1) and the coded
-        texts with some windows of them (2)."""
-        hashes, encoder = WordHashes(), word_ids(tokenizer_path)
+        """Of each block the word counts (kind 0) and the coded texts with some windows of them
+        (2); of all blocks together the counts of ``pairs`` (1)."""
+        hashes, before = WordHashes(), np.zeros(_KINDS * _BEFORE, np.int64)
         for block, table in _blocks(batches):
-            texts, learn = table.column("text").to_pylist(), table.column("learn").to_numpy()
-            words = [np.append(hashes.of(t.encode().lower()), _END_WORD) for t in texts]
-            lengths = list(map(len, words))
-            names, at = np.unique(np.concatenate(words), return_inverse=True)
-            times = np.bincount(at, np.repeat(learn, lengths), len(names)).astype(np.int64)
-            yield _batch({"kind": np.zeros(len(names)), "value": names.view(np.int64), "times": times, "block": np.full(len(names), block), "place": np.arange(len(names))}, ids=None, words=None, some=None)
-            coded = pa.table({"learn": learn, "ids": encoder.encode(texts)})
-            taught, some = _training_ids(coded, end_id), b""
-            if taught:
-                found, times = np.unique(pairs(taught), return_counts=True)
-                none = np.zeros(len(found))
-                yield _batch({"kind": none + 1, "value": found, "times": times, "block": none, "place": none}, ids=None, words=None, some=None)
+            learn = table.column("learn").to_numpy()
+            words = [np.append(hashes.of(t.encode().lower()), _END_WORD) for t in table.column("text").to_pylist()]
+            lengths = np.array(list(map(len, words)))
+            names, at, often = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+            order, place = np.argsort(-often, kind="stable"), np.empty(len(names), np.int64)
+            place[order] = np.arange(len(names))  # frequent words have small numbers, which take less room
+            names, at = numbers.value.number(names[order]), place[at]
+            times = np.bincount(at, np.repeat(learn, lengths), len(names))
+            yield _batch({"kind": np.zeros(len(names)), "value": names.view(np.int64), "times": times, "block": np.full(len(names), block), "place": np.arange(len(names))}, docs=None, places=None, kinds=None, some=None)
+            coded = pa.table({"key": table.column("key"), "learn": learn, "length": lengths})
+            kinds, places, some = _packed(names & np.uint64(_KINDS - 1)), _packed(at), b""
+            if taught := _chosen(_texts(coded, places, kinds), learn):
+                before += np.bincount(pairs(taught), minlength=len(before))
                 rng = np.random.default_rng(block)
-                before, after = all_windows([taught[i] for i in rng.permutation(len(taught))[:256]])
-                own = rng.permutation(len(before))[:1024]
-                some = np.column_stack([before[own], after[own]]).astype("<i4").tobytes()
-            parts = np.split(at.astype("<i4"), np.cumsum(lengths)[:-1])
-            named = pa.table({"key": table.column("key"), "learn": learn, "words": [x.tobytes() for x in parts]})
-            yield _batch({"kind": [2], "value": [0], "times": [0], "block": [block], "place": [0]}, ids=[_packed(coded)], words=[_packed(named)], some=[some])
-
-    counts = written(rows.mapInArrow(code, "kind bigint, value bigint, times bigint, block bigint, place bigint, ids binary, words binary, some binary"), "word-counts")
+                first, after = all_windows([taught[i] for i in rng.permutation(len(taught))[:256]])
+                own = rng.permutation(len(first))[:1024]
+                some = np.column_stack([first[own], after[own]]).astype("<i4").tobytes()
+            yield _batch({"kind": [2], "value": [0], "times": [0], "block": [block], "place": [0]}, docs=[_table_bytes(coded)], places=[places], kinds=[kinds], some=[some])
+        if before.any():
+            parts = [_packed(x) for x in np.split(before, _PARTS)]
+            none = np.zeros(_PARTS)
+            yield _batch({"kind": none + 1, "value": none, "times": none, "block": none, "place": np.arange(_PARTS)}, docs=None, places=parts, kinds=None, some=None)
+
+    counts = written(rows.mapInArrow(code, "kind bigint, value bigint, times bigint, block bigint, place bigint, docs binary, places binary, kinds binary, some binary"), "word-counts")
     same = Window.partitionBy("value")
     listed = written(
-        counts.where("kind = 0").select("block", "place", F.sum("times").over(same).alias("total"), (F.min("block").over(same) == F.col("block")).alias("first"))
+        counts.where("kind = 0").select("block", "place", F.sum("times").over(same).alias("total"), F.when(F.min("block").over(same) == F.col("block"), F.col("value").bitwiseAND(_KINDS - 1).cast("int")).alias("new"))
         .where("total > 0").groupBy("block")
-        .agg(F.collect_list(F.struct("place", "total")).alias("known"), F.count_if("first").alias("distinct"), F.sum(F.expr("if(first, total, 0)")).alias("tokens"))
-        .select("block", F.col("known.place").alias("places"), F.col("known.total").alias("totals"), "distinct", "tokens"),
+        .agg(F.collect_list(F.struct(F.col("place").cast("int").alias("place"), "total")).alias("known"), F.collect_list("new").alias("new"))
+        .select("block", F.col("known.place").alias("places"), F.col("known.total").alias("totals"), "new"),
         "word-totals",
     )
-    distinct, trained = listed.agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    coded = counts.where("kind = 2")
-    found = counts.where("kind = 1").groupBy("value").agg(F.sum("times").alias("times")).toArrow()  # at most the vocabulary times _BEFORE
-    before = np.zeros(word_ids(tokenizer_path).size * _BEFORE, np.float32)
-    before[found["value"].to_numpy()] = found["times"].to_numpy()
+    sums = _sums(counts.where("kind = 1").select(F.col("place").alias("part"), F.col("places").alias("payload")))
+    before = np.concatenate([sums[i] for i in range(_PARTS)]) if sums else np.zeros(_KINDS * _BEFORE, np.int64)
     before = before.reshape(-1, _BEFORE)
+    found = listed.select(F.explode("new").alias("kind")).groupBy("kind").agg(F.count("*").alias("words")).toArrow()  # at most _KINDS rows
+    tokens, distinct = before.sum(1), np.zeros(_KINDS, np.int64)
+    distinct[found["kind"].to_numpy()] = found["words"].to_numpy()
+    trained, size = int(tokens.sum()), int(tokens.sum() + distinct.sum() + 1)
+    coded = counts.where("kind = 2")
     some = coded.select("some", F.xxhash64("block").alias("order")).orderBy("order").limit(first_blocks).collect()
     some = np.frombuffer(b"".join(r.some for r in some), "<i4").reshape(-1, 3 * _STEP).astype(np.int64)
-    model = fit_on_all(fit(some[:, : 2 * _STEP], some[:, 2 * _STEP :], token_classes(before)), coded.select("block", "ids"), end_id)
-    frequency = 1 + before.sum(1, dtype=float)
-    within = np.log10(frequency / np.bincount(model.group, frequency)[model.group])
+    group = token_classes(before.astype(np.float32))
+    often = 1 + np.bincount(group, tokens + distinct, _SIDE * _SIDE)
+    model = fit_on_all(fit(some[:, : 2 * _STEP], some[:, 2 * _STEP :], group, often=often), coded.select("block", "docs", "places", "kinds"))
+    # A word's probability within its class is its base probability over that of the class.
+    within = (size / often)[group]
     shared = spark.sparkContext.broadcast((model, within))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, table in _tables(batches):
-            scored = [_log10(*shared.value, part.column("ids").to_pylist(), end_id) for part in table.to_batches(200)]
-            yield _batch({"block": [block]}, scores=[np.concatenate(scored).tobytes()])
+        for block, table, places, kinds in _tables(batches):
+            yield _batch({"block": [block]}, gains=[_gains(*shared.value, _texts(table, places, kinds)).tobytes()])
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, table, scores, places, totals in _tables(batches):
-            words = [np.frombuffer(w, "<i4") for w in table.column("words").to_pylist()]
+        for _, table, coded, gains, places, totals in _tables(batches):
+            words = _texts(table, coded)
             times = np.zeros(1 + max(int(w.max()) for w in words), np.int64)
             if places is not None:
                 times[places.values.to_numpy()] = totals.values.to_numpy()
-            n = len(words)
-            share = np.log10((times + 1) / (trained + distinct + 1))
+            n, share = len(words), np.log10((times + 1) / size)
+            base = np.array([float(share[w].sum()) for w in words])
             yield pa.RecordBatch.from_arrays(
                 [
                     table.column("key").combine_chunks(), pc.invert(table.column("learn").combine_chunks()), pa.array(list(map(len, words)), pa.int64()),
                     pa.array([int((times[w] > 0).sum()) for w in words], pa.int64()), pa.array([trained] * n, pa.int64()),
-                    pa.array([float(share[w].sum()) for w in words]), pa.array(np.frombuffer(scores.as_py())),
+                    pa.array(base), pa.array(base + np.frombuffer(gains.as_py())),
                 ],
                 ["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    scored = coded.select("block", "ids").mapInArrow(score, "block bigint, scores binary")
-    known = coded.select("block", "words").join(scored, "block").join(listed, "block", "left").select("block", "words", "scores", "places", "totals")
+    scored = coded.select("block", "docs", "places", "kinds").mapInArrow(score, "block bigint, gains binary")
+    known = coded.select("block", "docs", F.col("places").alias("coded")).join(scored, "block").join(listed.drop("new"), "block", "left").select("block", "docs", "coded", "gains", "places", "totals")
     schema = "key bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return known.mapInArrow(finish, schema).withColumnRenamed("key", key)
 
 
-def _log10(model: Model, within: np.ndarray, coded: list[bytes], end_id: int, most: int = 256) -> np.ndarray:
-    """The model's log10 probability of each text, many windows at a time."""
-    texts = [np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in coded]
+def _gains(model: Model, within: np.ndarray, texts: list[np.ndarray], most: int = 256) -> np.ndarray:
+    """By how much the model's log10 probability of each text is above that of its words'
+    frequencies; many windows at a time."""
     owner, (before, after) = np.repeat(np.arange(len(texts)), [-(-len(t) // _STEP) for t in texts]), all_windows(texts)
     total = np.zeros(len(texts))
     for at in range(0, len(before), most):
         ids = after[at : at + most]
         chosen = model.forward(before[at : at + most], np.where(ids >= 0, model.group[ids], -1))[0]
-        total += np.bincount(owner[at : at + most], (chosen / np.log(10) + within[ids] * (ids >= 0)).sum(1), len(texts))
+        times = _FREQUENCY + (1 - _FREQUENCY) * np.exp(chosen) * within[ids]
+        total += np.bincount(owner[at : at + most], (np.log10(times) * (ids >= 0)).sum(1), len(texts))
     return total
 
 
-def _training_ids(table: pa.Table, end_id: int) -> list[np.ndarray]:
-    """Token ids of a block's training texts, each with its end."""
-    texts = table.filter(table.column("learn")).column("ids").to_pylist()
-    return [np.append(np.frombuffer(x, "<u4"), end_id).astype(np.int64) for x in texts]
+def _texts(table: pa.Table, places: pa.Scalar | bytes, kinds: pa.Scalar | bytes | None = None) -> list[np.ndarray]:
+    """The numbers that the words of each text have in their block, or the words' kinds."""
+    words = _unpacked(places)
+    return np.split(words if kinds is None else _unpacked(kinds)[words], np.cumsum(table.column("length").to_numpy())[:-1])
+
+
+def _chosen(texts: list[np.ndarray], which: np.ndarray) -> list[np.ndarray]:
+    return [t for t, own in zip(texts, which, strict=True) if own]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed: the last bytes of all stand together, then those before
+    them, which are much alike."""
+    raw = np.ascontiguousarray(numbers.astype("<i8", copy=False)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar | bytes) -> np.ndarray:
+    raw = packed if isinstance(packed, (bytes, bytearray)) else packed.as_py()
+    numbers = pa.decompress(raw[8:], int.from_bytes(raw[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(numbers, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _packed(table: pa.Table) -> bytes:
+def _table_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_table(table)

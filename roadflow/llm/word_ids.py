@@ -40,6 +40,15 @@ def _merger(path: str):
     return tiktoken.Encoding("words", pat_str=f"[^{_END}]*{_END}", mergeable_ranks=ranks, special_tokens={})
 
 
+def whole_words(path: str) -> list[bytes]:
+    """The words that the file's vocabulary has as one token, in the order of their ids."""
+    with open(path, encoding="utf-8") as f:
+        data = json.load(f)["model"]
+    suffix, letters = data["end_of_word_suffix"], byte_letters()
+    ends = [t[: -len(suffix)] for t in sorted(data["vocab"], key=data["vocab"].get) if t.endswith(suffix) and t != suffix]
+    return [bytes(letters[c] for c in t) for t in ends]
+
+
 class WordIds:
     """Encodes texts word by word and remembers the ids of the words it has met.
 

@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from roadflow.llm import attention_lm, block_names, factorization, kmeans_tree, nb_svm, packing, page_templates, pair_tree_bpe, repeated_phrases, signature_trees
+from roadflow.llm.word_hashes import WordHashes
 from roadflow.sources.tables import path_exists
 
 COLUMNS = "doc_id bigint, text string, block string, slot int"  # the last two clash with names used inside
@@ -270,6 +271,25 @@ def test_attention_model_learns_from_texts_outside_the_first_fit(spark):
     assert (found.score / found.n_tokens).mean() > 0.9 * np.log10(1 / 256)
 
 
+def test_language_model_reads_words_not_their_parts(spark):
+    path, _ = tokenizer("word_bpe_49k.json")
+    held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2)
+    unknown = "".join(np.random.default_rng(5).choice(list(string.ascii_lowercase), 80))  # made up for the test
+    docs = spark.createDataFrame([(i, unknown if i == held else "the of and to " * 20) for i in range(200)], "doc_id bigint, text string")
+    found = attention_lm.score_documents(docs, path).toPandas().set_index("doc_id")
+    assert found.n_known[held] == 1 and found.score[held] > 4 * found.base_score[held]
+    assert (found.score.drop(held) > 0.5 * found.base_score.drop(held)).all()
+
+
+def test_frequent_words_and_the_end_have_kinds_of_their_own():
+    path, _ = tokenizer("word_bpe_49k.json")
+    hashes = np.append(WordHashes().of(b"the of and to " + words(7, 20000).encode()), attention_lm._END_WORD)
+    numbers = attention_lm.WordKinds(path).number(hashes)
+    kinds = numbers % attention_lm._KINDS
+    assert len(set(numbers.tolist())) == len(set(hashes.tolist()))
+    assert all((hashes[kinds == kinds[i]] == hashes[i]).all() for i in (0, 1, 2, 3, -1))
+
+
 def test_sequences_closed_by_the_segment_limit_need_no_padding():
     packer = packing.Packer(packing.Limits(tokens=4096, segments=64))
     done = [s for i in range(1000) for s in packer.add(packing.Piece(i, 0, 20))]
