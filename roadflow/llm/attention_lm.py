@@ -58,12 +58,12 @@ class Model:
         # Keys here and classes below come before queries: numpy adds up whole rows many times
         # faster than the numbers within short ones.
         share = k @ np.ascontiguousarray(q.transpose(0, 2, 1))
+        np.clip(share, -60, 60, out=share)  # so that no sum overflows or is 0: each query has a key
         share += np.where(np.arange(length)[:, None] <= np.arange(half, length), np.float32(0), np.float32(-1e9))
         if (ids < 0).any():
             share += np.where(ids < 0, np.float32(-1e9), np.float32(0))[:, :, None]
-        share -= _over_keys(np.maximum, share)
         np.exp(share, out=share)
-        share /= _over_keys(np.add, share)
+        share /= _over_keys(share)
         mixed = (share.transpose(0, 2, 1) @ v).reshape(-1, width)
         hidden = late + mixed @ w["o"]
         # Targets of one group stand together, so that each group's weights are used once.
@@ -101,7 +101,7 @@ class Model:
         hidden[order] = back
         mixed = (hidden @ w["o"].T).reshape(rows, half, width)
         share = s["v"] @ np.ascontiguousarray(mixed.transpose(0, 2, 1))
-        share -= _over_keys(np.add, share * s["share"])
+        share -= _over_keys(share * s["share"])
         share *= s["share"]
         q, k, v = ((a @ b).reshape(-1, width) for a, b in ((share.transpose(0, 2, 1), s["k"]), (share, s["q"]), (s["share"], mixed)))
         q *= scale
@@ -112,19 +112,29 @@ class Model:
         by_token = real[np.argsort(tokens[real].astype(np.uint16 if len(self.group) <= 1 << 16 else np.int64), kind="stable")]
         starts = np.flatnonzero(np.diff(tokens[by_token], prepend=-1))
         return tokens[by_token[starts]], {
-            "embed": np.add.reduceat(x.reshape(-1, width).take(by_token, 0), starts, axis=0), "place": x.sum(0),
+            "embed": _sums_of_runs(x.reshape(-1, width), by_token, starts), "place": x.sum(0),
             "q": s["late"].T @ q, "k": s["flat"].T @ k, "v": s["flat"].T @ v, "o": s["mixed"].T @ hidden,
             "outer": own.T @ first.T, "outer_bias": first.sum(1), "inner": inner, "inner_bias": inner_bias,
         }
 
 
-def _over_keys(join: np.ufunc, share: np.ndarray) -> np.ndarray:
-    """``join`` of what every query has for all keys, whose number is a power of two."""
-    while (half := share.shape[1] // 2):
-        share = join(share[:, :half], share[:, half:])
+def _over_keys(share: np.ndarray) -> np.ndarray:
+    """The sum of what every query has for all keys, whose number is a power of two."""
+    while half := share.shape[1] // 2:
+        share = share[:, :half] + share[:, half:]
     return share
 
 
+def _sums_of_runs(rows: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of ``rows`` in ``order`` from each start to the next; most runs have one row."""
+    sums, length = rows.take(order[starts], 0), np.diff(starts, append=len(order))
+    if len(more := np.flatnonzero(length > 1)):
+        inside = np.repeat(length > 1, length)
+        ends = np.cumsum(length[more])
+        sums[more] = np.add.reduceat(rows.take(order[inside], 0), ends - length[more], axis=0)
+    return sums
+
+
 def windows(ids: np.ndarray, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``2 * step`` ids, and the ids that follow each of their second halves. The
     text starts with its own end token (the last id) as context; padding is -1."""
@@ -190,13 +200,16 @@ class Adam:
         self.step += 1
         tokens, gradients = self.model.gradients(before, np.where(after >= 0, self.model.group[after], -1))
         for name, g in gradients.items():
-            own = tokens if name == "embed" else slice(None)
-            first, second = self.first[name][own], self.second[name][own]
+            held = (self.first[name], self.second[name], self.model.weights[name])
+            first, second, weights = (x.take(tokens, 0) for x in held) if name == "embed" else held
             first += np.float32(0.1) * (g - first)
             second += np.float32(0.01) * (g * g - second)
-            self.first[name][own], self.second[name][own] = first, second
             change = first / (np.sqrt(second) * np.float32((1 - 0.99**self.step) ** -0.5) + np.float32(1e-8))
-            self.model.weights[name][own] -= np.float32(rate / (1 - 0.9**self.step)) * change
+            weights -= np.float32(rate / (1 - 0.9**self.step)) * change
+            if name == "embed":
+                row = np.dtype((np.void, weights.itemsize * weights.shape[1]))  # whole rows are copied faster than their numbers
+                for x, new in zip(held, (first, second, weights), strict=True):
+                    x.view(row)[tokens] = new.view(row)
 
 
 def fit(before: np.ndarray, after: np.ndarray, group: np.ndarray, width: int = 16, steps: int = 1000, batch: int = 256, rate: float = 0.01, seed: int = 7, often: np.ndarray | None = None) -> Model:
@@ -371,7 +384,8 @@ def score_documents(
     some = np.frombuffer(b"".join(r.some for r in some), "<i4").reshape(-1, 3 * _STEP).astype(np.int64)
     group = token_classes(before.astype(np.float32))
     often = 1 + np.bincount(group, tokens + distinct, _SIDE * _SIDE)
-    model = fit_on_all(fit(some[:, : 2 * _STEP], some[:, 2 * _STEP :], group, often=often), coded.select("block", "docs", "places", "kinds"))
+    steps = min(1000, 1 + len(some) // 25)  # about ten times over each window: more would learn a small corpus by heart
+    model = fit_on_all(fit(some[:, : 2 * _STEP], some[:, 2 * _STEP :], group, steps=steps, often=often), coded.select("block", "docs", "places", "kinds"))
     # A word's probability within its class is its base probability over that of the class.
     within = (size / often)[group]
     shared = spark.sparkContext.broadcast((model, within))
