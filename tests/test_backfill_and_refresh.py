@@ -25,6 +25,13 @@ def test_backfill_inserts_missing_rows_once(spark, odd, scratch):
     assert logstore.backfill(fallback, db) == 0
 
 
+@pytest.mark.parametrize("scheme", ["file:", "file://"])
+def test_embedded_database_opens_by_uri(spark, scratch, scheme):
+    rows = logstore.normalize_log(spark.createDataFrame([("a", 1), ("b", 2)], "camera_id string, car int"))
+    assert logstore.insert_once(rows, logstore.derby(f"{scheme}{scratch}")) == 2
+    assert logstore.read_log_db(spark, logstore.derby(scratch)).count() == 2
+
+
 def test_failed_insert_leaves_the_table_as_it_was(spark, odd, scratch):
     rows = logstore.normalize_log(read_table(spark, odd, "traffic_logs")).limit(50)
     db = logstore.derby(scratch)
